@@ -22,9 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import quality as q
+from tidewater.operators import runs as r
+from tidewater.operators.storage import directory_profile
 from tidewater.operators.filters import PositionFilters
 from tidewater.plans.analytics import count_job, show_job, stats_job
 from tidewater.plans.preprocess import PreprocessResult, preprocess, result_frame
+from tidewater.plans.run_report import export_run_report, read_runs_csv, run_report
 from tidewater.session import new_scratch_folder
 from tidewater.sources.positions import (
     csv_lines_to_reports,
@@ -400,3 +403,74 @@ def stats_quarantine_by_reason_month(spark: SparkSession, tables_dir: str) -> Da
 def stats_job_example(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stats job: 2018 speed statistics by month, in month order."""
     return stats_speed_by_month(spark, tables_dir)
+
+
+# ---------------------------------------------------------------- benchmark run logs
+
+
+def run_iterations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "benchmark_iterations")
+
+
+def run_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "benchmark_runs")
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run of any mode folder: iteration counts and successful durations."""
+    return r.run_summary(run_iterations(spark, tables_dir))
+
+
+def run_log_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standalone and cluster runs with their optional metadata."""
+    return r.run_table(run_summary(spark, tables_dir), run_metadata(spark, tables_dir))
+
+
+def latest_run_per_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.latest_run_per_mode(run_log_scan(spark, tables_dir))
+
+
+def run_group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.run_group_summary(run_log_scan(spark, tables_dir))
+
+
+def run_comparison_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return r.compare_modes(run_group_summary(spark, tables_dir))
+
+
+def run_comparison_scales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Larger against smaller raw input, with the two labels found in the runs."""
+    runs = run_log_scan(spark, tables_dir)
+    base, other = r.scale_labels(runs)
+    return r.compare_scales(runs, base, other)
+
+
+def run_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export runs and groups to a new folder; return the run CSV read back."""
+    runs = run_log_scan(spark, tables_dir)
+    paths = export_run_report(runs, r.run_group_summary(runs), new_scratch_folder(spark, "run-report"))
+    return read_runs_csv(spark, paths.runs_csv)
+
+
+def run_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report = run_report(
+        run_iterations(spark, tables_dir), run_metadata(spark, tables_dir), new_scratch_folder(spark, "run-report")
+    )
+    return report.groups
+
+
+def run_report_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    report = run_report(
+        run_iterations(spark, tables_dir),
+        run_metadata(spark, tables_dir),
+        new_scratch_folder(spark, "run-report"),
+        latest_only=True,
+    )
+    return report.groups
+
+
+# ---------------------------------------------------------------- storage
+
+
+def dataset_size_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return directory_profile(read_table(spark, tables_dir, "storage_listing"))

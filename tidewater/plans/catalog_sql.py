@@ -224,3 +224,170 @@ GROUP BY year, month ORDER BY year NULLS FIRST, month NULLS FIRST"""
 STATS_QUARANTINE_BY_REASON_MONTH_SQL = _POSITIONS + f"""
 SELECT quarantine_reason_primary, year, month, {_stats(['speed'])} FROM quarantine
 GROUP BY quarantine_reason_primary, year, month"""
+
+# ---------------------------------------------------------------- benchmark run logs
+
+RUN_SUMMARY_SQL = """
+SELECT mode, run_timestamp, mode || '/' || run_timestamp AS run_dir,
+  count(*) AS iterations_total,
+  count_if(return_code = 0) AS iterations_ok,
+  count(*) - count_if(return_code = 0) AS iterations_failed,
+  coalesce(list(duration_seconds ORDER BY iteration) FILTER (WHERE return_code = 0), []::DOUBLE[])
+    AS durations_seconds_ok,
+  min(duration_seconds) FILTER (WHERE return_code = 0) AS duration_min_seconds_ok,
+  max(duration_seconds) FILTER (WHERE return_code = 0) AS duration_max_seconds_ok,
+  avg(duration_seconds) FILTER (WHERE return_code = 0) AS duration_avg_seconds_ok
+FROM benchmark_iterations
+GROUP BY mode, run_timestamp"""
+
+
+def _size(which: str, field: str) -> str:
+    return f"struct_extract(struct_extract(m.data_sizes, '{which}'), '{field}')"
+
+
+_RUN_SCAN = f"""
+summaries AS ({RUN_SUMMARY_SQL}),
+scan AS (
+  SELECT s.mode, s.run_timestamp, s.run_dir, m.benchmark_name, m.benchmark_program,
+    m.benchmark_command_shell, m.master,
+    {_size('raw', 'path')} AS raw_input_path,
+    {_size('raw', 'content_size_bytes')} AS raw_content_size_bytes,
+    {_size('raw', 'content_size_human')} AS raw_content_size_human,
+    {_size('processed', 'path')} AS processed_input_path,
+    {_size('processed', 'content_size_bytes')} AS processed_content_size_bytes,
+    {_size('processed', 'content_size_human')} AS processed_content_size_human,
+    m.repeats, s.iterations_total, s.iterations_ok, s.iterations_failed, s.durations_seconds_ok,
+    s.duration_avg_seconds_ok, s.duration_min_seconds_ok, s.duration_max_seconds_ok
+  FROM summaries s
+  LEFT JOIN benchmark_runs m ON s.mode = m.mode AND s.run_timestamp = m.run_timestamp
+  WHERE s.mode IN ('standalone', 'cluster')
+)"""
+
+RUN_LOG_SCAN_SQL = "WITH" + _RUN_SCAN + "\nSELECT * FROM scan ORDER BY mode, run_timestamp"
+
+_LATEST = """
+latest AS (
+  SELECT * FROM scan QUALIFY row_number() OVER (PARTITION BY mode ORDER BY run_timestamp DESC) = 1
+)"""
+
+LATEST_RUN_PER_MODE_SQL = "WITH" + _RUN_SCAN + "," + _LATEST + "\nSELECT * FROM latest"
+
+
+def _na(column: str) -> str:
+    return f"CASE WHEN {column} IS NULL OR {column} = '' THEN 'n/a' ELSE {column} END"
+
+
+def _group_summary(source: str) -> str:
+    return f"""
+named AS (SELECT *, {_na('benchmark_name')} AS bn FROM {source}),
+pooled AS (
+  SELECT bn, mode, avg(d) AS avg_d, min(d) AS min_d, max(d) AS max_d
+  FROM (SELECT bn, mode, unnest(durations_seconds_ok) AS d FROM named)
+  GROUP BY bn, mode
+),
+grouped AS (
+  SELECT bn, mode, count(*) AS runs_included,
+    CAST(sum(coalesce(iterations_ok, 0)) AS BIGINT) AS iterations_ok_total,
+    CAST(sum(coalesce(iterations_total, 0)) AS BIGINT) AS iterations_total,
+    array_to_string(list_sort(list_distinct(list({_na('raw_content_size_human')}))), ', ') AS raw_size,
+    array_to_string(list_sort(list_distinct(list({_na('processed_content_size_human')}))), ', ')
+      AS processed_size
+  FROM named GROUP BY bn, mode
+),
+groups AS (
+  SELECT g.bn AS benchmark_name, g.mode, g.runs_included, g.iterations_ok_total, g.iterations_total,
+    p.avg_d AS duration_avg_seconds_ok, p.min_d AS duration_min_seconds_ok, p.max_d AS duration_max_seconds_ok,
+    g.raw_size, g.processed_size
+  FROM grouped g LEFT JOIN pooled p ON g.bn = p.bn AND g.mode = p.mode
+)"""
+
+
+RUN_GROUP_SUMMARY_SQL = (
+    "WITH" + _RUN_SCAN + "," + _group_summary("scan") + "\nSELECT * FROM groups ORDER BY benchmark_name, mode"
+)
+RUN_REPORT_JOB_SQL = RUN_GROUP_SUMMARY_SQL
+RUN_REPORT_LATEST_JOB_SQL = (
+    "WITH" + _RUN_SCAN + "," + _LATEST + "," + _group_summary("latest")
+    + "\nSELECT * FROM groups ORDER BY benchmark_name, mode"
+)
+
+RUN_COMPARISON_MODES_SQL = "WITH" + _RUN_SCAN + "," + _group_summary("scan") + """
+SELECT benchmark_name, standalone_avg_seconds, cluster_avg_seconds,
+  CASE WHEN standalone_avg_seconds = 0 THEN NULL ELSE cluster_avg_seconds / standalone_avg_seconds END AS ratio,
+  cluster_avg_seconds - standalone_avg_seconds AS delta
+FROM (
+  SELECT benchmark_name,
+    max(CASE WHEN mode = 'standalone' THEN duration_avg_seconds_ok END) AS standalone_avg_seconds,
+    max(CASE WHEN mode = 'cluster' THEN duration_avg_seconds_ok END) AS cluster_avg_seconds
+  FROM groups GROUP BY benchmark_name
+)
+ORDER BY benchmark_name"""
+
+RUN_COMPARISON_SCALES_SQL = "WITH" + _RUN_SCAN + """,
+labels AS (
+  SELECT arg_min(raw_content_size_human, raw_content_size_bytes) AS base,
+    arg_max(raw_content_size_human, raw_content_size_bytes) AS other
+  FROM scan WHERE raw_content_size_bytes IS NOT NULL AND raw_content_size_human IS NOT NULL
+),
+picked AS (
+  SELECT """ + _na("benchmark_name") + """ AS bn, mode, raw_content_size_human AS label,
+    unnest(CASE WHEN len(durations_seconds_ok) = 0 THEN [NULL]::DOUBLE[] ELSE durations_seconds_ok END) AS d
+  FROM scan, labels WHERE raw_content_size_human IN (labels.base, labels.other)
+),
+means AS (
+  SELECT bn AS benchmark_name, mode,
+    avg(d) FILTER (WHERE label = (SELECT base FROM labels)) AS base_avg_seconds,
+    avg(d) FILTER (WHERE label = (SELECT other FROM labels)) AS other_avg_seconds
+  FROM picked GROUP BY bn, mode
+)
+SELECT benchmark_name, mode, base_avg_seconds, other_avg_seconds,
+  CASE WHEN base_avg_seconds = 0 THEN NULL ELSE other_avg_seconds / base_avg_seconds END AS ratio,
+  other_avg_seconds - base_avg_seconds AS delta
+FROM means ORDER BY benchmark_name, mode"""
+
+RUN_REPORT_EXPORT_SQL = "WITH" + _RUN_SCAN + """
+SELECT mode, run_timestamp, run_dir, nullif(benchmark_name, '') AS benchmark_name,
+  nullif(benchmark_program, '') AS benchmark_program,
+  nullif(benchmark_command_shell, '') AS benchmark_command_shell, nullif(master, '') AS master,
+  nullif(raw_input_path, '') AS raw_input_path, raw_content_size_bytes,
+  nullif(raw_content_size_human, '') AS raw_content_size_human,
+  nullif(processed_input_path, '') AS processed_input_path, processed_content_size_bytes,
+  nullif(processed_content_size_human, '') AS processed_content_size_human,
+  repeats, iterations_total, iterations_ok, iterations_failed,
+  duration_avg_seconds_ok, duration_min_seconds_ok, duration_max_seconds_ok
+FROM scan"""
+
+# ---------------------------------------------------------------- storage
+
+DATASET_SIZE_PROFILE_SQL = """
+WITH dirs AS (SELECT path FROM storage_listing WHERE is_dir),
+totals AS (
+  SELECT d.path,
+    count_if(e.is_dir AND (e.path = d.path OR starts_with(e.path, d.path || '/'))) AS dir_count,
+    count_if(NOT e.is_dir AND starts_with(e.path, d.path || '/')) AS file_count,
+    CAST(coalesce(sum(CASE WHEN NOT e.is_dir AND starts_with(e.path, d.path || '/') THEN e.length END), 0)
+      AS BIGINT) AS content_size_bytes
+  FROM dirs d, storage_listing e
+  GROUP BY d.path
+),
+units AS (
+  SELECT *, CASE WHEN content_size_bytes >= 1099511627776 THEN 4
+                 WHEN content_size_bytes >= 1073741824 THEN 3
+                 WHEN content_size_bytes >= 1048576 THEN 2
+                 WHEN content_size_bytes >= 1024 THEN 1 ELSE 0 END AS k
+  FROM totals
+),
+scaled AS (
+  SELECT *, CAST(content_size_bytes AS HUGEINT) * 100 // (CAST(1 AS HUGEINT) << (10 * k)) AS q,
+    CAST(content_size_bytes AS HUGEINT) * 100 % (CAST(1 AS HUGEINT) << (10 * k)) AS r,
+    CAST(1 AS HUGEINT) << (10 * k) AS divisor
+  FROM units
+)
+SELECT path, dir_count, file_count, content_size_bytes,
+  CASE WHEN k = 0 THEN CAST(content_size_bytes AS VARCHAR) || ' B'
+       ELSE printf('%d.%02d %s',
+              (q + CASE WHEN 2 * r > divisor OR (2 * r = divisor AND q % 2 = 1) THEN 1 ELSE 0 END) // 100,
+              (q + CASE WHEN 2 * r > divisor OR (2 * r = divisor AND q % 2 = 1) THEN 1 ELSE 0 END) % 100,
+              ['KiB', 'MiB', 'GiB', 'TiB'][k])
+  END AS content_size_human
+FROM scaled"""
