@@ -41,33 +41,36 @@ def hard_reason_names(rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> list[st
     return [r.name for r in hard_rules(rules)] + [DUPLICATE_FLAG]
 
 
-def flag_duplicates(raw: DataFrame) -> DataFrame:
-    """Add ``duplicate_row``: true on every copy of a record but one."""
-    kept_copies = (
-        raw.groupBy(*RAW_FIELDS)
-        .agg(F.min(F.struct(SOURCE_FILE, ROW_ID)).alias("_kept"))
-        .select(F.col(f"_kept.{ROW_ID}").alias(ROW_ID), F.lit(True).alias("_kept_copy"))
-    )
+def kept_copy_ids(raw: DataFrame) -> DataFrame:
+    """Per distinct seven-field record, the row identity of the copy to keep."""
+    return raw.groupBy(*RAW_FIELDS).agg(F.min(F.struct(SOURCE_FILE, ROW_ID)).alias("_kept"))
+
+
+def mark_kept_copies(raw: DataFrame, kept: DataFrame) -> DataFrame:
+    """Add ``duplicate_row``: false exactly on the rows whose identity is in ``kept``."""
+    ids = kept.select(F.col(f"_kept.{ROW_ID}").alias(ROW_ID), F.lit(True).alias("_kept_copy"))
     return (
-        raw.join(kept_copies.hint("shuffle_hash"), on=ROW_ID, how="left")
+        raw.join(ids.hint("shuffle_hash"), on=ROW_ID, how="left")
         .withColumn(DUPLICATE_FLAG, F.col("_kept_copy").isNull())
         .drop("_kept_copy")
     )
 
 
-def annotate_quality(
-    raw: DataFrame,
+def flag_duplicates(raw: DataFrame) -> DataFrame:
+    """Add ``duplicate_row``: true on every copy of a record but one."""
+    return mark_kept_copies(raw, kept_copy_ids(raw))
+
+
+def apply_rules(
+    flagged: DataFrame,
     rules: tuple[QualityRule, ...] = DEFAULT_RULES,
     keep_row_id: bool = False,
 ) -> DataFrame:
-    """Flag every row with each rule, duplicates, reason codes and soft issues.
+    """Add one flag per rule, the reason codes and the soft-issue flag.
 
-    Output: the seven raw fields unchanged, ``_source_file``, ``duplicate_row``,
-    one never-NULL flag per rule, ``quarantine_reason_codes`` (failed hard rules
-    in rule order, duplicate last) and ``quality_has_soft_issues``.
+    ``flagged`` already carries ``duplicate_row``.
     """
-    flagged = flag_duplicates(raw).withColumns({r.name: r.flag() for r in rules})
-    annotated = flagged.withColumns(
+    annotated = flagged.withColumns({r.name: r.flag() for r in rules}).withColumns(
         {
             REASON_CODES: reason_codes(hard_reason_names(rules)),
             SOFT_ISSUES: any_flag([r.name for r in soft_rules(rules)]),
@@ -79,6 +82,20 @@ def annotate_quality(
     return annotated.select(*columns)
 
 
+def annotate_quality(
+    raw: DataFrame,
+    rules: tuple[QualityRule, ...] = DEFAULT_RULES,
+    keep_row_id: bool = False,
+) -> DataFrame:
+    """Flag every row with each rule, duplicates, reason codes and soft issues.
+
+    Output: the seven raw fields unchanged, ``_source_file``, ``duplicate_row``,
+    one never-NULL flag per rule, ``quarantine_reason_codes`` (failed hard rules
+    in rule order, duplicate last) and ``quality_has_soft_issues``.
+    """
+    return apply_rules(flag_duplicates(raw), rules, keep_row_id)
+
+
 def hard_failure(rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> Column:
     return any_flag(hard_reason_names(rules))
 
