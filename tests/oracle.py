@@ -29,28 +29,47 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return names, rel.fetchall()
 
 
-def _norm(value):
+def _norm(value, significant: int = 6):
+    """A value made comparable: floats rounded coarsely, for sorting only."""
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        if value == 0:
-            return 0.0
-        digits = 9 - int(math.floor(math.log10(abs(value))))
+        if value == 0 or math.isinf(value):
+            return value
+        digits = significant - 1 - int(math.floor(math.log10(abs(value))))
         return round(value, digits)
     if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
+        return tuple(_norm(v, significant) for v in value)
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+        return tuple(sorted((k, _norm(v, significant)) for k, v in value.items()))
     return value
 
 
+def _exact(value):
+    """A value made comparable without rounding floats."""
+    if isinstance(value, (list, tuple)):
+        return tuple(_exact(v) for v in value)
+    if isinstance(value, (dt.datetime, dict)):
+        return _norm(value)
+    return value
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def normalized(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in row) for row in rows]
-    return sorted(out, key=repr)
+    return sorted((tuple(_exact(v) for v in row) for row in rows), key=lambda r: repr(_norm(r)))
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -64,9 +83,9 @@ def compare(df, tables_dir: str, sql: str, ordered: bool = False) -> None:
     assert s_names == d_names, f"columns differ: {s_names} vs {d_names}"
     assert len(s_rows) == len(d_rows), f"row counts differ: {len(s_rows)} vs {len(d_rows)}"
     if ordered:
-        left = [tuple(_norm(v) for v in r) for r in s_rows]
-        right = [tuple(_norm(v) for v in r) for r in d_rows]
+        left = [tuple(_exact(v) for v in r) for r in s_rows]
+        right = [tuple(_exact(v) for v in r) for r in d_rows]
     else:
         left, right = normalized(s_rows), normalized(d_rows)
     for i, (a, b) in enumerate(zip(left, right)):
-        assert a == b, f"row {i} differs:\n spark  {a}\n duckdb {b}"
+        assert _same(a, b), f"row {i} differs:\n spark  {a}\n duckdb {b}"
