@@ -159,6 +159,32 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_copy_count(raw: DataFrame) -> DataFrame:
+    """Add ``copies``: how many rows hold exactly this row's seven raw fields.
+
+    The counts are pre-aggregated per record, then joined back on the fields
+    (NULL equal to NULL).  The counts side has one row per record; a record
+    repeated across a large share of the input makes one skewed partition on
+    the rows side, which adaptive execution splits across tasks (skew join).
+    """
+    counts = raw.groupBy(*RAW_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    match = [F.col(f"r.{c}").eqNullSafe(F.col(f"c.{c}")) for c in RAW_FIELDS]
+    joined = raw.alias("r").join(counts.alias("c"), match, "inner")
+    return joined.select("r.*", F.col("c.copies").alias("copies"))
+
+
+def quality_by_source_file(annotated: DataFrame, rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> DataFrame:
+    """The quality counters per source file, to find files that need attention."""
+    hard = hard_failure(rules)
+    flags = [r.name for r in soft_rules(rules)] + [r.name for r in hard_rules(rules)] + [DUPLICATE_FLAG]
+    counters = [
+        F.count(F.lit(1)).alias("total_records"),
+        F.count_if(~hard).alias("clean_records"),
+        F.count_if(hard).alias("quarantine_records"),
+    ] + [F.count_if(F.col(name)).alias(out) for name, out in zip(flags, summary_counter_names(rules)[3:])]
+    return annotated.groupBy(SOURCE_FILE).agg(*counters)
+
+
 def record_signatures(raw: DataFrame) -> DataFrame:
     """The raw fields, source file and SHA-256 content signature of each row."""
     return raw.select(*RAW_FIELDS, SOURCE_FILE, signature(RAW_FIELDS).alias("signature"))

@@ -89,6 +89,16 @@ def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.duplicate_groups(kept_reports(spark, tables_dir))
 
 
+def duplicate_group_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each kept report with the number of kept reports holding the same seven fields."""
+    return q.with_copy_count(kept_reports(spark, tables_dir)).drop("_row_id")
+
+
+def quality_by_source_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counters per kept source file."""
+    return q.quality_by_source_file(annotated_reports(spark, tables_dir))
+
+
 def csv_typed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "position_csv_lines")
     return csv_lines_to_reports(lines).drop("_row_id")

@@ -137,6 +137,23 @@ DUPLICATE_GROUPS_SQL = "WITH" + _KEPT + """
 SELECT timestamp, vessel_id, lon, lat, heading, speed, course, count(*) AS copies
 FROM kept GROUP BY ALL HAVING count(*) >= 2"""
 
+DUPLICATE_GROUP_SIZE_SQL = "WITH" + _KEPT + """
+SELECT timestamp, vessel_id, lon, lat, heading, speed, course, _source_file,
+  count(*) OVER (PARTITION BY timestamp, vessel_id, lon, lat, heading, speed, course) AS copies
+FROM kept"""
+
+QUALITY_BY_SOURCE_FILE_SQL = _POSITIONS + """
+SELECT _source_file, count(*) AS total_records,
+  count_if(len(quarantine_reason_codes) = 0) AS clean_records,
+  count_if(len(quarantine_reason_codes) > 0) AS quarantine_records,
+  count_if(invalid_speed) AS invalid_speed_records,
+  count_if(invalid_heading) AS invalid_heading_records,
+  count_if(invalid_course) AS invalid_course_records,
+  count_if(missing_required) AS missing_required_records,
+  count_if(invalid_geo) AS invalid_geo_records,
+  count_if(duplicate_row) AS duplicate_records
+FROM annotated GROUP BY _source_file"""
+
 CLEAN_SINK_ROUNDTRIP_SQL = _POSITIONS + """
 SELECT * EXCLUDE (year, month), year, month FROM clean"""
 
