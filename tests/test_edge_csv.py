@@ -103,3 +103,21 @@ def test_july_speed_statistics(spark, outputs):
     row = stats_job(read_clean(spark, paths.clean), PositionFilters(year=2018, month=7)).first()
     assert row["records"] == 5
     assert (row["speed_min"], row["speed_max"], row["speed_avg"], row["speed_stddev"]) == (0.0, 10.0, 5.0, 5.0)
+
+
+def test_same_counters_without_ansi_and_in_another_zone(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("edge_settings")
+    for name, rows in [("a.csv", A_ROWS), ("b.csv", B_ROWS)]:
+        (folder / name).write_text("\n".join([HEADER, *rows]) + "\n")
+    previous = {k: spark.conf.get(k) for k in ["spark.sql.ansi.enabled", "spark.sql.session.timeZone"]}
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        base = str(tmp_path_factory.mktemp("out_settings"))
+        result = preprocess(spark, read_position_csv(spark, str(folder / "*.csv")), base)
+        months = read_clean(spark, OutputPaths(base).clean).filter(F.col("timestamp") == 1530403199999).first()
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    assert (result.total, result.clean, result.quarantine) == (18, 7, 11)
+    assert (months["year"], months["month"], months["day"], months["hour"]) == (2018, 6, 30, 23)
