@@ -34,7 +34,14 @@ from tidewater.sources.positions import (
     exclude_files,
     read_position_table,
 )
-from tidewater.sources.sinks import read_clean, read_quarantine, write_clean, write_quarantine
+from tidewater.sources.sinks import (
+    read_clean,
+    read_quarantine,
+    read_reason_counts,
+    read_summary,
+    write_clean,
+    write_quarantine,
+)
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -74,11 +81,14 @@ def quarantine_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return q.quality_summary(annotated_reports(spark, tables_dir))
+    """The one-row quality report, as the cleaning job writes it (quality_report/summary)."""
+    return read_summary(spark, prepared_outputs(spark, tables_dir).paths.summary)
 
 
 def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return q.reason_counts(quarantine_positions(spark, tables_dir))
+    """Quarantined rows per reason, as written to quality_report/reason_counts."""
+    counts = read_reason_counts(spark, prepared_outputs(spark, tables_dir).paths.reason_counts)
+    return counts.orderBy(F.desc("records"), F.asc("reason"))
 
 
 def record_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +146,8 @@ def preprocess_without_exclusion(spark: SparkSession, tables_dir: str) -> DataFr
     return result_frame(spark, result)
 
 
-def preprocess_csv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def preprocess_csv_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaning job over CSV text held as a table of lines, one file per source_file."""
     lines = read_table(spark, tables_dir, "position_csv_lines")
     result = preprocess(spark, csv_lines_to_reports(lines), new_scratch_folder(spark, "preprocess-csv"))
     return result_frame(spark, result)

@@ -71,8 +71,16 @@ def preprocess(
     mode: str = "overwrite",
     exclude_file_regex: str | None = DEFAULT_EXCLUDE_REGEX,
     rules: tuple[QualityRule, ...] = DEFAULT_RULES,
+    single_read: bool = True,
 ) -> PreprocessResult:
-    """Run the cleaning job on ``raw`` (as returned by a ``tidewater.sources`` reader)."""
+    """Run the cleaning job on ``raw`` (as returned by a ``tidewater.sources`` reader).
+
+    With ``single_read`` the kept input rows are persisted while the flags are
+    computed, so the input is read (and CSV parsed) exactly once; the
+    annotation plan consumes them twice, for the grouped minimum and for the
+    rows.  Without it the input is scanned twice, which is cheaper than
+    caching when the input is columnar and local disk is scarce.
+    """
     mode = normalize_mode(mode)
     paths = OutputPaths(output_base.rstrip("/"))
     if mode == "error":
@@ -81,9 +89,13 @@ def preprocess(
             raise FileExistsError(f"Outputs already exist: {', '.join(present)}")
 
     kept = exclude_files(raw, exclude_file_regex)
+    if single_read:
+        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     annotated = annotate_quality(kept, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counters = quality_summary(annotated, rules).first().asDict()
+        if single_read:
+            kept.unpersist()
         quarantine = quarantine_split(annotated, rules)
         write_clean(clean_split(annotated, rules), paths.clean, mode)
         write_quarantine(quarantine, paths.quarantine, mode)
@@ -94,6 +106,7 @@ def preprocess(
         write_small(summary, paths.summary, mode)
     finally:
         annotated.unpersist()
+        kept.unpersist()
     return PreprocessResult(counters, paths)
 
 

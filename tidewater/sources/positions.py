@@ -63,12 +63,13 @@ def read_position_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Raw CSV files with a header, bound by position to the fixed schema.
 
     Short rows are padded with NULL, extra fields ignored, empty lines skipped.
-    The row identity is the file and the row's position in Spark's (stable)
-    file split plan.
+    Folders are searched recursively, without partition discovery.  The row
+    identity is the file and the row's position in Spark's (stable) file split
+    plan.
     """
     df = (
         spark.read.schema(RAW_TEXT_SCHEMA)
-        .options(header="true", **CSV_TEXT_OPTIONS)
+        .options(header="true", recursiveFileLookup="true", **CSV_TEXT_OPTIONS)
         .csv(paths)
     )
     df = type_raw_text(df)
