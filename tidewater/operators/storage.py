@@ -54,3 +54,22 @@ def directory_profile(listing: DataFrame) -> DataFrame:
         size.alias("content_size_bytes"),
         human_size(size).alias("content_size_human"),
     )
+
+
+def dataset_profiles(listing: DataFrame, roots: list[str]) -> DataFrame:
+    """The profile of each named dataset folder, with ``available`` false when absent.
+
+    ``roots`` are compared exactly with the listing's directory paths.
+    """
+    spark = listing.sparkSession
+    wanted = spark.createDataFrame([(r,) for r in roots], "path string")
+    profile = directory_profile(listing)
+    joined = wanted.join(profile, "path", "left")
+    return joined.select(
+        "path",
+        F.col("dir_count").isNotNull().alias("available"),
+        "dir_count",
+        "file_count",
+        "content_size_bytes",
+        "content_size_human",
+    )
