@@ -11,7 +11,8 @@ one task, and one junk record may repeat across a third of the input.  So the
 kept copy of every group is found with a grouped ``min`` instead, which Spark
 pre-aggregates on the map side (a hot group ships one row per map task), and
 the rows learn whether they are the kept copy through a join on their unique
-row identity, which hashes evenly whatever the data.
+row identity, which hashes evenly whatever the data.  The join strategy is
+left to Spark: both sides grow with the input, so it must be able to spill.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def mark_kept_copies(raw: DataFrame, kept: DataFrame) -> DataFrame:
     """Add ``duplicate_row``: false exactly on the rows whose identity is in ``kept``."""
     ids = kept.select(F.col(f"_kept.{ROW_ID}").alias(ROW_ID), F.lit(True).alias("_kept_copy"))
     return (
-        raw.join(ids.hint("shuffle_hash"), on=ROW_ID, how="left")
+        raw.join(ids, on=ROW_ID, how="left")
         .withColumn(DUPLICATE_FLAG, F.col("_kept_copy").isNull())
         .drop("_kept_copy")
     )

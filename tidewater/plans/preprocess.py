@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewater.functions.quality import DEFAULT_RULES, QualityRule
@@ -30,7 +31,7 @@ from tidewater.operators.quality import (
     quarantine_split,
     reason_counts,
 )
-from tidewater.schemas import SUMMARY_SCHEMA
+from tidewater.schemas import ROW_ID, SUMMARY_SCHEMA
 from tidewater.sources.positions import DEFAULT_EXCLUDE_REGEX, exclude_files
 from tidewater.sources.sinks import (
     OutputPaths,
@@ -90,7 +91,7 @@ def preprocess(
 
     kept = exclude_files(raw, exclude_file_regex)
     if single_read:
-        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = compact_row_ids(kept).persist(StorageLevel.MEMORY_AND_DISK)
     annotated = annotate_quality(kept, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counters = quality_summary(annotated, rules).first().asDict()
@@ -110,6 +111,17 @@ def preprocess(
     return PreprocessResult(counters, paths)
 
 
+def compact_row_ids(kept: DataFrame) -> DataFrame:
+    """Replace the row identity by a unique 64-bit number before the input is cached.
+
+    The number (task partition and position, ``monotonically_increasing_id``)
+    is computed once into the cache; Spark's file splits are deterministic, so
+    a lost cache block is recomputed with the same numbers.  Joining and
+    sorting on one long is much cheaper than on a (path, position) struct.
+    """
+    return kept.withColumn(ROW_ID, F.monotonically_increasing_id())
+
+
 def summary_schema_for(names: list[str]) -> StructType:
     return StructType([StructField(n, LongType(), False) for n in names])
 
