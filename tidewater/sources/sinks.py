@@ -12,7 +12,8 @@ adaptive execution Spark splits a large month into several similarly sized
 tasks instead of sending it to one, and each task writes few files.  Rows are
 sorted by time inside each file so that row-group statistics let time-range
 filters skip data.  Outputs are read back with an explicit schema, because an
-empty partitioned output has no files to infer one from.
+empty partitioned output has no files to infer one from.  The clean dataset
+also carries a bloom filter on ``vessel_id`` for single-vessel lookups.
 """
 
 from __future__ import annotations
@@ -69,20 +70,34 @@ def existing_outputs(spark: SparkSession, paths: OutputPaths) -> list[str]:
     return [p for p in paths.all() if hadoop_path_exists(spark, p)]
 
 
+# Parquet bloom filter on the vessel id of the clean dataset, sized for the
+# distinct vessels of one row group: lets readers skip row groups on vessel_id = x.
+VESSEL_BLOOM_OPTIONS = {
+    "parquet.bloom.filter.enabled#vessel_id": "true",
+    "parquet.bloom.filter.expected.ndv#vessel_id": "20000",
+}
+
+
 def write_partitioned(
-    df: DataFrame, path: str, partition_columns: list[str], mode: str, sort_columns: list[str]
+    df: DataFrame,
+    path: str,
+    partition_columns: list[str],
+    mode: str,
+    sort_columns: list[str],
+    options: dict[str, str] | None = None,
 ) -> None:
     (
         df.hint("rebalance", *partition_columns)
         .sortWithinPartitions(*partition_columns, *sort_columns)
         .write.mode(mode)
+        .options(**(options or {}))
         .partitionBy(*partition_columns)
         .parquet(path)
     )
 
 
 def write_clean(clean: DataFrame, path: str, mode: str = "overwrite") -> None:
-    write_partitioned(clean, path, CLEAN_PARTITIONS, mode, ["timestamp"])
+    write_partitioned(clean, path, CLEAN_PARTITIONS, mode, ["timestamp"], VESSEL_BLOOM_OPTIONS)
 
 
 def write_quarantine(quarantine: DataFrame, path: str, mode: str = "overwrite") -> None:
