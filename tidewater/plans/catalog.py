@@ -17,6 +17,7 @@ filters prune folders and other filters reach the scan).
 from __future__ import annotations
 
 import threading
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,26 +156,48 @@ def preprocess_csv_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the clean dataset, prepared once
 
-_prepared: dict[tuple[str, str], PreprocessResult] = {}
+@dataclass(frozen=True)
+class PreparedTables:
+    """The cleaning job's result and its written datasets, read once."""
+
+    result: PreprocessResult
+    clean: DataFrame
+    quarantine: DataFrame
+
+
+_prepared: dict[tuple[str, str], PreparedTables] = {}
 _prepared_lock = threading.Lock()
 
 
-def prepared_outputs(spark: SparkSession, tables_dir: str) -> PreprocessResult:
-    """Outputs of the cleaning job on ``position_reports``, run once per session."""
+def prepared_tables(spark: SparkSession, tables_dir: str) -> PreparedTables:
+    """The cleaning job on ``position_reports``, run once per session.
+
+    Its outputs are written below the session's shared scratch folder and are
+    not changed afterwards, so the DataFrames reading them (with their file
+    listings) are kept and reused by later queries.
+    """
     key = (spark.sparkContext.applicationId, table_path(tables_dir, "position_reports"))
     with _prepared_lock:
         if key not in _prepared:
             base = new_scratch_folder(spark, "prepared")
-            _prepared[key] = preprocess(spark, raw_reports(spark, tables_dir), base)
+            result = preprocess(spark, raw_reports(spark, tables_dir), base)
+            _prepared[key] = PreparedTables(
+                result, read_clean(spark, result.paths.clean), read_quarantine(spark, result.paths.quarantine)
+            )
         return _prepared[key]
 
 
+def prepared_outputs(spark: SparkSession, tables_dir: str) -> PreprocessResult:
+    """Result of the cleaning job on ``position_reports`` (run once per session)."""
+    return prepared_tables(spark, tables_dir).result
+
+
 def clean_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_clean(spark, prepared_outputs(spark, tables_dir).paths.clean)
+    return prepared_tables(spark, tables_dir).clean
 
 
 def quarantine_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_quarantine(spark, prepared_outputs(spark, tables_dir).paths.quarantine)
+    return prepared_tables(spark, tables_dir).quarantine
 
 
 def busiest_vessel(spark: SparkSession, tables_dir: str) -> str | None:
