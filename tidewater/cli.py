@@ -29,7 +29,8 @@ from tidewater.sources.positions import (
     read_position_csv,
     read_position_table,
 )
-from tidewater.sources.runlogs import read_run_iterations, read_run_metadata, read_storage_listing
+from tidewater.sources.listing import read_storage_listing
+from tidewater.sources.runlogs import read_run_iterations, read_run_metadata
 from tidewater.sources.sinks import read_clean
 from tidewater.streaming.ingest import ingest_landed_files
 

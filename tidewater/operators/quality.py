@@ -125,20 +125,24 @@ def summary_counter_names(rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> lis
     ] + ["duplicate_records"]
 
 
-def quality_summary(annotated: DataFrame, rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> DataFrame:
-    """One row of counters over all annotated rows (0, never NULL, when empty).
-
-    Flag counters include quarantined rows, so a soft counter also counts rows
-    that went to quarantine.
-    """
+def quality_counters(rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> list[Column]:
+    """Aggregates of the quality report: totals, then one count per flag."""
     hard = hard_failure(rules)
     flags = [r.name for r in soft_rules(rules)] + [r.name for r in hard_rules(rules)] + [DUPLICATE_FLAG]
-    counters = [
+    return [
         F.count(F.lit(1)).alias("total_records"),
         F.count_if(~hard).alias("clean_records"),
         F.count_if(hard).alias("quarantine_records"),
     ] + [F.count_if(F.col(name)).alias(out) for name, out in zip(flags, summary_counter_names(rules)[3:])]
-    return annotated.agg(*counters)
+
+
+def quality_summary(annotated: DataFrame, rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> DataFrame:
+    """One row of counters over all annotated rows (0, never NULL, when empty).
+
+    Flag counters include quarantined rows, so a soft counter also counts rows
+    that went to quarantine.
+    """
+    return annotated.agg(*quality_counters(rules))
 
 
 def reason_counts(quarantine: DataFrame) -> DataFrame:
@@ -176,14 +180,7 @@ def with_copy_count(raw: DataFrame) -> DataFrame:
 
 def quality_by_source_file(annotated: DataFrame, rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> DataFrame:
     """The quality counters per source file, to find files that need attention."""
-    hard = hard_failure(rules)
-    flags = [r.name for r in soft_rules(rules)] + [r.name for r in hard_rules(rules)] + [DUPLICATE_FLAG]
-    counters = [
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_if(~hard).alias("clean_records"),
-        F.count_if(hard).alias("quarantine_records"),
-    ] + [F.count_if(F.col(name)).alias(out) for name, out in zip(flags, summary_counter_names(rules)[3:])]
-    return annotated.groupBy(SOURCE_FILE).agg(*counters)
+    return annotated.groupBy(SOURCE_FILE).agg(*quality_counters(rules))
 
 
 def record_signatures(raw: DataFrame) -> DataFrame:
