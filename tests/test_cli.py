@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
 
 from tidewater.cli import run
 from tidewater.sources.sinks import OutputPaths, read_summary
