@@ -59,10 +59,15 @@ def top_groups(
     order_by: str | Iterable[str] | None = None,
     order_desc: bool = False,
     limit: int | None = 50,
+    then_by: str | Iterable[str] | None = None,
 ) -> DataFrame:
-    """Order by any output column (NULLs first ascending), then keep ``limit`` rows."""
-    keys = split_list(order_by)
-    require_columns(stats, keys)
-    if keys:
-        stats = stats.orderBy(*[sort_key(k, order_desc) for k in keys])
+    """Order by any output column (NULLs first ascending), then keep ``limit`` rows.
+
+    ``then_by`` columns, ascending, break ties so that the rows kept at the
+    cut are always the same.
+    """
+    keys, ties = split_list(order_by), split_list(then_by)
+    require_columns(stats, [*keys, *ties])
+    if keys or ties:
+        stats = stats.orderBy(*[sort_key(k, order_desc) for k in keys], *[sort_key(k, False) for k in ties])
     return stats.limit(int(limit)) if limit is not None else stats

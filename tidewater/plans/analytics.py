@@ -41,7 +41,8 @@ def stats_job(
     order_by: str | Iterable[str] | None = None,
     order_desc: bool = False,
     limit: int | None = 50,
+    then_by: str | Iterable[str] | None = None,
 ) -> DataFrame:
     """Grouped statistics of the passing rows, ordered and cut to ``limit`` groups."""
     stats = grouped_stats(apply_filters(clean, filters), group_by, metrics)
-    return top_groups(stats, order_by, order_desc, limit)
+    return top_groups(stats, order_by, order_desc, limit, then_by)

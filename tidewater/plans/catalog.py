@@ -389,7 +389,14 @@ def stats_speed_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stats_speed_by_month_busiest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats_job(
-        clean_dataset(spark, tables_dir), YEAR_2018, "month", "speed", "records", order_desc=True, limit=12
+        clean_dataset(spark, tables_dir),
+        YEAR_2018,
+        "month",
+        "speed",
+        "records",
+        order_desc=True,
+        limit=12,
+        then_by="month",
     )
 
 
@@ -410,7 +417,10 @@ def stats_speed_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stats_speed_by_vessel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats_job(clean_dataset(spark, tables_dir), None, "vessel_id", "speed", "records", True, limit=50)
+    """The 50 vessels with the most clean reports; ties at the cut go to the smaller id."""
+    return stats_job(
+        clean_dataset(spark, tables_dir), None, "vessel_id", "speed", "records", True, limit=50, then_by="vessel_id"
+    )
 
 
 def stats_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:

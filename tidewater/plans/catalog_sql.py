@@ -230,7 +230,7 @@ ORDER BY month LIMIT 12"""
 STATS_SPEED_BY_HOUR_SQL = _POSITIONS + f"""
 SELECT hour, {_stats(['speed'])} FROM clean WHERE year = 2018 GROUP BY hour ORDER BY hour"""
 STATS_SPEED_BY_VESSEL_SQL = _POSITIONS + f"""
-SELECT vessel_id, {_stats(['speed'])} FROM clean GROUP BY vessel_id ORDER BY records DESC LIMIT 50"""
+SELECT vessel_id, {_stats(['speed'])} FROM clean GROUP BY vessel_id ORDER BY records DESC, vessel_id LIMIT 50"""
 STATS_DAILY_VOLUME_SQL = _POSITIONS + """
 SELECT year, month, day, count(*) AS records FROM clean GROUP BY year, month, day"""
 STATS_GLOBAL_MOVEMENT_SQL = _POSITIONS + f"""
