@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tidewater.operators.quality import annotate_quality, clean_split, quality_summary, quarantine_split
+from tidewater.operators.quality import (
+    annotate_quality,
+    clean_split,
+    find_hot_records,
+    flag_duplicates,
+    flag_duplicates_by_join,
+    flag_duplicates_by_window,
+    quality_summary,
+    quarantine_split,
+)
 from tidewater.plans import catalog
 from tidewater.schemas import FLAG_COLUMNS, RAW_FIELDS, ROW_ID, SOURCE_FILE
 from tidewater.sources.positions import row_identity
@@ -33,8 +42,20 @@ def _hot_input(spark, copies: int = 20000, unique: int = 3000):
     return hot.unionByName(rest).repartition(16)
 
 
+def _flags(df):
+    return sorted((r[ROW_ID]["pos"], r[ROW_ID]["file"], r["duplicate_row"]) for r in df.select(ROW_ID, "duplicate_row").collect())
+
+
+def test_hot_record_is_found_and_all_methods_agree(spark):
+    raw = _hot_input(spark)
+    hot = find_hot_records(raw, hot_record_rows=1000)
+    assert hot is not None and hot.count() == 1 and hot.first()["timestamp"] is None
+    split = flag_duplicates(raw, hot_record_rows=1000)
+    assert _flags(split) == _flags(flag_duplicates_by_window(raw)) == _flags(flag_duplicates_by_join(raw))
+
+
 def test_one_copy_kept_per_group(spark):
-    annotated = annotate_quality(_hot_input(spark))
+    annotated = annotate_quality(_hot_input(spark), hot_record_rows=1000)
     groups = annotated.groupBy(*RAW_FIELDS).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(~F.col("duplicate_row")).alias("kept")
     )
@@ -45,7 +66,7 @@ def test_one_copy_kept_per_group(spark):
 
 
 def test_split_partitions_input(spark):
-    annotated = annotate_quality(_hot_input(spark))
+    annotated = annotate_quality(_hot_input(spark), hot_record_rows=1000)
     clean, quarantine = clean_split(annotated), quarantine_split(annotated)
     summary = quality_summary(annotated).first()
     assert clean.count() + quarantine.count() == summary["total_records"] == 23000

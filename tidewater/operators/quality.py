@@ -6,18 +6,31 @@ Rows equal on the seven raw fields (NULL equal to NULL, NaN equal to NaN) are
 copies; all copies but one are flagged ``duplicate_row``.  The copy kept is the
 one with the smallest ``(_source_file, _row_id)``.
 
-A window partitioned by the seven fields would send a whole group of copies to
-one task, and one junk record may repeat across a third of the input.  So the
-kept copy of every group is found with a grouped ``min`` instead, which Spark
-pre-aggregates on the map side (a hot group ships one row per map task), and
-the rows learn whether they are the kept copy through a join on their unique
-row identity, which hashes evenly whatever the data.  The join strategy is
-left to Spark: both sides grow with the input, so it must be able to spill.
+Most records occur once or a few times, and for them a window partitioned by
+the seven fields is the cheapest plan (one shuffle).  But one junk record may
+repeat across a third of the input, and a window would send all its copies to
+one task.  So records are split first:
+
+* *hot* records, whose estimated number of copies exceeds ``hot_record_rows``,
+  are found from a sample of bounded size (at most ``max_hot_records`` of
+  them, collected once so that every record takes exactly one path).  Their
+  rows are tagged with a broadcast join, the copy to keep is found with a
+  grouped ``min`` that Spark pre-aggregates on the map side (a hot record
+  ships one row per map task), and the result, one row per hot record, is
+  broadcast back;
+* all other records go through the window, where no group is larger than
+  about ``hot_record_rows``.
+
+Both paths keep the same copy, so the split changes speed, never results; a
+hot record the sample misses is still flagged exactly, only more slowly.
+
+``flag_duplicates_by_join`` is a third exact method with no window at all: the
+grouped ``min`` for every record, joined back on the unique row identity.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.calendar import calendar_columns
@@ -42,6 +55,16 @@ def hard_reason_names(rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> list[st
     return [r.name for r in hard_rules(rules)] + [DUPLICATE_FLAG]
 
 
+# A record with more estimated copies than this is handled as hot (about one task's worth of rows).
+HOT_RECORD_ROWS = 1_000_000
+# Rows sampled to estimate the number of copies of each record, and the largest sampled share.
+SAMPLE_ROWS = 2_000_000
+MAX_SAMPLE_FRACTION = 0.01
+# Most hot records handled by broadcast; the bound keeps the broadcast tables small.
+MAX_HOT_RECORDS = 10_000
+SAMPLE_SEED = 20180701
+
+
 def kept_copy_ids(raw: DataFrame) -> DataFrame:
     """Per distinct seven-field record, the row identity of the copy to keep."""
     return raw.groupBy(*RAW_FIELDS).agg(F.min(F.struct(SOURCE_FILE, ROW_ID)).alias("_kept"))
@@ -57,11 +80,84 @@ def mark_kept_copies(raw: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
-def flag_duplicates(raw: DataFrame) -> DataFrame:
-    """Add ``duplicate_row``: true on every copy of a record but one."""
+def flag_duplicates_by_join(raw: DataFrame) -> DataFrame:
+    """``duplicate_row`` via the grouped minimum joined back on the row identity."""
     return mark_kept_copies(raw, kept_copy_ids(raw))
 
 
+def flag_duplicates_by_window(raw: DataFrame) -> DataFrame:
+    """``duplicate_row`` via a window over the seven fields (for records of bounded size)."""
+    order = Window.partitionBy(*RAW_FIELDS).orderBy(F.col(SOURCE_FILE).asc_nulls_first(), F.col(ROW_ID))
+    return raw.withColumn(DUPLICATE_FLAG, F.row_number().over(order) > 1)
+
+
+def find_hot_records(
+    raw: DataFrame,
+    hot_record_rows: int = HOT_RECORD_ROWS,
+    sample_rows: int = SAMPLE_ROWS,
+    max_hot_records: int = MAX_HOT_RECORDS,
+) -> DataFrame | None:
+    """The records estimated to have more than ``hot_record_rows`` copies, or None.
+
+    The estimate comes from a sample of about ``sample_rows`` rows, and never
+    more than 1% of the input; at most ``max_hot_records`` records, the most
+    frequent, are returned, as a small DataFrame built on the driver.
+    """
+    total = raw.count()
+    if total <= hot_record_rows:
+        return None
+    fraction = min(MAX_SAMPLE_FRACTION, sample_rows / total)
+    least = max(2, int(hot_record_rows * fraction / 2))
+    frequent = (
+        raw.sample(fraction=fraction, seed=SAMPLE_SEED)
+        .groupBy(*RAW_FIELDS)
+        .agg(F.count(F.lit(1)).alias("_sampled"))
+        .filter(F.col("_sampled") >= least)
+        .orderBy(F.desc("_sampled"))
+        .limit(max_hot_records)
+        .select(*RAW_FIELDS)
+        .collect()
+    )
+    if not frequent:
+        return None
+    return raw.sparkSession.createDataFrame(frequent, raw.select(*RAW_FIELDS).schema)
+
+
+def _on_record(prefix: str) -> list[Column]:
+    return [F.col(c).eqNullSafe(F.col(f"{prefix}{c}")) for c in RAW_FIELDS]
+
+
+def flag_duplicates(
+    raw: DataFrame,
+    hot_record_rows: int = HOT_RECORD_ROWS,
+    sample_rows: int = SAMPLE_ROWS,
+    max_hot_records: int = MAX_HOT_RECORDS,
+) -> DataFrame:
+    """Add ``duplicate_row``: true on every copy of a record but one.
+
+    Hot records go through a pre-aggregated minimum, all others through a
+    window; see the module documentation.
+    """
+    hot = find_hot_records(raw, hot_record_rows, sample_rows, max_hot_records)
+    if hot is None:
+        return flag_duplicates_by_window(raw)
+    hot_keys = hot.select(*[F.col(c).alias(f"_h_{c}") for c in RAW_FIELDS], F.lit(True).alias("_hot"))
+    tagged = raw.join(F.broadcast(hot_keys), _on_record("_h_"), "left").drop(
+        *[f"_h_{c}" for c in RAW_FIELDS]
+    )
+    cold = flag_duplicates_by_window(tagged.filter(F.col("_hot").isNull()).drop("_hot"))
+    warm = tagged.filter(F.col("_hot").isNotNull()).drop("_hot")
+    kept = kept_copy_ids(warm).select(
+        *[F.col(c).alias(f"_k_{c}") for c in RAW_FIELDS], F.col(f"_kept.{ROW_ID}").alias("_kept_id")
+    )
+    warm_flagged = (
+        warm.join(F.broadcast(kept), _on_record("_k_"), "inner")
+        .withColumn(DUPLICATE_FLAG, F.col(ROW_ID) != F.col("_kept_id"))
+        .drop("_kept_id", *[f"_k_{c}" for c in RAW_FIELDS])
+    )
+    return cold.unionByName(warm_flagged)
+
+
 def apply_rules(
     flagged: DataFrame,
     rules: tuple[QualityRule, ...] = DEFAULT_RULES,
@@ -87,6 +183,7 @@ def annotate_quality(
     raw: DataFrame,
     rules: tuple[QualityRule, ...] = DEFAULT_RULES,
     keep_row_id: bool = False,
+    hot_record_rows: int = HOT_RECORD_ROWS,
 ) -> DataFrame:
     """Flag every row with each rule, duplicates, reason codes and soft issues.
 
@@ -94,7 +191,7 @@ def annotate_quality(
     one never-NULL flag per rule, ``quarantine_reason_codes`` (failed hard rules
     in rule order, duplicate last) and ``quality_has_soft_issues``.
     """
-    return apply_rules(flag_duplicates(raw), rules, keep_row_id)
+    return apply_rules(flag_duplicates(raw, hot_record_rows), rules, keep_row_id)
 
 
 def hard_failure(rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> Column:
