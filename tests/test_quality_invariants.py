@@ -13,6 +13,7 @@ from tidewater.operators.quality import (
     flag_duplicates_by_window,
     quality_summary,
     quarantine_split,
+    with_copy_count,
 )
 from tidewater.plans import catalog
 from tidewater.schemas import FLAG_COLUMNS, RAW_FIELDS, ROW_ID, SOURCE_FILE
@@ -90,3 +91,14 @@ def test_duplicate_law(spark, sf001):
     assert summary["duplicate_records"] == summary["total_records"] - distinct
     copies = catalog.duplicate_groups(spark, sf001).agg(F.sum(F.col("copies") - 1)).first()[0]
     assert copies == summary["duplicate_records"]
+
+
+def test_copy_counts_agree_on_both_paths(spark):
+    raw = _hot_input(spark)
+
+    def counts(df):
+        return sorted((r[ROW_ID]["file"], r[ROW_ID]["pos"], r["copies"]) for r in df.select(ROW_ID, "copies").collect())
+
+    split = counts(with_copy_count(raw, hot_record_rows=1000))
+    assert split == counts(with_copy_count(raw))
+    assert max(c for _, _, c in split) == 20000 and min(c for _, _, c in split) == 1

@@ -261,18 +261,30 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_copy_count(raw: DataFrame) -> DataFrame:
+def with_copy_count(raw: DataFrame, hot_record_rows: int = HOT_RECORD_ROWS) -> DataFrame:
     """Add ``copies``: how many rows hold exactly this row's seven raw fields.
 
-    The counts are pre-aggregated per record, then joined back on the fields
-    (NULL equal to NULL).  The counts side has one row per record; a record
-    repeated across a large share of the input makes one skewed partition on
-    the rows side, which adaptive execution splits across tasks (skew join).
+    A whole-partition window count serves the records of bounded size; hot
+    records (see ``find_hot_records``) get their counts from a map-side
+    pre-aggregated count, broadcast back, so no task holds all their copies.
     """
-    counts = raw.groupBy(*RAW_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
-    match = [F.col(f"r.{c}").eqNullSafe(F.col(f"c.{c}")) for c in RAW_FIELDS]
-    joined = raw.alias("r").join(counts.alias("c"), match, "inner")
-    return joined.select("r.*", F.col("c.copies").alias("copies"))
+    everything = Window.partitionBy(*RAW_FIELDS)
+    hot = find_hot_records(raw, hot_record_rows)
+    if hot is None:
+        return raw.withColumn("copies", F.count(F.lit(1)).over(everything))
+    hot_keys = hot.select(*[F.col(c).alias(f"_h_{c}") for c in RAW_FIELDS], F.lit(True).alias("_hot"))
+    tagged = raw.join(F.broadcast(hot_keys), _on_record("_h_"), "left").drop(
+        *[f"_h_{c}" for c in RAW_FIELDS]
+    )
+    cold = tagged.filter(F.col("_hot").isNull()).drop("_hot").withColumn("copies", F.count(F.lit(1)).over(everything))
+    warm = tagged.filter(F.col("_hot").isNotNull()).drop("_hot")
+    counts = warm.groupBy(*RAW_FIELDS).agg(F.count(F.lit(1)).alias("copies")).select(
+        *[F.col(c).alias(f"_k_{c}") for c in RAW_FIELDS], "copies"
+    )
+    warm_counted = warm.join(F.broadcast(counts), _on_record("_k_"), "inner").drop(
+        *[f"_k_{c}" for c in RAW_FIELDS]
+    )
+    return cold.unionByName(warm_counted)
 
 
 def quality_by_source_file(annotated: DataFrame, rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> DataFrame:
