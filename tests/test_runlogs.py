@@ -14,15 +14,12 @@ from tidewater.sources.runlogs import read_run_iterations, read_run_metadata
 STANDALONE, CLUSTER = "standalone", "cluster"
 
 
-def _meta(name):
-    return {
-        "mode": None,
-        "benchmark_name": name,
-        "master": "local[*]",
-        "data_sizes": {"raw": {"path": "raw", "available": True, "content_size_bytes": 2048,
-                               "content_size_human": "2.00 KiB"}},
-        "repeats": 3,
-    }
+def _meta(name, sizes=True):
+    meta = {"mode": None, "benchmark_name": name, "master": "local[*]", "repeats": 3}
+    if sizes:
+        meta["data_sizes"] = {"raw": {"path": "raw", "available": True, "content_size_bytes": 2048,
+                                      "content_size_human": "2.00 KiB"}}
+    return meta
 
 
 def _results(outcomes):
@@ -34,7 +31,7 @@ def _results(outcomes):
 RUNS = [
     (STANDALONE, "20260101T000000.000000Z", _meta("q"), [(1.0, 0), (2.0, 0), (3.0, 0)]),
     (STANDALONE, "20260102T000000.000000Z", _meta("q"), [(5.0, 1), (10.0, 0)]),
-    (CLUSTER, "20260101T000000.000000Z", _meta("q"), [(6.0, 0)]),
+    (CLUSTER, "20260101T000000.000000Z", _meta("q", sizes=False), [(6.0, 0)]),
     (CLUSTER, "20260103T000000.000000Z", None, [(9.0, 124)]),
     (CLUSTER, "20260104T000000.000000Z", _meta("q"), None),
 ]
@@ -65,6 +62,9 @@ def test_groups_pool_durations(spark, runs_dir, scratch):
     assert groups[("q", STANDALONE)]["iterations_total"] == 5
     assert groups[("n/a", CLUSTER)]["duration_avg_seconds_ok"] is None
     assert groups[("n/a", CLUSTER)]["raw_size"] == "n/a"
+    assert groups[("q", CLUSTER)]["raw_size"] == "n/a" and groups[("q", STANDALONE)]["raw_size"] == "2.00 KiB"
+    no_sizes = report.runs.filter(f"mode = '{CLUSTER}' AND run_timestamp LIKE '20260101%'").first()
+    assert no_sizes["raw_input_path"] is None and no_sizes["benchmark_name"] == "q"
     comparison = compare_modes(report.groups).filter("benchmark_name = 'q'").first()
     assert (comparison["ratio"], comparison["delta"]) == (1.5, 2.0)
 
