@@ -36,6 +36,7 @@ from tidewater.sources.positions import DEFAULT_EXCLUDE_REGEX, exclude_files
 from tidewater.sources.sinks import (
     OutputPaths,
     existing_outputs,
+    literal_rows,
     normalize_mode,
     write_clean,
     write_quarantine,
@@ -103,7 +104,7 @@ def preprocess(
         write_small(reason_counts(quarantine), paths.reason_counts, mode)
         names = list(counters)
         schema = SUMMARY_SCHEMA if names == SUMMARY_SCHEMA.names else summary_schema_for(names)
-        summary = spark.createDataFrame([tuple(counters[n] for n in names)], schema)
+        summary = literal_rows(spark, [tuple(counters[n] for n in names)], schema)
         write_small(summary, paths.summary, mode)
     finally:
         annotated.unpersist()
@@ -128,4 +129,4 @@ def summary_schema_for(names: list[str]) -> StructType:
 
 def result_frame(spark: SparkSession, result: PreprocessResult) -> DataFrame:
     """One row: total, clean and quarantined counts."""
-    return spark.createDataFrame([(result.total, result.clean, result.quarantine)], RESULT_SCHEMA)
+    return literal_rows(spark, [(result.total, result.clean, result.quarantine)], RESULT_SCHEMA)

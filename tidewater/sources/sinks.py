@@ -21,6 +21,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewater.schemas import (
     CLEAN_PARTITIONS,
@@ -104,6 +106,17 @@ def write_quarantine(quarantine: DataFrame, path: str, mode: str = "overwrite")
     write_partitioned(quarantine, path, QUARANTINE_PARTITIONS, mode, ["timestamp"])
 
 
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: StructType) -> DataFrame:
+    """A small DataFrame of known rows built from literals (no Python workers involved)."""
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    structs = [
+        F.struct(*[F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(row, schema.fields)])
+        for row in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def write_small(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """A report of a few rows, as a single file."""
     df.coalesce(1).write.mode(mode).parquet(path)
