@@ -46,3 +46,31 @@ def test_size_profile_of_a_folder(spark, tmp_path, capsys):
     run(["size-profile", "--root", str(root)], spark)
     out = capsys.readouterr().out
     assert "1.56 KiB" in out and "1.46 KiB" in out
+
+
+def test_ingest_command_is_restartable(spark, tmp_path, capsys):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "day_1.csv").write_text("\n".join([HEADER, *ROWS[:3]]) + "\n")
+    args = ["ingest", "--landing", str(landing), "--output-base", str(tmp_path / "out"),
+            "--checkpoint", str(tmp_path / "state")]
+    run(args, spark)
+    (landing / "day_2.csv").write_text("\n".join([HEADER, *ROWS[3:]]) + "\n")
+    run(args, spark)
+    summary = read_summary(spark, OutputPaths(str(tmp_path / "out")).summary).first()
+    assert (summary["total_records"], summary["duplicate_records"], summary["invalid_geo_records"]) == (5, 1, 1)
+
+
+def test_run_report_command(spark, tmp_path, capsys):
+    import json
+
+    # Made-up run folder with one successful iteration.
+    run_dir = tmp_path / "runs" / "standalone" / "20260101T000000.000000Z"
+    run_dir.mkdir(parents=True)
+    (run_dir / "meta.json").write_text(json.dumps({"benchmark_name": "q", "repeats": 1}))
+    (run_dir / "results.json").write_text(
+        json.dumps({"results": [{"iteration": 1, "duration_seconds": 2.5, "return_code": 0}]})
+    )
+    run(["run-report", "--runs-dir", str(tmp_path / "runs"), "--output-root", str(tmp_path / "reports")], spark)
+    out = capsys.readouterr().out
+    assert "Runs found: 1" in out and "Runs included: 1" in out and "2.5" in out
