@@ -30,6 +30,12 @@ def test_preprocess_then_queries(spark, tmp_path, capsys):
     clean = OutputPaths(base).clean
     run(["count", "--input", clean, "--year", "2018", "--month", "7"], spark)
     assert capsys.readouterr().out.strip() == "2"
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        run(["--input", clean, "--shuffle-partitions", "4", "count", "--month", "12"], spark)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert capsys.readouterr().out.strip() == "1"
     run(["show", "--input", clean, "--sort-by", "timestamp", "--sort-desc", "--limit", "1",
          "--select", "timestamp,vessel_id"], spark)
     assert "1543622400000" in capsys.readouterr().out

@@ -35,8 +35,13 @@ from tidewater.sources.sinks import read_clean
 from tidewater.streaming.ingest import ingest_landed_files
 
 
+def _add_input(parser: argparse.ArgumentParser, help_text: str) -> None:
+    """``--input`` after the command; the same option before it also works."""
+    parser.add_argument("--input", default=argparse.SUPPRESS, help=help_text)
+
+
 def _add_filters(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--input", required=True, help="Clean dataset folder")
+    _add_input(parser, "Clean dataset folder")
     parser.add_argument("--vessel-id", default="", help="Exact vessel id; empty means no filter")
     parser.add_argument("--from-ts", type=int, help="Inclusive lower bound on timestamp (epoch ms)")
     parser.add_argument("--to-ts", type=int, help="Inclusive upper bound on timestamp (epoch ms)")
@@ -62,10 +67,14 @@ def _filters(args: argparse.Namespace) -> PositionFilters:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidewater", description=__doc__.split("\n\n")[0])
+    parser.add_argument("--input", default=None, help="Input path (may also follow the command)")
+    parser.add_argument("--master", default=None, help="Spark master, when not given to spark-submit")
+    parser.add_argument("--shuffle-partitions", type=int, default=None, help="spark.sql.shuffle.partitions")
+    parser.add_argument("--app-name", default=None)
     sub = parser.add_subparsers(dest="command", required=True)
 
     pre = sub.add_parser("preprocess", help="Clean raw position reports")
-    pre.add_argument("--input", required=True, help="CSV path or glob, or a Parquet path")
+    _add_input(pre, "CSV path or glob, or a Parquet path")
     pre.add_argument("--input-format", choices=["csv", "parquet", "csv-lines"], default="csv")
     pre.add_argument("--output-base", required=True)
     pre.add_argument("--mode", default="overwrite", choices=["overwrite", "append", "ignore", "error"])
@@ -115,9 +124,21 @@ def _raw_input(spark: SparkSession, args: argparse.Namespace):
     return csv_lines_to_reports(spark.read.parquet(args.input))
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    builder = SparkSession.builder.appName(args.app_name or f"tidewater-{args.command}")
+    if args.master:
+        builder = builder.master(args.master)
+    return builder.getOrCreate()
+
+
 def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
-    args = build_parser().parse_args(argv)
-    spark = spark or SparkSession.builder.appName(f"tidewater-{args.command}").getOrCreate()
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.command in ("preprocess", "count", "show", "stats") and not args.input:
+        parser.error(f"{args.command} needs --input")
+    spark = spark or _session(args)
+    if args.shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(args.shuffle_partitions))
     if args.command == "preprocess":
         result = preprocess(spark, _raw_input(spark, args), args.output_base, args.mode, args.exclude_file_regex)
         print(f"Total records: {result.total}")
