@@ -77,6 +77,11 @@ def test_run_report_command(spark, tmp_path, capsys):
     (run_dir / "results.json").write_text(
         json.dumps({"results": [{"iteration": 1, "duration_seconds": 2.5, "return_code": 0}]})
     )
+    (run_dir / "summary.json").write_text(
+        json.dumps({"iterations_total": 1, "iterations_ok": 1, "iterations_failed": 0,
+                    "durations_seconds_ok": [2.5], "duration_min_seconds_ok": 2.5,
+                    "duration_max_seconds_ok": 2.5, "duration_avg_seconds_ok": 2.5})
+    )
     run(["run-report", "--runs-dir", str(tmp_path / "runs"), "--output-root", str(tmp_path / "reports")], spark)
     out = capsys.readouterr().out
     assert "Runs found: 1" in out and "Runs included: 1" in out and "2.5" in out

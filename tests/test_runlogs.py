@@ -7,9 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from tidewater.operators.runs import compare_modes
+from tidewater.operators.runs import compare_modes, run_summary, run_table
 from tidewater.plans.run_report import read_runs_csv, run_report
-from tidewater.sources.runlogs import read_run_iterations, read_run_metadata
+from tidewater.sources.runlogs import read_run_iterations, read_run_metadata, read_run_summaries
 
 STANDALONE, CLUSTER = "standalone", "cluster"
 
@@ -27,6 +27,21 @@ def _results(outcomes):
                         for i, (d, rc) in enumerate(outcomes)]}
 
 
+def _summary(mode, outcomes):
+    ok = [d for d, rc in outcomes if rc == 0]
+    return {
+        "mode": mode,
+        "run_dir": "ignored",
+        "iterations_total": len(outcomes),
+        "iterations_ok": len(ok),
+        "iterations_failed": len(outcomes) - len(ok),
+        "durations_seconds_ok": ok,
+        "duration_min_seconds_ok": min(ok) if ok else None,
+        "duration_max_seconds_ok": max(ok) if ok else None,
+        "duration_avg_seconds_ok": sum(ok) / len(ok) if ok else None,
+    }
+
+
 # Made-up run folders: (mode, run timestamp, metadata or None, iterations or None).
 RUNS = [
     (STANDALONE, "20260101T000000.000000Z", _meta("q"), [(1.0, 0), (2.0, 0), (3.0, 0)]),
@@ -47,11 +62,21 @@ def runs_dir(tmp_path_factory):
             (folder / "meta.json").write_text(json.dumps(dict(meta, mode=mode), indent=2))
         if iterations is not None:
             (folder / "results.json").write_text(json.dumps(_results(iterations), indent=2))
+            (folder / "summary.json").write_text(json.dumps(_summary(mode, iterations), indent=2))
     return str(root)
 
 
 def _report(spark, runs_dir, out, latest_only=False):
-    return run_report(read_run_iterations(spark, runs_dir), read_run_metadata(spark, runs_dir), out, latest_only)
+    summaries = run_summary(read_run_iterations(spark, runs_dir))
+    return run_report(summaries, read_run_metadata(spark, runs_dir), out, latest_only)
+
+
+def test_summary_files_give_the_same_run_table(spark, runs_dir):
+    metadata = read_run_metadata(spark, runs_dir)
+    from_results = run_table(run_summary(read_run_iterations(spark, runs_dir)), metadata).collect()
+    from_summaries = run_table(read_run_summaries(spark, runs_dir), metadata).collect()
+    assert [tuple(r) for r in from_results] == [tuple(r) for r in from_summaries]
+    assert len(from_results) == 4
 
 
 def test_groups_pool_durations(spark, runs_dir, scratch):

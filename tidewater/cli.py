@@ -19,6 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tidewater.operators.filters import PositionFilters, split_list
+from tidewater.operators.runs import run_summary
 from tidewater.operators.storage import directory_profile
 from tidewater.plans.analytics import count_job, show_job, stats_job
 from tidewater.plans.preprocess import preprocess
@@ -30,7 +31,7 @@ from tidewater.sources.positions import (
     read_position_table,
 )
 from tidewater.sources.listing import read_storage_listing
-from tidewater.sources.runlogs import read_run_iterations, read_run_metadata
+from tidewater.sources.runlogs import read_run_iterations, read_run_metadata, read_run_summaries
 from tidewater.sources.sinks import read_clean
 from tidewater.streaming.ingest import ingest_landed_files
 
@@ -109,6 +110,12 @@ def build_parser() -> argparse.ArgumentParser:
     rep.add_argument("--runs-dir", required=True)
     rep.add_argument("--output-root", required=True)
     rep.add_argument("--latest-only", action="store_true")
+    rep.add_argument(
+        "--summaries-from",
+        choices=["summary", "results"],
+        default="summary",
+        help="Read each run's summary.json, or rebuild it from results.json",
+    )
 
     prof = sub.add_parser("size-profile", help="Directory sizes below a storage folder")
     prof.add_argument("--root", help="Folder to list")
@@ -179,8 +186,12 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
         )
         df.show(args.limit, truncate=False)
     elif args.command == "run-report":
+        if args.summaries_from == "summary":
+            summaries = read_run_summaries(spark, args.runs_dir)
+        else:
+            summaries = run_summary(read_run_iterations(spark, args.runs_dir))
         report = run_report(
-            read_run_iterations(spark, args.runs_dir),
+            summaries,
             read_run_metadata(spark, args.runs_dir),
             args.output_root,
             latest_only=args.latest_only,

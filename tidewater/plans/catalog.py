@@ -508,14 +508,14 @@ def run_report_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = run_report(
-        run_iterations(spark, tables_dir), run_metadata(spark, tables_dir), new_scratch_folder(spark, "run-report")
+        run_summary(spark, tables_dir), run_metadata(spark, tables_dir), new_scratch_folder(spark, "run-report")
     )
     return report.groups
 
 
 def run_report_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = run_report(
-        run_iterations(spark, tables_dir),
+        run_summary(spark, tables_dir),
         run_metadata(spark, tables_dir),
         new_scratch_folder(spark, "run-report"),
         latest_only=True,

@@ -19,7 +19,6 @@ from tidewater.operators.runs import (
     RUN_TABLE_COLUMNS,
     latest_run_per_mode,
     run_group_summary,
-    run_summary,
     run_table,
 )
 
@@ -102,7 +101,7 @@ class RunReport:
 
 
 def run_report(
-    iterations: DataFrame,
+    summaries: DataFrame,
     metadata: DataFrame,
     output_root: str,
     latest_only: bool = False,
@@ -110,10 +109,12 @@ def run_report(
 ) -> RunReport:
     """Scan runs, attach metadata, optionally keep the latest run per mode, group, export.
 
+    ``summaries`` holds one row per run, as ``operators.runs.run_summary``
+    computes from iterations or ``sources.runlogs.read_run_summaries`` reads.
     The exported run table holds the included runs; ``runs_found`` counts all
     scanned runs and ``runs_included`` those kept by the latest-only cut.
     """
-    runs = run_table(run_summary(iterations), metadata, modes)
+    runs = run_table(summaries, metadata, modes)
     found = runs.count()
     included_runs = latest_run_per_mode(runs).orderBy("mode", "run_timestamp") if latest_only else runs
     included = included_runs.count() if latest_only else found

@@ -1,8 +1,9 @@
 """Benchmark run-log folders as DataFrames.
 
 A run folder is ``<runs_dir>/<mode>/<run_timestamp>/`` holding multi-line JSON
-documents ``meta.json`` (run metadata) and ``results.json`` (``{"results":
-[...]}``, one entry per timed iteration).  Mode and run timestamp come from
+documents ``meta.json`` (run metadata), ``results.json`` (``{"results":
+[...]}``, one entry per timed iteration) and ``summary.json`` (the run's
+iteration counts and successful durations).  Mode and run timestamp come from
 the folder names.  Documents are schemaless at the source, so they are read
 with a declared schema and a missing key reads as NULL.
 """
@@ -84,6 +85,18 @@ ITERATION_SCHEMA = StructType(
 
 RESULTS_SCHEMA = StructType([StructField("results", ArrayType(ITERATION_SCHEMA))])
 
+SUMMARY_SCHEMA = StructType(
+    [
+        StructField("iterations_total", LongType()),
+        StructField("iterations_ok", LongType()),
+        StructField("iterations_failed", LongType()),
+        StructField("durations_seconds_ok", ArrayType(DoubleType())),
+        StructField("duration_min_seconds_ok", DoubleType()),
+        StructField("duration_max_seconds_ok", DoubleType()),
+        StructField("duration_avg_seconds_ok", DoubleType()),
+    ]
+)
+
 # <runs_dir>/<mode>/<run_timestamp>/<document>.json
 _RUN_FOLDER = r"([^/]+)/([^/]+)/[^/]+$"
 
@@ -107,6 +120,26 @@ def read_run_metadata(spark: SparkSession, runs_dir: str) -> DataFrame:
     return _run_documents(spark, runs_dir, "meta.json", META_SCHEMA)
 
 
+def read_run_summaries(spark: SparkSession, runs_dir: str) -> DataFrame:
+    """One row per ``summary.json``, shaped like ``operators.runs.run_summary``.
+
+    A missing durations list reads as an empty list.
+    """
+    summaries = _run_documents(spark, runs_dir, "summary.json", SUMMARY_SCHEMA)
+    return summaries.select(
+        "mode",
+        "run_timestamp",
+        F.concat_ws("/", "mode", "run_timestamp").alias("run_dir"),
+        "iterations_total",
+        "iterations_ok",
+        "iterations_failed",
+        F.coalesce("durations_seconds_ok", F.array().cast("array<double>")).alias("durations_seconds_ok"),
+        "duration_min_seconds_ok",
+        "duration_max_seconds_ok",
+        "duration_avg_seconds_ok",
+    )
+
+
 def read_run_iterations(spark: SparkSession, runs_dir: str) -> DataFrame:
     """One row per iteration listed in a ``results.json``."""
     results = _run_documents(spark, runs_dir, "results.json", RESULTS_SCHEMA)
