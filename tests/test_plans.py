@@ -57,3 +57,9 @@ def test_hot_records_bypass_the_window(spark):
     )
     plan = plan_text(flag_duplicates(raw, hot_record_rows=50000))
     assert "BroadcastHashJoin" in plan and "Window" in plan and "partial_min" in plan
+
+
+def test_vessel_lookup_pushes_the_id_to_the_scan(spark, sf001):
+    plan = plan_text(catalog.show_vessel_december_oldest(spark, sf001))
+    assert "EqualTo(vessel_id," in plan and "TakeOrderedAndProject" in plan
+    assert "(year#" in plan and "PartitionFilters" in plan
