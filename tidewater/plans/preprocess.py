@@ -78,10 +78,11 @@ def preprocess(
     """Run the cleaning job on ``raw`` (as returned by a ``tidewater.sources`` reader).
 
     With ``single_read`` the kept input rows are persisted while the flags are
-    computed, so the input is read (and CSV parsed) exactly once; the
-    annotation plan consumes them twice, for the grouped minimum and for the
-    rows.  Without it the input is scanned twice, which is cheaper than
-    caching when the input is columnar and local disk is scarce.
+    computed, so the input is read (and CSV parsed) exactly once, although
+    duplicate detection passes over it more than once (counting, sampling for
+    hot records, flagging).  Without it each pass scans the input again, which
+    can be cheaper than caching when the input is columnar and local disk is
+    scarce.
     """
     mode = normalize_mode(mode)
     paths = OutputPaths(output_base.rstrip("/"))
@@ -117,8 +118,8 @@ def compact_row_ids(kept: DataFrame) -> DataFrame:
 
     The number (task partition and position, ``monotonically_increasing_id``)
     is computed once into the cache; Spark's file splits are deterministic, so
-    a lost cache block is recomputed with the same numbers.  Joining and
-    sorting on one long is much cheaper than on a (path, position) struct.
+    a lost cache block is recomputed with the same numbers.  Sorting, grouping
+    and joining on one long is much cheaper than on a (path, position) struct.
     """
     return kept.withColumn(ROW_ID, F.monotonically_increasing_id())
 
