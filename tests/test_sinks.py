@@ -84,3 +84,29 @@ def test_overwrite_replaces(spark, loads, scratch):
     full = preprocess(spark, raw, scratch, mode="overwrite")
     assert read_clean(spark, OutputPaths(scratch).clean).count() == full.clean
     assert read_summary(spark, OutputPaths(scratch).summary).count() == 1
+
+
+def test_single_read_and_rescan_agree(spark, sf0001, tmp_path):
+    raw = catalog.raw_reports(spark, sf0001)
+    once = preprocess(spark, raw, str(tmp_path / "once"))
+    twice = preprocess(spark, raw, str(tmp_path / "twice"), single_read=False)
+    assert once.counters == twice.counters
+    assert _rows(read_clean(spark, once.paths.clean)) == _rows(read_clean(spark, twice.paths.clean))
+
+
+def test_extra_rule_is_flagged_repaired_and_counted(spark, sf0001, tmp_path):
+    from tidewater.functions.quality import DEFAULT_RULES, SOFT, QualityRule
+
+    too_fast = QualityRule("speed_too_high", SOFT, lambda: F.col("speed") > 50, repairs="speed")
+    result = preprocess(spark, catalog.raw_reports(spark, sf0001), str(tmp_path / "rules"),
+                        rules=DEFAULT_RULES + (too_fast,))
+    summary = read_summary_any(spark, result.paths.summary)
+    assert summary["speed_too_high_records"] > 0
+    assert summary["total_records"] == summary["clean_records"] + summary["quarantine_records"]
+    clean = spark.read.parquet(result.paths.clean)
+    assert clean.filter(F.col("speed") > 50).count() == 0
+    assert clean.filter(F.col("speed_too_high")).count() > 0
+
+
+def read_summary_any(spark, path):
+    return spark.read.parquet(path).first().asDict()
