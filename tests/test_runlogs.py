@@ -107,3 +107,30 @@ def test_each_export_gets_a_new_folder(spark, runs_dir, scratch):
     assert first.folder != second.folder
     back = read_runs_csv(spark, first.runs_csv)
     assert back.count() == 4 and "durations_seconds_ok" not in back.columns
+
+
+def test_scale_comparison_pools_per_label(spark):
+    from tidewater.operators.runs import compare_scales, scale_labels
+
+    # Made-up run table rows: (benchmark, mode, raw label, raw bytes, successful durations).
+    rows = [
+        ("q", STANDALONE, "1.00 GiB", 1 << 30, [10.0, 20.0]),
+        ("q", STANDALONE, "1.00 GiB", 1 << 30, [30.0]),
+        ("q", STANDALONE, "5.00 GiB", 5 << 30, [40.0, 50.0]),
+        ("", CLUSTER, "5.00 GiB", 5 << 30, [7.0]),
+        ("z", CLUSTER, "1.00 GiB", 1 << 30, [0.0]),
+        ("z", CLUSTER, "5.00 GiB", 5 << 30, [3.0]),
+        ("q", CLUSTER, None, None, [99.0]),
+    ]
+    runs = spark.createDataFrame(
+        rows,
+        "benchmark_name string, mode string, raw_content_size_human string, raw_content_size_bytes long, "
+        "durations_seconds_ok array<double>",
+    )
+    assert scale_labels(runs) == ("1.00 GiB", "5.00 GiB")
+    got = {(r["benchmark_name"], r["mode"]): tuple(r)[2:] for r in compare_scales(runs, "1.00 GiB", "5.00 GiB").collect()}
+    assert got == {
+        ("q", STANDALONE): (20.0, 45.0, 2.25, 25.0),
+        ("n/a", CLUSTER): (None, 7.0, None, None),
+        ("z", CLUSTER): (0.0, 3.0, None, 3.0),
+    }
