@@ -121,11 +121,3 @@ def run_report(
     groups = run_group_summary(included_runs)
     export = export_run_report(included_runs, groups, output_root)
     return RunReport(found, included, included_runs, groups, export)
-
-
-def summary_counts(spark: SparkSession, report: RunReport) -> DataFrame:
-    return spark.createDataFrame(
-        [(report.runs_found, report.runs_included)],
-        StructType([StructField("runs_found", LongType()), StructField("runs_included", LongType())]),
-    )
-
