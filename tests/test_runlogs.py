@@ -107,6 +107,8 @@ def test_each_export_gets_a_new_folder(spark, runs_dir, scratch):
     assert first.folder != second.folder
     back = read_runs_csv(spark, first.runs_csv)
     assert back.count() == 4 and "durations_seconds_ok" not in back.columns
+    counts = spark.read.json(first.counts_json).first()
+    assert (counts["runs_found"], counts["runs_included"]) == (4, 4)
 
 
 def test_scale_comparison_pools_per_label(spark):

@@ -2,7 +2,8 @@
 
 Exports go to a new folder under the output root each time (never replacing
 an earlier export): the run table as CSV with a header (without the list of
-durations), the run table as JSON, and the group summary as JSON.
+durations), the run table as JSON, the group summary as JSON, and the numbers
+of runs found and included.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from tidewater.operators.runs import (
     run_group_summary,
     run_table,
 )
+from tidewater.sources.sinks import literal_rows
 
 _LONG_COLUMNS = {
     "raw_content_size_bytes",
@@ -69,20 +71,35 @@ class ExportPaths:
     def groups_json(self) -> str:
         return f"{self.folder}/groups_json"
 
+    @property
+    def counts_json(self) -> str:
+        return f"{self.folder}/counts_json"
+
 
 def new_export_folder(output_root: str) -> ExportPaths:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S.%fZ")
     return ExportPaths(f"{output_root.rstrip('/')}/{stamp}-{uuid.uuid4().hex[:8]}")
 
 
-def export_run_report(runs: DataFrame, groups: DataFrame, output_root: str) -> ExportPaths:
-    """Write the run table (CSV and JSON) and the groups (JSON) to a new folder."""
+COUNTS_SCHEMA = StructType([StructField("runs_found", LongType()), StructField("runs_included", LongType())])
+
+
+def export_run_report(
+    runs: DataFrame, groups: DataFrame, output_root: str, counts: tuple[int, int] | None = None
+) -> ExportPaths:
+    """Write the run table (CSV and JSON) and the groups (JSON) to a new folder.
+
+    ``counts``, runs found and included, are written too when given.
+    """
     paths = new_export_folder(output_root)
     runs.select(*RUN_CSV_COLUMNS).coalesce(1).write.mode("error").options(**CSV_WRITE_OPTIONS).csv(
         paths.runs_csv
     )
     runs.coalesce(1).write.mode("error").json(paths.runs_json)
     groups.coalesce(1).write.mode("error").json(paths.groups_json)
+    if counts is not None:
+        spark = runs.sparkSession
+        literal_rows(spark, [counts], COUNTS_SCHEMA).coalesce(1).write.mode("error").json(paths.counts_json)
     return paths
 
 
@@ -119,5 +136,5 @@ def run_report(
     included_runs = latest_run_per_mode(runs).orderBy("mode", "run_timestamp") if latest_only else runs
     included = included_runs.count() if latest_only else found
     groups = run_group_summary(included_runs)
-    export = export_run_report(included_runs, groups, output_root)
+    export = export_run_report(included_runs, groups, output_root, (found, included))
     return RunReport(found, included, included_runs, groups, export)
