@@ -102,3 +102,14 @@ def test_copy_counts_agree_on_both_paths(spark):
     split = counts(with_copy_count(raw, hot_record_rows=1000))
     assert split == counts(with_copy_count(raw))
     assert max(c for _, _, c in split) == 20000 and min(c for _, _, c in split) == 1
+
+
+def test_session_setting_sets_the_hot_threshold(spark):
+    raw = _hot_input(spark)
+    assert find_hot_records(raw) is None
+    spark.conf.set("tidewater.duplicates.hotRecordRows", "1000")
+    try:
+        hot = find_hot_records(raw)
+    finally:
+        spark.conf.unset("tidewater.duplicates.hotRecordRows")
+    assert hot is not None and hot.count() == 1

@@ -63,6 +63,17 @@ MAX_SAMPLE_FRACTION = 0.01
 # Most hot records handled by broadcast; the bound keeps the broadcast tables small.
 MAX_HOT_RECORDS = 10_000
 SAMPLE_SEED = 20180701
+# Session settings that override the three bounds above.
+HOT_RECORD_ROWS_KEY = "tidewater.duplicates.hotRecordRows"
+SAMPLE_ROWS_KEY = "tidewater.duplicates.sampleRows"
+MAX_HOT_RECORDS_KEY = "tidewater.duplicates.maxHotRecords"
+
+
+def _setting(raw: DataFrame, key: str, given: int | None, default: int) -> int:
+    """An explicit argument, else the session setting ``key``, else the default."""
+    if given is not None:
+        return int(given)
+    return int(raw.sparkSession.conf.get(key, str(default)))
 
 
 def kept_copy_ids(raw: DataFrame) -> DataFrame:
@@ -93,16 +104,21 @@ def flag_duplicates_by_window(raw: DataFrame) -> DataFrame:
 
 def find_hot_records(
     raw: DataFrame,
-    hot_record_rows: int = HOT_RECORD_ROWS,
-    sample_rows: int = SAMPLE_ROWS,
-    max_hot_records: int = MAX_HOT_RECORDS,
+    hot_record_rows: int | None = None,
+    sample_rows: int | None = None,
+    max_hot_records: int | None = None,
 ) -> DataFrame | None:
     """The records estimated to have more than ``hot_record_rows`` copies, or None.
 
     The estimate comes from a sample of about ``sample_rows`` rows, and never
     more than 1% of the input; at most ``max_hot_records`` records, the most
-    frequent, are returned, as a small DataFrame built on the driver.
+    frequent, are returned, as a small DataFrame built on the driver.  Bounds
+    not given come from the session settings ``tidewater.duplicates.*``, else
+    from the module defaults.
     """
+    hot_record_rows = _setting(raw, HOT_RECORD_ROWS_KEY, hot_record_rows, HOT_RECORD_ROWS)
+    sample_rows = _setting(raw, SAMPLE_ROWS_KEY, sample_rows, SAMPLE_ROWS)
+    max_hot_records = _setting(raw, MAX_HOT_RECORDS_KEY, max_hot_records, MAX_HOT_RECORDS)
     total = raw.count()
     if total <= hot_record_rows:
         return None
@@ -129,9 +145,9 @@ def _on_record(prefix: str) -> list[Column]:
 
 def flag_duplicates(
     raw: DataFrame,
-    hot_record_rows: int = HOT_RECORD_ROWS,
-    sample_rows: int = SAMPLE_ROWS,
-    max_hot_records: int = MAX_HOT_RECORDS,
+    hot_record_rows: int | None = None,
+    sample_rows: int | None = None,
+    max_hot_records: int | None = None,
 ) -> DataFrame:
     """Add ``duplicate_row``: true on every copy of a record but one.
 
@@ -183,7 +199,7 @@ def annotate_quality(
     raw: DataFrame,
     rules: tuple[QualityRule, ...] = DEFAULT_RULES,
     keep_row_id: bool = False,
-    hot_record_rows: int = HOT_RECORD_ROWS,
+    hot_record_rows: int | None = None,
 ) -> DataFrame:
     """Flag every row with each rule, duplicates, reason codes and soft issues.
 
@@ -261,7 +277,7 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_copy_count(raw: DataFrame, hot_record_rows: int = HOT_RECORD_ROWS) -> DataFrame:
+def with_copy_count(raw: DataFrame, hot_record_rows: int | None = None) -> DataFrame:
     """Add ``copies``: how many rows hold exactly this row's seven raw fields.
 
     A whole-partition window count serves the records of bounded size; hot
