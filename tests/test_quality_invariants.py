@@ -113,3 +113,21 @@ def test_session_setting_sets_the_hot_threshold(spark):
     finally:
         spark.conf.unset("tidewater.duplicates.hotRecordRows")
     assert hot is not None and hot.count() == 1
+
+
+def test_hot_record_with_nan_and_null_fields(spark):
+    # Made-up input: a record with a NaN longitude and NULL movement fields repeated 5000 times.
+    hot = spark.range(5000).select(
+        F.lit(1530403200000).alias("timestamp"),
+        F.lit("v1").alias("vessel_id"),
+        F.lit(float("nan")).alias("lon"),
+        F.lit(37.9).alias("lat"),
+        *[F.lit(None).cast("double").alias(c) for c in ["heading", "speed", "course"]],
+        F.concat(F.lit("f"), (F.col("id") % 3).cast("string")).alias(SOURCE_FILE),
+        row_identity(F.lit("nan"), F.col("id")).alias(ROW_ID),
+    )
+    raw = hot.unionByName(_hot_input(spark, copies=10, unique=500)).repartition(8)
+    split = flag_duplicates(raw, hot_record_rows=1000)
+    assert _flags(split) == _flags(flag_duplicates_by_window(raw))
+    kept = split.filter(F.isnan("lon") & ~F.col("duplicate_row")).collect()
+    assert len(kept) == 1 and kept[0][SOURCE_FILE] == "f0"
