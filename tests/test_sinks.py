@@ -110,3 +110,15 @@ def test_extra_rule_is_flagged_repaired_and_counted(spark, sf0001, tmp_path):
 
 def read_summary_any(spark, path):
     return spark.read.parquet(path).first().asDict()
+
+
+def test_empty_input_gives_empty_outputs_and_zero_counters(spark, sf0001, tmp_path):
+    from tidewater.sources.sinks import read_reason_counts
+
+    result = preprocess(spark, catalog.raw_reports(spark, sf0001).limit(0), str(tmp_path / "empty"))
+    assert set(result.counters.values()) == {0}
+    paths = result.paths
+    assert read_clean(spark, paths.clean).count() == 0
+    assert read_quarantine(spark, paths.quarantine).count() == 0
+    assert read_reason_counts(spark, paths.reason_counts).count() == 0
+    assert set(read_summary(spark, paths.summary).first().asDict().values()) == {0}
