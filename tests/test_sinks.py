@@ -103,7 +103,11 @@ def test_extra_rule_is_flagged_repaired_and_counted(spark, sf0001, tmp_path):
     summary = read_summary_any(spark, result.paths.summary)
     assert summary["speed_too_high_records"] > 0
     assert summary["total_records"] == summary["clean_records"] + summary["quarantine_records"]
-    clean = spark.read.parquet(result.paths.clean)
+    from pyspark.sql.types import BooleanType, StructField, StructType
+
+    schema = StructType(CLEAN_READ_SCHEMA.fields[:16] + [StructField("speed_too_high", BooleanType())]
+                        + CLEAN_READ_SCHEMA.fields[16:])
+    clean = read_clean(spark, result.paths.clean, schema)
     assert clean.filter(F.col("speed") > 50).count() == 0
     assert clean.filter(F.col("speed_too_high")).count() > 0
 

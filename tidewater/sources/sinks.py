@@ -122,13 +122,17 @@ def write_small(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.coalesce(1).write.mode(mode).parquet(path)
 
 
-def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    """The clean dataset with ``year`` and ``month`` recovered (they come last)."""
-    return spark.read.schema(CLEAN_READ_SCHEMA).parquet(path)
+def read_clean(spark: SparkSession, path: str, schema: StructType = CLEAN_READ_SCHEMA) -> DataFrame:
+    """The clean dataset with ``year`` and ``month`` recovered (they come last).
 
+    Pass ``schema`` when the job ran with other quality rules (other flag columns).
+    """
+    return spark.read.schema(schema).parquet(path)
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_READ_SCHEMA).parquet(path)
+
+def read_quarantine(spark: SparkSession, path: str, schema: StructType = QUARANTINE_READ_SCHEMA) -> DataFrame:
+    """The quarantine dataset with ``quarantine_reason_primary`` recovered (it comes last)."""
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
