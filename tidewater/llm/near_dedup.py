@@ -26,8 +26,8 @@ from tidewater.llm.rows import whole_text
 BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
 BATCH_BYTES = 4_000_000
-#: Factor by which the number of hubs of a bucket grows from turn to turn.
-HUB_GROWTH = 16
+#: Hubs of a bucket in each turn; None makes every member one.
+HUBS = (1, 32, None)
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, buckets array<long>"
 
 
@@ -147,16 +147,14 @@ def similar_sets(sets: DataFrame, docs: DataFrame, words_each: int, percent: int
 
     Each turn picks a few hubs in every bucket whose members are not all
     connected yet and tests the members against hubs of other components.
-    The number of hubs grows from turn to turn until every member has been
-    one, so no link is lost, while members that are already connected cost
-    nothing.  A pair is tested once.
+    The last turn makes every member a hub, so no link is lost, while members
+    that are already connected cost nothing.  A pair is tested once.
     """
     members = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     members = members.join(shared, "bucket").checkpoint()
     tested = links = labels = None
-    hubs = 1
-    while True:
+    for hubs in HUBS:
         if labels is None:
             placed = members.withColumn("component", F.col("doc_id"))
         else:
@@ -165,9 +163,9 @@ def similar_sets(sets: DataFrame, docs: DataFrame, words_each: int, percent: int
             )
         split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         placed = placed.join(split.filter("low < high").select("bucket"), "bucket")
-        slot = F.pmod(F.xxhash64("doc_id", F.lit(hubs)), F.lit(hubs))
+        slot = F.pmod(F.xxhash64("doc_id"), F.lit(hubs)) if hubs else F.col("doc_id")
         chosen = placed.groupBy("bucket", slot.alias("slot")).agg(
-            F.min(F.struct("doc_id", "n_shingles", "component")).alias("hub"), F.count(F.lit(1)).alias("n")
+            F.min(F.struct("doc_id", "n_shingles", "component")).alias("hub")
         )
         pairs = (
             placed.join(chosen.select("bucket", "hub"), "bucket")
@@ -179,15 +177,13 @@ def similar_sets(sets: DataFrame, docs: DataFrame, words_each: int, percent: int
             .distinct()
         )
         pairs = (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")).checkpoint()
-        crowded = chosen.agg(F.max("n")).first()[0]
         if not pairs.isEmpty():
             tested = pairs if tested is None else tested.union(pairs)
             found = confirmed(pairs, docs, words_each, percent).checkpoint()
-            links = found if links is None else links.union(found)
-            labels = connected_components(links)
-        if crowded is None or crowded == 1:
-            return connected_components(pairs) if labels is None else labels
-        hubs *= HUB_GROWTH
+            if labels is None or not found.isEmpty():
+                links = found if links is None else links.union(found)
+                labels = connected_components(links)
+    return connected_components(pairs) if labels is None else labels
 
 
 def near_duplicates(
@@ -230,3 +226,9 @@ def near_duplicates(
         .union(single)
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
+
+
+def drop_near_duplicates(docs: DataFrame, text_column: str = "text", id_column: str = "doc_id") -> DataFrame:
+    """``docs`` without the documents that have a near-duplicate of smaller id; columns stay as they are."""
+    found = near_duplicates(docs, text_column, id_column).filter("not kept").select(F.col("doc_id").alias("_dropped_id"))
+    return docs.join(found, docs[id_column].cast("long") == found["_dropped_id"], "left_anti")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.bpe import decode, encode, vocabulary_path
 from tidewater.llm.exact_dedup import exact_duplicates
 from tidewater.llm.mixing import mix_sources
+from tidewater.llm.near_dedup import near_duplicates
+from tidewater.llm.toxicity import fit_toxicity, toxicity_score
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -38,3 +40,18 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the row that stays of its group of equal texts."""
     return exact_duplicates(table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near-duplicates over 4-word shingles."""
+    return near_duplicates(table(spark, tables_dir, "documents"), words_each=4, percent=80)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones."""
+    docs = table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fit_toxicity(docs, table(spark, tables_dir, "labels").filter(~held_out))
+    return docs.select(
+        "doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
