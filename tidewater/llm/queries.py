@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.bpe import decode, encode, vocabulary_path
 from tidewater.llm.exact_dedup import exact_duplicates
+from tidewater.llm.license_scan import scan_licenses
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.near_dedup import near_duplicates
+from tidewater.llm.quality_rules import quality_rules
 from tidewater.llm.toxicity import fit_toxicity, toxicity_score
 
 
@@ -55,3 +57,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select(
         "doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score")
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures and verdict of every document."""
+    return quality_rules(table(spark, tables_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    return scan_licenses(table(spark, tables_dir, "documents"))
