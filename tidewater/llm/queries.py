@@ -15,6 +15,7 @@ from tidewater.llm.license_scan import scan_licenses
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.near_dedup import near_duplicates
 from tidewater.llm.quality_rules import quality_rules
+from tidewater.llm.suffix_dedup import remove_repeated_strings
 from tidewater.llm.toxicity import fit_toxicity, toxicity_score
 
 
@@ -67,3 +68,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences named or quoted in every document."""
     return scan_licenses(table(spark, tables_dir, "documents"))
+
+
+def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 400-byte strings that start more than once in the corpus."""
+    found = remove_repeated_strings(table(spark, tables_dir, "documents"), width=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_windows_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 20-word windows that stand earlier in the corpus."""
+    found = remove_repeated_windows(table(spark, tables_dir, "documents"), width=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
