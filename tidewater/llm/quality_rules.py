@@ -100,9 +100,10 @@ def boilerplate_words(docs: DataFrame, max_docs: int) -> DataFrame:
         F.xxhash64(F.translate(ascii_lower(F.col("line")), SPACES + "0123456789", "")).alias("line_key"),
         F.size(words_of(F.col("line"))).alias("n"),
     ).filter("n > 0")
-    per_doc = lines.groupBy("host", "line_key", "text_key", "doc_id").agg(F.sum("n").alias("n"))
+    # Written once, since both the limits and the removal need it: one small row for each line.
+    per_doc = lines.groupBy("host", "line_key", "text_key", "doc_id").agg(F.sum("n").alias("n")).checkpoint()
     above = (
-        lines.select("host", "line_key", "text_key")
+        per_doc.select("host", "line_key", "text_key")
         .distinct()
         .groupBy("host", "line_key")
         .count()

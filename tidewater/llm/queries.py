@@ -17,6 +17,7 @@ from tidewater.llm.near_dedup import near_duplicates
 from tidewater.llm.quality_rules import quality_rules
 from tidewater.llm.suffix_dedup import remove_repeated_strings
 from tidewater.llm.toxicity import fit_toxicity, toxicity_score
+from tidewater.llm.window_dedup import remove_repeated_windows
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
