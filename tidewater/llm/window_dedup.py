@@ -22,7 +22,9 @@ from tidewater.llm.rows import whole_text
 GRAM = 5
 BATCH_BYTES = 6_000_000
 #: Buckets for each shuffle partition; a task holds one bucket in memory at a time.
-BUCKETS_PER_PARTITION = 16
+BUCKETS_PER_PARTITION = 8
+#: Packed strings make up most of the shuffle, so they are worth a higher zstd level.
+PACKING = pa.Codec("zstd", compression_level=6)
 #: The id that stands for null: such rows come before all others.
 NO_ID = -(2**63)
 SPAN = "doc_id long, text_key long, start int, stop int"
@@ -94,7 +96,7 @@ def frozen(rows: pa.RecordBatch) -> bytes:
     """Compressed rows, equal strings held once."""
     rows = rows.set_column(0, "string", rows.column(0).dictionary_encode())
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression=PACKING)) as writer:
         writer.write_batch(rows)
     return sink.getvalue().to_pybytes()
 
