@@ -30,8 +30,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Characters encoded at a time, and pieces of text remembered, per Python worker.
-CHUNK_CHARS = 2_000_000
-REMEMBERED = 500_000
+CHUNK_CHARS = 1_000_000
+REMEMBERED = 250_000
 #: Words of more letters are merged from a queue.
 LONG_WORD = 200
 LONGEST = np.iinfo(np.int64).max

@@ -25,7 +25,7 @@ from tidewater.llm.rows import whole_text
 #: Links of similarity 0.8 share no bucket with a probability below 1e-5.
 BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 1_500_000
 #: Hubs of a bucket in each turn; None makes every member one.
 HUBS = (1, 32, None)
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, buckets array<long>"

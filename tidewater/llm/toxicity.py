@@ -48,7 +48,7 @@ STEM_LIFT = 20.0
 MAX_STEMS = 1000
 #: Labelled texts used to fit a grammar.
 FIT_TOXIC, FIT_CLEAN = 3000, 9000
-TAGGED_PIECES = 400_000
+TAGGED_PIECES = 150_000
 PARTS = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*|[.!?;:,()\"\n]+")
 
 
@@ -111,7 +111,7 @@ class ToxicityModel:
     bias: float = -3.0
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def tagger(stems: frozenset[str]):
     """The lexical transducer: tags of a piece of text between white space."""
     known = {word: tag for tag, words in LEXICON.items() for word in words.split()}
