@@ -89,3 +89,15 @@ def test_csv_lines_parse_like_python_csv(spark, sf001):
         if r["line_no"] > 1 and r["line"] != ""
     }
     assert got == expected
+
+
+def test_doubled_quotes_and_backslashes_inside_quotes(spark, scratch):
+    """Quoted ids made up for the test, read from a file."""
+    from pathlib import Path
+
+    from tidewater.sources.positions import read_position_csv
+
+    header = "timestamp,vessel_id,lon,lat,heading,speed,course"
+    Path(scratch, "a.csv").write_text(f'{header}\n1,"a""b",2,3,4,5,6\n1,"a\\",2,3,4,5,6\n')
+    rows = read_position_csv(spark, f"{scratch}/a.csv").collect()
+    assert {(r["vessel_id"], r["lon"]) for r in rows} == {('a"b', 2.0), ("a\\", 2.0)}

@@ -16,7 +16,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.filters import PositionFilters, split_list
 from tidewater.operators.runs import run_summary
@@ -138,6 +139,21 @@ def _session(args: argparse.Namespace) -> SparkSession:
     return builder.getOrCreate()
 
 
+def read_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """Any Parquet dataset with its own columns; the clean schema where the folder holds no data yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return read_clean(spark, path)
+
+
+def show_all(df: DataFrame) -> None:
+    """Print every row of a report."""
+    df.show(max(1, df.count()), truncate=False)
+
+
 def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = build_parser()
     args = parser.parse_args(argv)
@@ -163,10 +179,10 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
         )
         summary.show(truncate=False)
     elif args.command == "count":
-        print(count_job(read_clean(spark, args.input), _filters(args)).first()["records"])
+        print(count_job(read_dataset(spark, args.input), _filters(args)).first()["records"])
     elif args.command == "show":
         df = show_job(
-            read_clean(spark, args.input),
+            read_dataset(spark, args.input),
             _filters(args),
             split_list(args.select),
             args.sort_by,
@@ -176,7 +192,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
         df.show(args.limit, truncate=False)
     elif args.command == "stats":
         df = stats_job(
-            read_clean(spark, args.input),
+            read_dataset(spark, args.input),
             _filters(args),
             args.group_by,
             args.metrics,
@@ -199,10 +215,10 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
         print(f"Runs found: {report.runs_found}")
         print(f"Runs included: {report.runs_included}")
         print(f"Report folder: {report.export.folder}")
-        report.groups.show(truncate=False)
+        show_all(report.groups)
     elif args.command == "size-profile":
         listing = spark.read.parquet(args.listing) if args.listing else read_storage_listing(spark, args.root)
-        directory_profile(listing).orderBy("path").show(1000, truncate=False)
+        show_all(directory_profile(listing).orderBy("path"))
     return 0
 
 

@@ -23,6 +23,7 @@ CSV_TEXT_OPTIONS = {
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',  # a quote inside quotes is doubled; a backslash is text
 }
 
 
