@@ -14,7 +14,7 @@ from tidewater.llm.chat_format import format_chats, parse_transcript
 from tidewater.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tidewater.llm.license_scan import scan_licenses
 from tidewater.llm.mixing import mix_sources, poisson_count
-from tidewater.llm.near_dedup import near_duplicates
+from tidewater.llm.near_dedup import near_duplicates, rare_pairs
 from tidewater.llm.quality_rules import quality_rules
 from tidewater.llm.suffix_dedup import remove_repeated_strings
 from tidewater.llm.toxicity import ToxicityModel, fit_toxicity, match_counts, toxicity_score
@@ -90,6 +90,23 @@ def test_near_groups_match_all_pairs(docs, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_rare_shingles_find_all_similar_pairs_and_skip_shared_passages(spark):
+    shared = [f"common{i}" for i in range(100)]
+    texts = {}
+    for i in range(60):
+        own = [f"own{i}x{k}" for k in range(60)]
+        texts[2 * i] = own + shared
+        texts[2 * i + 1] = own[: 60 - i % 20] + shared  # similar to the one before, up to a point
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {tuple(r) for r in rare_pairs(rows.selectExpr("doc_id", "doc_id as component"), rows, 4, 80).collect()}
+
+    sets = {i: {tuple(t[k : k + 4]) for k in range(len(t) - 3)} for i, t in texts.items()}
+    similar = {(a, b) for a in sets for b in sets if a > b and 10 * len(sets[a] & sets[b]) >= 8 * len(sets[a] | sets[b])}
+    assert len(similar) == 60
+    assert similar <= found
+    assert len(found) < 2 * len(similar)
+
+
 def test_repeated_windows(docs, empty):
     seen, wanted = set(), {}
     for i, t in enumerate(TEXTS):

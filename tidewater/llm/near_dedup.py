@@ -5,6 +5,7 @@ of the bins, and the smallest hash in a bin is the bin's value.  Empty bins
 borrow from a filled bin picked at random in an order of their own (optimal
 densification).  Bands of bins put similar texts into common buckets.  A
 bucket proposes a star: links from its members to a few hubs, not all pairs.
+Members that no star connects are compared where they share a rare shingle.
 The full shingle sets decide every link.
 """
 
@@ -26,8 +27,10 @@ from tidewater.llm.rows import whole_text
 BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
 BATCH_BYTES = 1_500_000
-#: Hubs of a bucket in each turn; None makes every member one.
-HUBS = (1, 32, None)
+#: Hubs of a bucket in each turn.
+HUBS = (1, 32)
+#: Size of the table of shingle frequencies, in which shingles may share a slot.
+SLOTS = 1 << 20
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, buckets array<long>"
 
 
@@ -142,19 +145,114 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int)
     )
 
 
+def slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> U64(44)).astype(np.int64)
+
+
+def shingle_frequencies(docs: DataFrame, words_each: int) -> np.ndarray:
+    """The binary logarithm of the number of sets that hold a shingle, for each of ``SLOTS`` slots.
+
+    The table has this size whatever the input holds.
+    """
+
+    def count(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, dtype=np.int64)
+        for part in parts:
+            for texts in batches(part.column(0), BATCH_BYTES):
+                total += np.bincount(slots(np.concatenate(shingle_sets(texts, words_each))), minlength=SLOTS)
+        used = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["slot", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(SLOTS, dtype=np.uint8)
+    table[counts["slot"].to_numpy()] = np.log2(counts["n"].to_numpy()).astype(np.uint8) + 1
+    return table
+
+
+def rare_shingles(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """The rarest shingles of each set, with their ``place`` in an order by frequency that all sets share.
+
+    They are so many that two sets of a similarity of ``percent`` in a hundred
+    have at least one in common.
+    """
+    frequencies = shingle_frequencies(docs, words_each)
+
+    def rarest(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            ids, start = part.column(0).to_numpy(), 0
+            for texts in batches(part.column(1), BATCH_BYTES):
+                sets = shingle_sets(texts, words_each)
+                sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+                taken = np.where(sizes > 0, sizes - (percent * sizes + 99) // 100 + 1, 0)
+                first = [s[np.argsort(frequencies[slots(s)], kind="stable")[:n]] for s, n in zip(sets, taken)]
+                yield pa.record_batch(
+                    [
+                        pa.array(np.repeat(ids[start : start + len(sets)], taken)),
+                        pa.array(np.repeat(sizes, taken)),
+                        pa.array(np.concatenate([np.arange(n) for n in taken])),
+                        pa.array(np.concatenate(first).view(np.int64)),
+                    ],
+                    names=["doc_id", "n_shingles", "place", "shingle"],
+                )
+                start += len(sets)
+
+    return docs.select("doc_id", "text").mapInArrow(rarest, "doc_id long, n_shingles long, place long, shingle long")
+
+
+def rare_pairs(open_sets: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Pairs of ``open_sets`` (``doc_id``, ``component``) of different components that may be similar enough.
+
+    Passages that many documents share are no rare shingles of theirs, so such
+    documents do not meet.  A pair is dropped if its sets could not have enough
+    in common even if they agreed in all that follows the shared shingle.
+    """
+    texts = docs.join(open_sets, "doc_id", "left_semi")
+    rare = rare_shingles(texts, words_each, percent).join(open_sets, "doc_id").checkpoint()
+    split = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rare = rare.join(split.filter("low < high").select("shingle"), "shingle")
+    rest = F.least(F.col("x.n_shingles") - F.col("x.place"), F.col("y.n_shingles") - F.col("y.place"))
+    return (
+        rare.alias("x")
+        .join(rare.alias("y"), "shingle")
+        .filter(
+            (F.col("x.doc_id") > F.col("y.doc_id"))
+            & (F.col("x.component") != F.col("y.component"))
+            & ((100 + percent) * rest >= percent * (F.col("x.n_shingles") + F.col("y.n_shingles")))
+        )
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+        .distinct()
+    )
+
+
+def star_pairs(placed: DataFrame, hubs: int, percent: int) -> DataFrame:
+    """Pairs of each member of a bucket and the bucket's hubs of other components."""
+    chosen = placed.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(hubs)).alias("slot")).agg(
+        F.min(F.struct("doc_id", "n_shingles", "component")).alias("hub")
+    )
+    return (
+        placed.join(chosen.select("bucket", "hub"), "bucket")
+        .filter(
+            (F.col("component") != F.col("hub.component"))
+            & (100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles"))
+        )
+        .select(F.greatest("doc_id", "hub.doc_id").alias("a"), F.least("doc_id", "hub.doc_id").alias("b"))
+        .distinct()
+    )
+
+
 def similar_sets(sets: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of all linked documents among ``sets``, one document per distinct set.
 
-    Each turn picks a few hubs in every bucket whose members are not all
-    connected yet and tests the members against hubs of other components.
-    The last turn makes every member a hub, so no link is lost, while members
-    that are already connected cost nothing.  A pair is tested once.
+    Each turn looks at the buckets whose members are not all connected yet.
+    The first turns test the members against a few hubs of other components.
+    The last one tests all pairs of different components that share a rare
+    shingle, so no link is lost.  A pair is tested once.
     """
     members = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     members = members.join(shared, "bucket").checkpoint()
     tested = links = labels = None
-    for hubs in HUBS:
+    for hubs in (*HUBS, None):
         if labels is None:
             placed = members.withColumn("component", F.col("doc_id"))
         else:
@@ -163,19 +261,11 @@ def similar_sets(sets: DataFrame, docs: DataFrame, words_each: int, percent: int
             )
         split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         placed = placed.join(split.filter("low < high").select("bucket"), "bucket")
-        slot = F.pmod(F.xxhash64("doc_id"), F.lit(hubs)) if hubs else F.col("doc_id")
-        chosen = placed.groupBy("bucket", slot.alias("slot")).agg(
-            F.min(F.struct("doc_id", "n_shingles", "component")).alias("hub")
-        )
-        pairs = (
-            placed.join(chosen.select("bucket", "hub"), "bucket")
-            .filter(
-                (F.col("component") != F.col("hub.component"))
-                & (100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles"))
-            )
-            .select(F.greatest("doc_id", "hub.doc_id").alias("a"), F.least("doc_id", "hub.doc_id").alias("b"))
-            .distinct()
-        )
+        if hubs:
+            pairs = star_pairs(placed, hubs, percent)
+        else:
+            open_sets = placed.select("doc_id", "component").distinct().checkpoint()
+            pairs = rare_pairs(open_sets, docs, words_each, percent)
         pairs = (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")).checkpoint()
         if not pairs.isEmpty():
             tested = pairs if tested is None else tested.union(pairs)
