@@ -29,6 +29,8 @@ BINS = BANDS * ROWS
 BATCH_BYTES = 1_500_000
 #: Hubs of a bucket in each turn.
 HUBS = (1, 32)
+#: Slots that document ids share when the texts to compare are looked up, 64 to a row.
+ID_SLOTS = 1 << 24
 #: Size of the table of shingle frequencies, in which shingles may share a slot.
 SLOTS = 1 << 20
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, buckets array<long>"
@@ -124,6 +126,19 @@ def sketches(docs: DataFrame, words_each: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, SKETCH)
 
 
+def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and a few others.
+
+    Ids are looked up in a bitmap of ``ID_SLOTS`` bits, so texts are not
+    shuffled and what is broadcast does not grow with the input.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
+    row, bit = F.shiftright(slot, 6).alias("row"), F.pmod(slot, F.lit(64)).cast("int").alias("bit")
+    bitmap = ids.select(row, bit).groupBy("row").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    placed = docs.select("*", row, bit).join(F.broadcast(bitmap), "row")
+    return placed.filter(F.getbit("bits", F.col("bit")) == 1).select(*docs.columns)
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """The ``pairs`` a, b whose full shingle sets have a similarity of at least ``percent`` in a hundred."""
 
@@ -134,8 +149,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int)
         flat = np.concatenate(sets) if sets else np.zeros(0, dtype=U64)
         return pa.ListArray.from_arrays(pa.array(borders), pa.array(flat.view(np.int64)))
 
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").select("doc_id", shingles(F.col("text")).alias("set"))
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b"))
+    sets = likely_rows(docs, wanted).select("doc_id", shingles(F.col("text")).alias("set"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     return (
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("set_a")), "a")
@@ -206,8 +221,7 @@ def rare_pairs(open_sets: DataFrame, docs: DataFrame, words_each: int, percent:
     documents do not meet.  A pair is dropped if its sets could not have enough
     in common even if they agreed in all that follows the shared shingle.
     """
-    texts = docs.join(open_sets, "doc_id", "left_semi")
-    rare = rare_shingles(texts, words_each, percent).join(open_sets, "doc_id").checkpoint()
+    rare = rare_shingles(likely_rows(docs, open_sets), words_each, percent).join(open_sets, "doc_id").checkpoint()
     split = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     rare = rare.join(split.filter("low < high").select("shingle"), "shingle")
     rest = F.least(F.col("x.n_shingles") - F.col("x.place"), F.col("y.n_shingles") - F.col("y.place"))
