@@ -84,3 +84,20 @@ def test_dataset_profiles_mark_absent_folders(spark):
     rows = {r["path"]: r for r in dataset_profiles(listing, ["/d", "/missing"]).collect()}
     assert tuple(rows["/d"])[1:] == (True, 2, 2, 2048, "2.00 KiB")
     assert rows["/missing"]["available"] is False and rows["/missing"]["file_count"] is None
+
+
+def test_time_bounds_skip_other_months(spark, scratch):
+    may, july = 1525132800000, 1530403200000
+    rows = [(may, 2018, 5), (july, 2018, 7), (july + 5, 2018, 7), (10**17, None, None)]
+    spark.createDataFrame(rows, "timestamp long, year int, month int").write.partitionBy("year", "month").parquet(
+        f"{scratch}/clean"
+    )
+    clean = spark.read.parquet(f"{scratch}/clean")
+    assert _times(apply_filters(clean, PositionFilters(from_ts=july, calendar_partitions=True))) == [
+        july, july + 5, 10**17
+    ]
+    window = apply_filters(clean, PositionFilters(from_ts=july, to_ts=july, calendar_partitions=True))
+    assert _times(window) == [july]
+    assert not any("month=5" in r[0] for r in window.select("_metadata.file_path").collect())
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: []" not in plan

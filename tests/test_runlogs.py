@@ -6,9 +6,10 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.operators.runs import compare_modes, run_summary, run_table
-from tidewater.plans.run_report import read_runs_csv, run_report
+from tidewater.plans.run_report import RUN_CSV_SCHEMA, export_run_report, read_runs_csv, run_report
 from tidewater.sources.runlogs import read_run_iterations, read_run_metadata, read_run_summaries
 
 STANDALONE, CLUSTER = "standalone", "cluster"
@@ -136,3 +137,11 @@ def test_scale_comparison_pools_per_label(spark):
         ("n/a", CLUSTER): (None, 7.0, None, None),
         ("z", CLUSTER): (0.0, 3.0, None, 3.0),
     }
+
+
+def test_run_csv_keeps_line_breaks_quotes_and_backslashes(spark, scratch):
+    made_up = ['run "a" \\\n --where \'x = "1"\'', "plain", "ends in a backslash\\", 'a "quoted\\" part, and more']
+    runs = spark.createDataFrame([(c,) for c in made_up], "benchmark_name string")
+    runs = runs.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in RUN_CSV_SCHEMA if f.name != "benchmark_name"])
+    paths = export_run_report(runs, runs.select("benchmark_name"), scratch)
+    assert sorted(r["benchmark_name"] for r in read_runs_csv(spark, paths.runs_csv).collect()) == sorted(made_up)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tidewater.operators.storage import ancestor_paths, directory_profile
+from tidewater.sources.listing import read_storage_listing
 
 
 def python_ancestors(path: str) -> list[str]:
@@ -38,3 +39,13 @@ def test_profile_matches_definition(spark):
         files = [e for e in below if not e[1]]
         expected[root] = (dirs, len(files), sum(e[2] for e in files))
     assert got == expected
+
+
+def test_profile_of_a_folder_is_the_same_by_path_and_uri(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "x.bin").write_bytes(b"123")
+    plain, uri = (
+        sorted(tuple(r) for r in directory_profile(read_storage_listing(spark, root)).collect())
+        for root in (str(tmp_path), f"file://{tmp_path}")
+    )
+    assert plain == uri and len(plain) == 2

@@ -126,7 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _raw_input(spark: SparkSession, args: argparse.Namespace):
     if args.input_format == "csv":
-        return read_position_csv(spark, args.input)
+        return read_position_csv(spark, args.input, args.exclude_file_regex)
     if args.input_format == "parquet":
         return read_position_table(spark, args.input)
     return csv_lines_to_reports(spark.read.parquet(args.input))

@@ -8,11 +8,14 @@ on ``year``/``month`` prunes the partition folders of the clean dataset.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 from typing import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.calendar import MAX_EPOCH_MS, MIN_EPOCH_MS, MS_PER_DAY
+
 
 def split_list(value: str | Iterable[str] | None) -> list[str]:
     """A list option given as a comma-separated string or a list; blanks dropped."""
@@ -31,6 +34,10 @@ class PositionFilters:
     bound, while NaN passes a lower bound and fails an upper one.  ``month``
     alone matches that month of every year.  ``where`` holds Spark SQL
     predicates, each of which must be true.
+
+    ``calendar_partitions`` says that ``year`` and ``month`` are those of the
+    report time in UTC, as in the clean dataset; time bounds then also skip the
+    folders of other months.
     """
 
     vessel_id: str | None = None
@@ -41,6 +48,7 @@ class PositionFilters:
     min_speed: float | None = None
     max_speed: float | None = None
     where: tuple[str, ...] = field(default_factory=tuple)
+    calendar_partitions: bool = False
 
     def referenced_columns(self) -> list[str]:
         names = []
@@ -65,6 +73,22 @@ def require_columns(df: DataFrame, columns: Iterable[str]) -> None:
         raise ValueError(f"Missing columns in input dataset: {', '.join(missing)}")
 
 
+def month_number(ms: int) -> int:
+    """Months since year 0 of an epoch-millisecond time."""
+    day = date(1970, 1, 1) + timedelta(days=ms // MS_PER_DAY)
+    return 12 * day.year + day.month
+
+
+def months_between(from_ts: int | None, to_ts: int | None) -> Column:
+    """True in every ``year`` and ``month`` that can hold a time in the bounds, and where they are NULL."""
+    month, inside = 12 * F.col("year") + F.col("month"), F.lit(True)
+    if from_ts is not None and MIN_EPOCH_MS <= from_ts <= MAX_EPOCH_MS:
+        inside &= month >= month_number(from_ts)
+    if to_ts is not None and MIN_EPOCH_MS <= to_ts <= MAX_EPOCH_MS:
+        inside &= month <= month_number(to_ts)
+    return month.isNull() | inside
+
+
 def apply_filters(df: DataFrame, filters: PositionFilters | None) -> DataFrame:
     if filters is None:
         return df
@@ -84,6 +108,9 @@ def apply_filters(df: DataFrame, filters: PositionFilters | None) -> DataFrame:
         conditions.append(F.col("speed") >= F.lit(float(filters.min_speed)))
     if filters.max_speed is not None:
         conditions.append(F.col("speed") <= F.lit(float(filters.max_speed)))
+    if filters.calendar_partitions and (filters.from_ts is not None or filters.to_ts is not None):
+        require_columns(df, ["year", "month"])
+        conditions.append(months_between(filters.from_ts, filters.to_ts))
     conditions.extend(F.expr(predicate) for predicate in filters.where)
     for condition in conditions:
         df = df.filter(condition)

@@ -321,7 +321,7 @@ def show_july_columns_any(spark: SparkSession, tables_dir: str) -> DataFrame:
 def show_time_window_oldest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return show_job(
         clean_dataset(spark, tables_dir),
-        PositionFilters(from_ts=1530403200000, to_ts=1530489599000),
+        PositionFilters(from_ts=1530403200000, to_ts=1530489599000, calendar_partitions=True),
         sort_by="timestamp",
         limit=25,
     )

@@ -9,7 +9,8 @@ One save mode applies to all four outputs:
 * ``overwrite`` replaces each output, so a rerun after a stopped run leaves
   exactly the outputs of one uninterrupted run;
 * ``append`` adds rows (and a summary row) without de-duplicating against
-  earlier loads;
+  earlier loads; it fails before any work on outputs of the incremental
+  ingest, whose readers see only what the ingest has logged;
 * ``ignore`` leaves each existing output untouched;
 * ``error`` fails before any work if any output exists, changing nothing.
 """
@@ -36,6 +37,7 @@ from tidewater.sources.positions import DEFAULT_EXCLUDE_REGEX, exclude_files
 from tidewater.sources.sinks import (
     OutputPaths,
     existing_outputs,
+    is_stream_output,
     literal_rows,
     normalize_mode,
     write_clean,
@@ -91,6 +93,11 @@ def preprocess(
         if present:
             raise FileExistsError(f"Outputs already exist: {', '.join(present)}")
 
+    if mode == "append":
+        streamed = [p for p in (paths.clean, paths.quarantine) if is_stream_output(spark, p)]
+        if streamed:
+            raise FileExistsError(f"Readers would not see rows appended to outputs of the ingest: {', '.join(streamed)}")
+
     kept = exclude_files(raw, exclude_file_regex)
     if single_read:
         kept = compact_row_ids(kept).persist(StorageLevel.MEMORY_AND_DISK)
@@ -99,13 +106,12 @@ def preprocess(
         counters = quality_summary(annotated, rules).first().asDict()
         if single_read:
             kept.unpersist()
-        quarantine = quarantine_split(annotated, rules)
         write_clean(clean_split(annotated, rules), paths.clean, mode)
-        write_quarantine(quarantine, paths.quarantine, mode)
-        write_small(reason_counts(quarantine), paths.reason_counts, mode)
+        write_quarantine(quarantine_split(annotated, rules), paths.quarantine, mode)
         names = list(counters)
         schema = SUMMARY_SCHEMA if names == SUMMARY_SCHEMA.names else summary_schema_for(names)
         summary = literal_rows(spark, [tuple(counters[n] for n in names)], schema)
+        write_small(reason_counts(summary, rules), paths.reason_counts, mode)
         write_small(summary, paths.summary, mode)
     finally:
         annotated.unpersist()

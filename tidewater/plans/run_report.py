@@ -45,13 +45,15 @@ RUN_CSV_SCHEMA = StructType(
     ]
 )
 
-# Text kept exactly as is; NULL and empty text are both written as an empty field.
+# Text kept exactly as is, with quotes doubled and line breaks inside quotes; NULL and
+# empty text are both written as an empty field.
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
     "nullValue": "",
+    "escape": '"',
 }
 
 
@@ -92,10 +94,10 @@ def export_run_report(
     ``counts``, runs found and included, are written too when given.
     """
     paths = new_export_folder(output_root)
-    runs.select(*RUN_CSV_COLUMNS).coalesce(1).write.mode("error").options(**CSV_WRITE_OPTIONS).csv(
+    runs.select(*RUN_CSV_COLUMNS).write.mode("error").options(**CSV_WRITE_OPTIONS).csv(
         paths.runs_csv
     )
-    runs.coalesce(1).write.mode("error").json(paths.runs_json)
+    runs.write.mode("error").json(paths.runs_json)
     groups.coalesce(1).write.mode("error").json(paths.groups_json)
     if counts is not None:
         spark = runs.sparkSession
@@ -105,7 +107,7 @@ def export_run_report(
 
 def read_runs_csv(spark: SparkSession, path: str) -> DataFrame:
     """The exported run table as read back: empty fields are NULL."""
-    return spark.read.schema(RUN_CSV_SCHEMA).options(header="true", nullValue="").csv(path)
+    return spark.read.schema(RUN_CSV_SCHEMA).options(header="true", nullValue="", multiLine="true", escape='"').csv(path)
 
 
 @dataclass(frozen=True)

@@ -16,7 +16,6 @@ from pyspark.sql.types import (
 
 # The seven fields of a position report, in file order.
 RAW_FIELDS = ["timestamp", "vessel_id", "lon", "lat", "heading", "speed", "course"]
-MOVEMENT_FIELDS = ["heading", "speed", "course"]
 
 RAW_SCHEMA = StructType(
     [
@@ -98,6 +97,3 @@ SUMMARY_SCHEMA = StructType([StructField(c, LongType(), False) for c in SUMMARY_
 REASON_COUNTS_SCHEMA = StructType(
     [StructField("reason", StringType(), True), StructField("records", LongType(), False)]
 )
-
-# Hard-failure reasons, in the order they are listed on a row.
-HARD_REASONS = ["missing_required", "invalid_geo", "duplicate_row"]

@@ -30,6 +30,13 @@ def new_scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority of its file system, as Spark reports file paths."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString()
+
+
 def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop-compatible URI)."""
     jvm = spark.sparkContext._jvm

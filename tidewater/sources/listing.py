@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.storage import ancestor_paths
+from tidewater.session import qualified_path
 
 
 def read_storage_listing(spark: SparkSession, root: str) -> DataFrame:
@@ -21,10 +22,10 @@ def read_storage_listing(spark: SparkSession, root: str) -> DataFrame:
         .load(root)
         .select("path", "length", F.col("modificationTime").alias("modification_time"))
     )
-    base = root.rstrip("/")
+    base = qualified_path(spark, root)
     dirs = (
         files.select(F.explode(ancestor_paths(F.col("path"))).alias("path"))
-        .filter(F.col("path").startswith(base) | F.col("path").startswith("file:" + base))
+        .filter((F.col("path") == base) | F.col("path").startswith(base.rstrip("/") + "/"))
         .distinct()
         .select("path", F.lit(True).alias("is_dir"), F.lit(0).cast("bigint").alias("length"),
                 F.lit(None).cast("timestamp").alias("modification_time"))

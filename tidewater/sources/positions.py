@@ -60,19 +60,23 @@ def read_position_table(
     )
 
 
-def read_position_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_position_csv(
+    spark: SparkSession, paths: str | list[str], exclude_file_regex: str | None = None
+) -> DataFrame:
     """Raw CSV files with a header, bound by position to the fixed schema.
 
     Short rows are padded with NULL, extra fields ignored, empty lines skipped.
     Folders are searched recursively, without partition discovery.  The row
     identity is the file and the row's position in Spark's (stable) file split
-    plan.
+    plan.  Files whose path has a match of ``exclude_file_regex`` are not opened.
     """
     df = (
         spark.read.schema(RAW_TEXT_SCHEMA)
         .options(header="true", recursiveFileLookup="true", **CSV_TEXT_OPTIONS)
         .csv(paths)
     )
+    if exclude_file_regex:  # before the row position, which keeps later filters from the scan
+        df = df.filter(~F.col("_metadata.file_path").rlike(exclude_file_regex))
     df = type_raw_text(df)
     return df.select(
         *RAW_FIELDS,

@@ -68,6 +68,11 @@ def normalize_mode(mode: str) -> str:
     return "error" if mode == "errorifexists" else mode
 
 
+def is_stream_output(spark: SparkSession, path: str) -> bool:
+    """Whether a streaming query writes this folder; readers then see only the files in its log."""
+    return hadoop_path_exists(spark, f"{path}/_spark_metadata")
+
+
 def existing_outputs(spark: SparkSession, paths: OutputPaths) -> list[str]:
     return [p for p in paths.all() if hadoop_path_exists(spark, p)]
 
