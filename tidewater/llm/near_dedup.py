@@ -4,7 +4,7 @@ One hash of each shingle serves the whole signature: its high bits choose one
 of the bins, and the smallest hash in a bin is the bin's value.  Empty bins
 borrow from a filled bin picked at random in an order of their own (optimal
 densification).  Bands of bins put similar texts into common buckets.  A
-bucket proposes a star: links from its members to a few hubs, not all pairs.
+bucket proposes a star: links from its members to one hub, not all pairs.
 Members that no star connects are compared where they share a rare shingle.
 The full shingle sets decide every link.
 """
@@ -27,8 +27,6 @@ from tidewater.llm.rows import whole_text
 BANDS, ROWS = 40, 6
 BINS = BANDS * ROWS
 BATCH_BYTES = 1_500_000
-#: Hubs of a bucket in each turn.
-HUBS = (1, 32)
 #: Slots that document ids share when the texts to compare are looked up, 64 to a row.
 ID_SLOTS = 1 << 24
 #: Size of the table of shingle frequencies, in which shingles may share a slot.
@@ -238,18 +236,16 @@ def rare_pairs(open_sets: DataFrame, docs: DataFrame, words_each: int, percent:
     )
 
 
-def star_pairs(placed: DataFrame, hubs: int, percent: int) -> DataFrame:
-    """Pairs of each member of a bucket and the bucket's hubs of other components."""
-    chosen = placed.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(hubs)).alias("slot")).agg(
-        F.min(F.struct("doc_id", "n_shingles", "component")).alias("hub")
-    )
+def star_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each member of a bucket and the bucket's hub, its smallest id: never more than there are members."""
+    hubs = members.groupBy("bucket").agg(F.min(F.struct("doc_id", "n_shingles")).alias("hub"))
     return (
-        placed.join(chosen.select("bucket", "hub"), "bucket")
+        members.join(hubs, "bucket")
         .filter(
-            (F.col("component") != F.col("hub.component"))
+            (F.col("doc_id") != F.col("hub.doc_id"))
             & (100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles"))
         )
-        .select(F.greatest("doc_id", "hub.doc_id").alias("a"), F.least("doc_id", "hub.doc_id").alias("b"))
+        .select(F.col("doc_id").alias("a"), F.col("hub.doc_id").alias("b"))
         .distinct()
     )
 
@@ -257,37 +253,27 @@ def star_pairs(placed: DataFrame, hubs: int, percent: int) -> DataFrame:
 def similar_sets(sets: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of all linked documents among ``sets``, one document per distinct set.
 
-    Each turn looks at the buckets whose members are not all connected yet.
-    The first turns test the members against a few hubs of other components.
-    The last one tests all pairs of different components that share a rare
-    shingle, so no link is lost.  A pair is tested once.
+    First the members of each bucket are tested against its hub.  Buckets whose
+    members are then not all connected are left open: their members are tested
+    in pairs of different components that share a rare shingle, so no link is
+    lost.  A pair is tested once.
     """
     members = sets.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
     members = members.join(shared, "bucket").checkpoint()
-    tested = links = labels = None
-    for hubs in (*HUBS, None):
-        if labels is None:
-            placed = members.withColumn("component", F.col("doc_id"))
-        else:
-            placed = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-                "component", F.coalesce("component", "doc_id")
-            )
-        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        placed = placed.join(split.filter("low < high").select("bucket"), "bucket")
-        if hubs:
-            pairs = star_pairs(placed, hubs, percent)
-        else:
-            open_sets = placed.select("doc_id", "component").distinct().checkpoint()
-            pairs = rare_pairs(open_sets, docs, words_each, percent)
-        pairs = (pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")).checkpoint()
-        if not pairs.isEmpty():
-            tested = pairs if tested is None else tested.union(pairs)
-            found = confirmed(pairs, docs, words_each, percent).checkpoint()
-            if labels is None or not found.isEmpty():
-                links = found if links is None else links.union(found)
-                labels = connected_components(links)
-    return connected_components(pairs) if labels is None else labels
+    tested = star_pairs(members, percent).checkpoint()
+    links = confirmed(tested, docs, words_each, percent).checkpoint()
+    labels = connected_components(links)
+
+    placed = members.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id")
+    )
+    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = placed.join(split.filter("low < high").select("bucket"), "bucket")
+    open_sets = placed.select("doc_id", "component").distinct().checkpoint()
+    pairs = rare_pairs(open_sets, docs, words_each, percent).join(tested, ["a", "b"], "left_anti").checkpoint()
+    more = confirmed(pairs, docs, words_each, percent).checkpoint()
+    return labels if more.isEmpty() else connected_components(links.union(more))
 
 
 def near_duplicates(
