@@ -199,6 +199,16 @@ def test_toxicity_learns_from_labels(spark, empty):
     assert fit_toxicity(empty, empty.select("doc_id", F.lit(1).alias("toxic"))) == ToxicityModel()
 
 
+def test_toxicity_learns_whole_words(spark):
+    """Made-up words stand for the few insults of another language, which share no stem."""
+    insults = ["zzorg", "blemk", "quvash"]
+    texts = [(i, f"calm words here {i} {insults[i // 8 % 3] if i % 8 == 0 else 'fine'}", int(i % 8 == 0)) for i in range(400)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = fit_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    held = spark.createDataFrame([("some Blemk words",), ("some calm words",)], "text string")
+    assert [r[0] >= 0.5 for r in held.select(toxicity_score(F.col("text"), model)).collect()] == [True, False]
+
+
 def test_chat_turns(spark):
     """A made-up transcript whose second answer has no marker."""
     turns = parse_transcript("User: How are you?\nAssistant: Fine.\nReally.\n### Human: And now?\n")

@@ -5,7 +5,7 @@ reported speech.  Four small transducers then rewrite the tag sequence of each
 clause.  They find threats against someone and insults aimed at someone, and
 set apart what is denied and what is only reported.  They are composed into
 one machine, which reads each text once.  Labelled texts supply the weight of
-each kind of match, and further insult stems in any language.
+each kind of match, and further insults in any language: whole words and stems.
 """
 
 from __future__ import annotations
@@ -46,9 +46,16 @@ STEM_LETTERS = (4, 7)
 STEM_WORDS = 10
 STEM_LIFT = 20.0
 MAX_STEMS = 1000
+#: A learnt word stands in so many times the share of toxic texts that it has of clean ones.
+WORD_LIFT = 35.0
+MAX_WORDS = 20_000
+#: Weights are fitted on texts whose own words were left out; texts are dealt to so many parts for that.
+FIT_PARTS = 4
 #: Labelled texts used to fit a grammar.
 FIT_TOXIC, FIT_CLEAN = 3000, 9000
 TAGGED_PIECES = 150_000
+#: Letters, and numbers other than decimal digits: the words of PARTS, in Java's syntax.
+WORDS = r"[\p{L}\p{Nl}\p{No}]+(?:'[\p{L}\p{Nl}\p{No}]+)*"
 PARTS = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*|[.!?;:,()\"\n]+")
 
 
@@ -104,15 +111,16 @@ def clause_grammar() -> Transducer:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learnt insult stems, the weight of each kind of match in MATCHES, and the bias."""
+    """Learnt insult stems, the weight of each kind of match in MATCHES, the bias, and learnt insults."""
 
     stems: frozenset[str] = frozenset()
     weights: tuple[float, ...] = (2.0, 3.0, 3.0, 0.5, 0.5)
     bias: float = -3.0
+    words: frozenset[str] = frozenset()
 
 
 @lru_cache(maxsize=1)
-def tagger(stems: frozenset[str]):
+def tagger(stems: frozenset[str], words: frozenset[str]):
     """The lexical transducer: tags of a piece of text between white space."""
     known = {word: tag for tag, words in LEXICON.items() for word in words.split()}
     lengths = sorted({len(s) for s in stems})
@@ -120,7 +128,7 @@ def tagger(stems: frozenset[str]):
     def tag(part: str) -> str:
         if not part[0].isalpha():
             return BREAK
-        return known.get(part) or (INSULT if any(part[:n] in stems for n in lengths) else WORD)
+        return known.get(part) or (INSULT if part in words or any(part[:n] in stems for n in lengths) else WORD)
 
     @lru_cache(maxsize=TAGGED_PIECES)
     def tags(piece: str) -> str:
@@ -129,9 +137,9 @@ def tagger(stems: frozenset[str]):
     return tags
 
 
-def match_counts(text: str, stems: frozenset[str] = frozenset()) -> list[int]:
+def match_counts(text: str, stems: frozenset[str] = frozenset(), words: frozenset[str] = frozenset()) -> list[int]:
     """Number of matches of each kind in MATCHES."""
-    tags = "".join(map(tagger(stems), text.split()))
+    tags = "".join(map(tagger(stems, words), text.split()))
     if INSULT not in tags and THREAT not in tags:
         return [0] * len(MATCHES)
     arcs, state, found = clause_grammar().arcs, 0, []
@@ -141,12 +149,12 @@ def match_counts(text: str, stems: frozenset[str] = frozenset()) -> list[int]:
     return [found.count(match) for match in MATCHES]
 
 
-def clause_features(text: Column, stems: frozenset[str]) -> Column:
+def clause_features(text: Column, stems: frozenset[str], words: frozenset[str]) -> Column:
     """``array<double>``: log(1 + matches) of each kind in MATCHES."""
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
-        counts = [match_counts(t.as_py() or "", stems) for t in texts]
+        counts = [match_counts(t.as_py() or "", stems, words) for t in texts]
         return pa.array(np.log1p(np.array(counts, dtype=float).reshape(-1, len(MATCHES))).tolist(), pa.list_(pa.float64()))
 
     return features(text)
@@ -154,7 +162,7 @@ def clause_features(text: Column, stems: frozenset[str]) -> Column:
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """Probability from 0 to 1 that ``text`` is toxic; null is read as the empty text."""
-    matches = clause_features(text, model.stems)
+    matches = clause_features(text, model.stems, model.words)
     terms = F.zip_with(matches, F.array(*map(F.lit, model.weights)), lambda x, w: x * w)
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-F.aggregate(terms, F.lit(model.bias), lambda total, x: total + x)))
 
@@ -202,6 +210,36 @@ def learn_stems(sample: DataFrame) -> frozenset[str]:
     return frozenset(s for s in stems if not any(s[:n] in stems for n in range(STEM_LETTERS[0], len(s))))
 
 
+def learn_words(sample: DataFrame) -> list[frozenset[str]]:
+    """Insults: words that a far larger share of toxic texts than of clean ones holds.
+
+    The first set is learnt from all texts, the others without the texts of
+    each ``part`` in turn.  Different texts are counted, one added to each
+    count, so copies add nothing and a few texts alone prove nothing.
+    """
+    texts = sample.distinct()
+    totals = {(r["toxic"], r["part"]): r["count"] for r in texts.groupBy("toxic", "part").count().collect()}
+
+    def learnt(left_out: int) -> Column:
+        def share(label: int) -> Column:
+            total = sum(n for (toxic, part), n in totals.items() if toxic == label and part != left_out)
+            return (F.count_if((F.col("toxic") == label) & (F.col("part") != left_out)) + 1) / F.lit(total + 2)
+
+        return share(1) >= WORD_LIFT * share(0)
+
+    words = F.regexp_extract_all(F.translate(F.lower("text"), "’", "'"), F.lit(WORDS), F.lit(0))
+    found = (
+        texts.select(F.explode(F.array_distinct(words)).alias("word"), "toxic", "part")
+        .groupBy("word")
+        .agg(F.array(*map(learnt, range(-1, FIT_PARTS))).alias("learnt"), F.sum("toxic").alias("n"))
+        .filter(F.array_contains("learnt", True))
+        .orderBy(F.desc("n"), "word")
+        .limit(MAX_WORDS)
+        .collect()
+    )
+    return [frozenset(r["word"] for r in found if r["learnt"][k]) for k in range(FIT_PARTS + 1)]
+
+
 def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 30) -> np.ndarray:
     """Weights, the bias last, of a logistic regression, by Newton's method."""
     x = np.hstack([x, np.ones((len(x), 1))])
@@ -216,20 +254,27 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_toxic: int = FIT_TOXIC, max_clean: int = FIT_CLEAN
 ) -> ToxicityModel:
-    """Learn stems and weights from at most ``max_toxic`` and ``max_clean`` labelled texts.
+    """Learn stems, words and weights from at most ``max_toxic`` and ``max_clean`` labelled texts.
 
     ``docs`` holds ``doc_id`` and ``text``, ``labels`` holds ``doc_id`` and
     ``toxic`` (0 or 1; others are ignored).  Without texts of both labels, the
     built-in lexicon and weights are used.
     """
     labels = labels.select("doc_id", "toxic").filter("doc_id is not null and toxic in (0, 1)")
-    sample = labelled_sample(docs.select("doc_id", "text"), labels, max_toxic, max_clean).checkpoint()
+    part = F.pmod(F.xxhash64("text"), F.lit(FIT_PARTS)).cast("int").alias("part")
+    sample = labelled_sample(docs.select("doc_id", "text"), labels, max_toxic, max_clean).select("*", part).checkpoint()
     totals, taken = ({r["toxic"]: r["count"] for r in df.groupBy("toxic").count().collect()} for df in (labels, sample))
     if not (taken.get(0) and taken.get(1)):
         return ToxicityModel()
     stems = learn_stems(sample)
-    rows = sample.select(clause_features(F.col("text"), stems).alias("x"), "toxic").collect()
+    words, *without = learn_words(sample)
+    # Words learnt from a text always match it, which says nothing about new texts.
+    rows = [
+        row
+        for k, others in enumerate(without)
+        for row in sample.filter(F.col("part") == k).select(clause_features(F.col("text"), stems, others).alias("x"), "toxic").collect()
+    ]
     w = logistic_fit(np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows], dtype=float))
     # The sample holds toxic texts more often than the labels do.
     bias = w[-1] + math.log(totals[1] / taken[1]) - math.log(totals[0] / taken[0])
-    return ToxicityModel(stems, tuple(float(v) for v in w[:-1]), float(bias))
+    return ToxicityModel(stems, tuple(float(v) for v in w[:-1]), float(bias), words)
