@@ -149,6 +149,15 @@ def test_shared_lines_deplete_documents(spark):
     assert all(r.kept for r in quality_rules(rows, max_docs_per_line=5).collect())
 
 
+def test_line_limit_follows_the_size_of_the_host(spark):
+    """The same share of texts holds the line in both hosts; a third holds it in a few texts only."""
+    sizes = {"small": (400, 20), "large": (4000, 200), "rare": (4000, 30)}
+    texts = [(f"shared menu\nown {chr(97 + i % 26)} {i}" if i < k else f"own{i}", h) for h, (n, k) in sizes.items() for i in range(n)]
+    rows = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    removed = quality_rules(rows).join(rows, "doc_id").filter("text like 'shared%'").groupBy("source").agg(F.collect_set("n_removed"))
+    assert {r[0]: r[1] for r in removed.collect()} == {"small": [2], "large": [2], "rare": [0]}
+
+
 def test_licenses(docs, empty):
     rows = {r.doc_id: r for r in scan_licenses(docs).collect()}
     assert rows[13][1:] == (10, 2, 1, 6, "mit", "mit", 1.0)

@@ -12,8 +12,8 @@ from tidewater.llm.rows import ascii_lower, whole_text
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-#: A line is boilerplate if more different documents of one host hold it.
-MAX_DOCS_PER_LINE = 1000
+#: A line is boilerplate if more than this share of a host's different texts hold it, and more than so many.
+MAX_LINE_SHARE, MIN_LINE_DOCS = 0.01, 10
 #: A document is depleted if boilerplate makes up more than this share of its words.
 MAX_REMOVED_SHARE = 0.7
 MIN_WORDS, MAX_REPEAT_PERCENT = 50, 50
@@ -84,7 +84,31 @@ def base_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def boilerplate_words(docs: DataFrame, max_docs: int) -> DataFrame:
+def shared_lines(per_doc: DataFrame, max_docs: int | None) -> DataFrame:
+    """``h`` and ``l``: host and key of each line above ``max_docs``, or above the limit that suits the size of its host."""
+    counts = (
+        per_doc.select("host", "line_key", "text_key")
+        .distinct()
+        .groupBy(F.col("host").alias("h"), F.col("line_key").alias("l"))
+        .count()
+        .filter(F.col("count") > (MIN_LINE_DOCS if max_docs is None else max_docs))
+    )
+    if max_docs is None:
+        # Smaller hosts have the least limit, so only large ones are looked up.
+        large = (
+            per_doc.select("host", "text_key")
+            .distinct()
+            .groupBy("host")
+            .agg((MAX_LINE_SHARE * F.count("*")).alias("limit"))
+            .filter(F.col("limit") > MIN_LINE_DOCS)
+        )
+        counts = counts.join(large, F.col("h").eqNullSafe(F.col("host")), "left").filter(
+            F.col("limit").isNull() | (F.col("count") > F.col("limit"))
+        )
+    return counts.select("h", "l")
+
+
+def boilerplate_words(docs: DataFrame, max_docs: int | None) -> DataFrame:
     """``doc_id``, ``text_key`` and ``n_removed``: words of a document in lines above the limit of its host.
 
     Lines are compared after lower-casing A-Z and dropping white space and
@@ -102,14 +126,7 @@ def boilerplate_words(docs: DataFrame, max_docs: int) -> DataFrame:
     ).filter("n > 0")
     # Written once, since both the limits and the removal need it: one small row for each line.
     per_doc = lines.groupBy("host", "line_key", "text_key", "doc_id").agg(F.sum("n").alias("n")).checkpoint()
-    above = (
-        per_doc.select("host", "line_key", "text_key")
-        .distinct()
-        .groupBy("host", "line_key")
-        .count()
-        .filter(F.col("count") > max_docs)
-        .select(F.col("host").alias("h"), F.col("line_key").alias("l"))
-    )
+    above = shared_lines(per_doc, max_docs)
     return (
         per_doc.join(above, F.col("host").eqNullSafe(F.col("h")) & (F.col("line_key") == F.col("l")))
         .groupBy(F.col("doc_id").alias("d"), F.col("text_key").alias("t"))
@@ -122,7 +139,7 @@ def quality_rules(
     text_column: str = "text",
     id_column: str = "doc_id",
     host_column: str = "source",
-    max_docs_per_line: int = MAX_DOCS_PER_LINE,
+    max_docs_per_line: int | None = None,
     max_removed_share: float = MAX_REMOVED_SHARE,
 ) -> DataFrame:
     """Measure every document and decide which to keep.
@@ -130,7 +147,8 @@ def quality_rules(
     Returns one row per input row with the measures of :func:`base_measures`,
     ``n_removed`` (words in lines that too many documents of the host share),
     ``base_failed`` (too few words, or mostly repeated ones) and ``kept``: not
-    failed, and not depleted by the removal of those lines.
+    failed, and not depleted by the removal of those lines.  Without
+    ``max_docs_per_line``, the limit is a share of the host's different texts.
 
     A null text is an empty one and fails; a null host is a host of its own.
     Rows that agree in id and text get equal verdicts, also with null ids.  An
