@@ -149,6 +149,13 @@ def test_shared_lines_deplete_documents(spark):
     assert all(r.kept for r in quality_rules(rows, max_docs_per_line=5).collect())
 
 
+def test_shared_lines_leave_the_text(spark):
+    rows = [(i, f"Home  {i}\n\nown {chr(97 + i)}\nhome", "host") for i in range(5)] + [(5, "home\nalone", "other"), (6, None, "host")]
+    found = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_docs_per_line=4)
+    texts = {r.doc_id: r.kept_text for r in found.collect()}
+    assert texts == {**{i: f"\nown {chr(97 + i)}" for i in range(5)}, 5: "home\nalone", 6: ""}
+
+
 def test_line_limit_follows_the_size_of_the_host(spark):
     """The same share of texts holds the line in both hosts; a third holds it in a few texts only."""
     sizes = {"small": (400, 20), "large": (4000, 200), "rare": (4000, 30)}

@@ -61,13 +61,27 @@ def repeated_window_words(words: Column, width: int = 3) -> Column:
     return let(let(words, windows), count)
 
 
+def line_key(line: Column) -> Column:
+    """Equal for lines that differ only in the case of A-Z, white space and digits."""
+    return F.xxhash64(F.translate(ascii_lower(line), SPACES + "0123456789", ""))
+
+
+def without_lines(text: Column, keys: Column) -> Column:
+    """``text`` without the lines that have words and one of the ``keys``; null keys leave it whole."""
+    left = F.filter(
+        F.split(text, "\n"), lambda line: (F.translate(line, SPACES, "") == "") | ~F.array_contains(keys, line_key(line))
+    )
+    return F.when(keys.isNull(), text).otherwise(F.array_join(left, "\n"))
+
+
 def base_measures(docs: DataFrame) -> DataFrame:
-    """Measures of each ``text`` by itself; ``docs`` holds ``doc_id`` and ``text``."""
+    """Measures of each ``text`` by itself, which stays; ``docs`` holds ``doc_id`` and ``text``."""
     text = F.col("text")
     blank = F.translate(text, SPACES, "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES, "") != "")
     return docs.select(
         "doc_id",
+        "text",
         F.xxhash64("text").alias("text_key"),
         let(words_of(text), lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_window_words(w).cast("long").alias("r"))).alias("w"),
         F.char_length(blank).cast("long").alias("word_chars"),
@@ -75,6 +89,7 @@ def base_measures(docs: DataFrame) -> DataFrame:
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
     ).select(
         "doc_id",
+        "text",
         "text_key",
         F.col("w.n").alias("n_words"),
         "word_chars",
@@ -109,10 +124,9 @@ def shared_lines(per_doc: DataFrame, max_docs: int | None) -> DataFrame:
 
 
 def boilerplate_words(docs: DataFrame, max_docs: int | None) -> DataFrame:
-    """``doc_id``, ``text_key`` and ``n_removed``: words of a document in lines above the limit of its host.
+    """``d``, ``t``, ``n_removed`` and ``line_keys``: words and keys of a document's lines above the limit of its host.
 
-    Lines are compared after lower-casing A-Z and dropping white space and
-    digits.  A host's documents are counted by different texts, so copies of
+    ``d`` and ``t`` are the document's id and text key.  A host's documents are counted by different texts, so copies of
     one text do not make its lines boilerplate.
     """
     lines = docs.select(
@@ -121,7 +135,7 @@ def boilerplate_words(docs: DataFrame, max_docs: int | None) -> DataFrame:
         "doc_id",
         "host",
         "text_key",
-        F.xxhash64(F.translate(ascii_lower(F.col("line")), SPACES + "0123456789", "")).alias("line_key"),
+        line_key(F.col("line")).alias("line_key"),
         F.size(words_of(F.col("line"))).alias("n"),
     ).filter("n > 0")
     # Written once, since both the limits and the removal need it: one small row for each line.
@@ -130,7 +144,7 @@ def boilerplate_words(docs: DataFrame, max_docs: int | None) -> DataFrame:
     return (
         per_doc.join(above, F.col("host").eqNullSafe(F.col("h")) & (F.col("line_key") == F.col("l")))
         .groupBy(F.col("doc_id").alias("d"), F.col("text_key").alias("t"))
-        .agg(F.sum("n").alias("n_removed"))
+        .agg(F.sum("n").alias("n_removed"), F.collect_set("line_key").alias("line_keys"))
     )
 
 
@@ -146,6 +160,7 @@ def quality_rules(
 
     Returns one row per input row with the measures of :func:`base_measures`,
     ``n_removed`` (words in lines that too many documents of the host share),
+    ``kept_text`` (the text without those lines),
     ``base_failed`` (too few words, or mostly repeated ones) and ``kept``: not
     failed, and not depleted by the removal of those lines.  Without
     ``max_docs_per_line``, the limit is a share of the host's different texts.
@@ -164,7 +179,8 @@ def quality_rules(
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (
         base.join(removed, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t")), "left")
-        .drop("d", "t", "text_key")
+        .withColumn("kept_text", without_lines(F.col("text"), F.col("line_keys")))
+        .drop("d", "t", "text", "text_key", "line_keys")
         .withColumn("n_removed", F.coalesce("n_removed", F.lit(0)))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("n_removed") <= max_removed_share * F.col("n_words")))

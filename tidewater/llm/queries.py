@@ -62,8 +62,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality measures and verdict of every document."""
-    return quality_rules(table(spark, tables_dir, "documents"))
+    """Quality measures and verdict of every document, with a digest of its text without boilerplate lines."""
+    found = quality_rules(table(spark, tables_dir, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
 
 
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
