@@ -172,6 +172,17 @@ def test_licenses(docs, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_licence_notices_with_words_added_or_left_out(spark):
+    texts = {
+        "lgpl": "under the terms of the GNU Lesser General Public License version 2.1 as published by the Free Software Foundation",
+        "isc": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+        "": "The terms of the GNU project. " + "Much other text stands here. " * 3 + "A lesser general public license is free software.",
+    }
+    rows = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    found = scan_licenses(rows.union(rows)).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == [label for label in texts for _ in range(2)]
+
+
 def test_poisson_counts_and_mix(spark, docs, empty):
     for mean in (0.4, 3.0, 40.0):
         got = spark.range(20000).select(poisson_count(F.lit(mean), F.col("id")).alias("k")).agg(F.avg("k"), F.variance("k")).first()

@@ -4,15 +4,16 @@ Built from Spark SQL functions only.  Notices of common licences are indexed
 by word and position.  The licence words that stand in a file look up that
 index; common English words are left out, so what remains has a high inverse
 document frequency.  Postings that agree on where a notice would begin in the
-file vote for it together.  A notice is found if enough of its index words
-vote, all words of its key phrase among them.
+file vote for it together, also if they differ by a few words that were added
+or left out.  A notice is found if enough of its index words vote, all words of
+its key phrase among them and for the same place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.quality_rules import let
@@ -88,6 +89,8 @@ COMMON = frozenset(
 )
 #: Share of a notice's index words that must agree on its place.
 MIN_VOTES = 0.7
+#: Words that may be added to a notice, or left out, on either side of its key phrase.
+MAX_SHIFT = 5
 
 
 def index_rows() -> list[tuple[str, int, int, bool, int, int]]:
@@ -143,12 +146,14 @@ def notices_found(docs: DataFrame) -> DataFrame:
         .join(F.broadcast(index), F.col("hit.word") == F.col("word"))
         .groupBy("d", "t", "notice", (F.col("hit.place") - F.col("at")).alias("start"))
         .agg(
-            F.count_distinct("at").alias("votes"),
-            F.count_distinct(F.when(F.col("is_key"), F.col("at"))).alias("keys"),
+            F.collect_set("at").alias("words"),
+            F.size(F.collect_set(F.when(F.col("is_key"), F.col("at")))).alias("keys"),
             F.first("n_words").alias("n_words"),
             F.first("n_keys").alias("n_keys"),
         )
     )
+    near = Window.partitionBy("d", "t", "notice").orderBy("start").rangeBetween(-MAX_SHIFT, MAX_SHIFT)
+    votes = votes.withColumn("votes", F.size(F.array_distinct(F.flatten(F.collect_list("words").over(near)))))
     return (
         votes.filter((F.col("keys") == F.col("n_keys")) & (F.col("votes") >= MIN_VOTES * F.col("n_words")))
         .groupBy("d", "t")
