@@ -16,8 +16,11 @@ from tidewater.llm.mixing import mix_sources
 from tidewater.llm.near_dedup import near_duplicates
 from tidewater.llm.quality_rules import quality_rules
 from tidewater.llm.suffix_dedup import remove_repeated_strings
+from tidewater.llm.token_alignment import link_scores, token_groups
 from tidewater.llm.toxicity import fit_toxicity, toxicity_score
+from tidewater.llm.warc import field, read_captures, write_captures
 from tidewater.llm.window_dedup import remove_repeated_windows
+from tidewater.session import new_scratch_folder
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -82,3 +85,29 @@ def repeated_windows_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 20-word windows that stand earlier in the corpus."""
     found = remove_repeated_windows(table(spark, tables_dir, "documents"), width=20)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as its capture stands in a web archive written from the table ``pages``."""
+    folder = new_scratch_folder(spark, "warc")
+    write_captures(table(spark, tables_dir, "pages"), folder)
+    captures = read_captures(spark, folder).withColumn("page_id", field("metadata", "key").cast("long"))
+    originals = captures.filter("record_type = 'response'").select(
+        F.col("record_id").alias("original"), F.col("page_id").alias("original_page")
+    )
+    stored = F.sha1("payload")
+    return captures.join(originals, F.col("refers_to") == F.col("original"), "left").select(
+        "page_id",
+        "payload_bytes",
+        F.coalesce(stored, F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type",
+        F.col("original_page").alias("refers_to"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the aligned tokens of two tokenizers, counted and digested."""
+    paths = vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
+    groups = token_groups(table(spark, tables_dir, "documents"), *paths)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return link_scores(groups.withColumn("groups_sha256", digest).drop("groups"))
