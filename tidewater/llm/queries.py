@@ -91,17 +91,12 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as its capture stands in a web archive written from the table ``pages``."""
     folder = new_scratch_folder(spark, "warc")
     write_captures(table(spark, tables_dir, "pages"), folder)
-    captures = read_captures(spark, folder).withColumn("page_id", field("metadata", "key").cast("long"))
-    originals = captures.filter("record_type = 'response'").select(
-        F.col("record_id").alias("original"), F.col("page_id").alias("original_page")
-    )
-    stored = F.sha1("payload")
-    return captures.join(originals, F.col("refers_to") == F.col("original"), "left").select(
-        "page_id",
+    return read_captures(spark, folder).select(
+        field("metadata", "key").cast("long").alias("page_id"),
         "payload_bytes",
-        F.coalesce(stored, F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        F.coalesce("payload_sha1", F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
         "record_type",
-        F.col("original_page").alias("refers_to"),
+        field("metadata", "original-key").cast("long").alias("refers_to"),
     )
 
 

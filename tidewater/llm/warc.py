@@ -25,6 +25,8 @@ VERSION = "WARC/1."
 RECORD_START = BLANK + VERSION
 #: Payloads of fewer bytes are stored again rather than referred to.
 LEAST_REVISIT_BYTES = 1000
+#: Repeated payloads whose digests (about 150 bytes each) are sent to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 100_000
 
 
 # ---------------------------------------------------------------- writing
@@ -65,11 +67,11 @@ def write_captures(
     """Write each page as a capture: a response or revisit, its request, and metadata with the page's key.
 
     Of equal payloads of at least ``least_revisit_bytes`` bytes, the page with
-    the largest key is a response; the others are revisits, which refer to it
-    and hold the HTTP header alone.  A null payload is an empty one, a null URL
-    is left out, and a null key comes back null.  Rows that are equal in key and
-    URL and payload are equal captures, and each is written.  Other columns are
-    not stored.
+    the largest key is a response.  The others are revisits: they refer to it,
+    hold the HTTP header alone, and have its key in their metadata.  A null
+    payload is an empty one, a null URL is left out, and a null key comes back
+    null.  Rows that are equal in key and URL and payload are equal captures,
+    and each is written.  Other columns are not stored.
     """
     payload = F.coalesce(F.col(payload_column).cast("binary"), F.lit(b""))
     key = F.col(key_column)
@@ -83,8 +85,16 @@ def write_captures(
         .groupBy(F.col("digest").alias("same_digest"), F.col("n_bytes").alias("same_bytes"))
         .agg(F.max(F.struct("rank", "id")).alias("original"), F.count(F.lit(1)).alias("copies"))
         .filter("copies > 1")
-        .select("same_digest", "same_bytes", F.col("original.id").alias("original"))
+        .select(
+            "same_digest",
+            "same_bytes",
+            F.col("original.id").alias("original"),
+            one_line(F.col("original.rank").cast("string")).alias("original_key"),
+        )
+        .checkpoint()
     )
+    if originals.count() <= BROADCAST_ROWS:  # then payloads needn't be shuffled
+        originals = F.broadcast(originals)
     same = (F.col("digest") == F.col("same_digest")) & (F.col("n_bytes") == F.col("same_bytes"))
     pages = pages.join(originals, same, "left")
     revisit = F.col("original") != F.col("id")
@@ -114,8 +124,9 @@ def write_captures(
     request = record(
         "request", record_id("request", F.col("id")), asked, *about, concurrent, ("Content-Type", "application/http; msgtype=request")
     )
+    known = fields(("key", F.col("key")), ("original-key", F.when(revisit, F.col("original_key"))))
     metadata = record(
-        "metadata", record_id("metadata", F.col("id")), fields(("key", F.col("key"))), *about, concurrent, ("Content-Type", "application/warc-fields")
+        "metadata", record_id("metadata", F.col("id")), known, *about, concurrent, ("Content-Type", "application/warc-fields")
     )
     records = pages.select(F.explode(F.array(request, response, metadata)).alias("value"))
     records.write.option("lineSep", BLANK).text(path)
@@ -202,8 +213,8 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
 
     Columns: ``record_id``, ``record_type``, ``url``, ``date``, ``refers_to``
     (record id, for revisits), ``payload_digest`` as declared,
-    ``payload_bytes`` (of the full payload, also for revisits), ``payload``
-    (null for revisits), ``http_header``, ``request`` and ``metadata`` (texts
+    ``payload_bytes`` (of the full payload, also for revisits), ``payload`` and
+    ``payload_sha1`` (of the bytes stored; null for revisits), ``http_header``, ``request`` and ``metadata`` (texts
     of those records, null if there are none; of several, the least).
 
     ``WARC-Concurrent-To`` may stand on either side of a link.  Records that
@@ -220,14 +231,20 @@ def read_captures(spark: SparkSession, path: str) -> DataFrame:
         *[F.min(F.when(F.col("type") == t, F.col("text"))).alias(t) for t in ("request", "metadata")]
     )
     http = F.substring_index(F.col("block").cast("string"), BLANK, 1)
-    payload = F.expr("substring(block, octet_length(http_header) + 5)")
-    revisit = F.col("type") == "revisit"
-    return (
+    stored = F.expr("IF(type = 'response', substring(block, octet_length(http_header) + 5), NULL)")
+    declared = field("http_header", "Content-Length").cast("long")
+    # What is derived from a payload comes before the join, which then can do without the payload.
+    responses = (
         responses.withColumn("http_header", http)
-        .join(sides, F.col("record_id") == F.col("capture"), "left")
-        .select(
-            "record_id", F.col("type").alias("record_type"), "url", "date", "refers_to", "payload_digest",
-            F.when(revisit, field("http_header", "Content-Length").cast("long")).otherwise(F.octet_length(payload)).cast("long").alias("payload_bytes"),
-            F.when(~revisit, payload).alias("payload"), "http_header", "request", "metadata",
+        .withColumn("payload", stored)
+        .withColumns(
+            {
+                "payload_sha1": F.sha1("payload"),
+                "payload_bytes": F.coalesce(F.octet_length("payload").cast("long"), declared),
+            }
         )
-    )
+    )
+    columns = ["url", "date", "refers_to", "payload_digest", "payload_bytes", "payload", "payload_sha1", "http_header"]
+    return responses.join(sides, F.col("record_id") == F.col("capture"), "left").select(
+        "record_id", F.col("type").alias("record_type"), *columns, "request", "metadata"
+    )
