@@ -348,7 +348,8 @@ def link_scores(groups: DataFrame) -> DataFrame:
     counts = held.groupBy("a", "b").agg(F.sum("docs").alias("docs"))
     best = Window.partitionBy("a")  # no larger than vocabulary B
     counts = counts.withColumn("best", F.col("docs") == F.max("docs").over(best))
-    looked_up = held.select("block", "link", "a", "b").join(counts, ["a", "b"]).select("block", "link", "docs", "best")
+    looked_up = held.select("block", "link", "a", "b").join(counts, ["a", "b"])
+    looked_up = looked_up.select(F.col("block").alias("of_block"), "link", "docs", "best")
 
     kept = [f for f in groups.schema.fields if f.name not in ("block", "links", "times", "block_links")]
     names = [f.name for f in kept]
@@ -369,4 +370,4 @@ def link_scores(groups: DataFrame) -> DataFrame:
 
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in kept] + [f"{name} long" for name in SCORES])
     rows = groups.drop("block_links").groupBy("block")
-    return rows.cogroup(looked_up.groupBy("block")).applyInArrow(score, schema)
+    return rows.cogroup(looked_up.groupBy("of_block")).applyInArrow(score, schema)

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 BREAK = "\r\n"
 BLANK = "\r\n\r\n"
 VERSION = "WARC/1."
-#: What stands between two records, up to the second digit of the version.
-RECORD_START = BLANK + VERSION
+#: What separates records for the reader.  Spark may miss a separator that begins like its own middle, as
+#: the blank lines do, so it starts with their last character.
+RECORD_START = "\n" + VERSION
 #: Payloads of fewer bytes are stored again rather than referred to.
 LEAST_REVISIT_BYTES = 1000
 #: Repeated payloads whose digests (about 150 bytes each) are sent to every task; more are joined by a shuffle.
