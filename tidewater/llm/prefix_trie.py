@@ -58,9 +58,11 @@ class NodeTable:
 
     @staticmethod
     def places(keys: np.ndarray, turn: int, size: int) -> np.ndarray:
-        mixed = keys["a"].astype(np.uint64) ^ (keys["b"].astype(np.uint64) * np.uint64(2 * turn + 0x9E3779B97F4A7C15))
-        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        return ((mixed ^ (mixed >> np.uint64(29))) % np.uint64(size)).astype(np.int64)
+        mixed = keys["a"].astype(np.uint64) + np.uint64((turn + 1) * 0x9E3779B97F4A7C15 % 2**64)
+        for other in (keys["b"].astype(np.uint64), np.uint64(turn)):
+            mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+            mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB) + other
+        return ((mixed ^ (mixed >> np.uint64(31))) % np.uint64(size)).astype(np.int64)
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         """The slot of each digest, checked against the digest kept there; -1 for unknown ones."""
