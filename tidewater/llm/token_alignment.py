@@ -35,8 +35,10 @@ from tidewater.llm.rows import whole_text
 from tidewater.session import new_scratch_folder
 
 #: Characters of the documents that share a block, and of words encoded in one call.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 8_000_000
 CALL_CHARS = 20_000
+#: Blocks after which a word is forgotten that none of them held.
+REMEMBERED_BLOCKS = 2
 #: A space between another character than a space and a visible one starts a word.
 WORD_START = re.compile(r"(?<=[^ ]) (?=\S)")
 #: How sentencepiece writes a space.
@@ -125,9 +127,11 @@ class TokenizerPair:
         self.spelling = [b"%d%s" % (i, end) for i in range(size_a) for end in (b",", b"|")]
         self.spelling_b = len(self.spelling)
         self.spelling += [b"%d%s" % (i, end) for i in range(self.size_b) for end in (b",", b";")]
-        # Words of the last block: the next one needs many of them again.
+        # Words of the last blocks: the next one needs many of them again.
         self.known: dict[str, int] = {}
         self.aligned = NO_WORDS
+        self.last_used = NO_NUMBERS
+        self.turn = 0
 
     def tokens_a(self, text: str, raw: bytes) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids and byte ends over ``text``, whose UTF-8 form is ``raw``; None if the tokens spell something else."""
@@ -191,15 +195,23 @@ class TokenizerPair:
             links, times_a[left] * times_b[partner], np.bincount(word[group[left]], minlength=len(words)), spelt,
         )
 
-    def block_words(self, number: dict[str, int]) -> Aligned:
-        """Alignments of the words of a block, which ``number`` numbers in order."""
-        at = np.fromiter((self.known.get(w, -1) for w in number), np.int64, len(number))
-        new = at < 0
-        fresh = self.align_words([w for w, is_new in zip(number, new.tolist()) if is_new])
-        at[new] = len(self.known) + np.arange(int(new.sum()))
-        self.aligned = Aligned.joined([self.aligned, fresh]).take(at)
-        self.known = dict(number)
-        return self.aligned
+    def block_words(self, words: list[str]) -> np.ndarray:
+        """The place in ``aligned`` of each distinct word of a block; encodes those not remembered."""
+        self.turn += 1
+        at = np.fromiter((self.known.get(w, -1) for w in words), np.int64, len(words))
+        unknown = np.flatnonzero(at < 0)
+        new = [words[i] for i in unknown.tolist()]
+        at[unknown] = len(self.known) + np.arange(len(new))
+        last_used = np.append(self.last_used, np.zeros(len(new), np.int64))
+        last_used[at] = self.turn
+        kept = last_used > self.turn - REMEMBERED_BLOCKS
+        old = kept[: len(self.known)]
+        remembered = [w for w, stays in zip(self.known, old.tolist()) if stays]
+        self.aligned = self.aligned.take(np.flatnonzero(old))
+        self.aligned = Aligned.joined([self.aligned, self.align_words(new)])
+        self.known = {w: i for i, w in enumerate(remembered + new)}
+        self.last_used = last_used[kept]
+        return (np.cumsum(kept) - 1)[at]
 
     def align_words(self, words: list[str]) -> Aligned:
         """Align each word by itself; one whose tokens don't spell it gets no tokens."""
@@ -237,16 +249,16 @@ def align_block(pair: TokenizerPair, doc_ids: list, texts: list[str], block: int
     """Rows of GROUPS_SCHEMA for documents that share a block."""
     number: dict[str, int] = defaultdict()
     number.default_factory = number.__len__
-    split = [WORD_START.split(text) if text else [] for text in texts]
-    held = [np.fromiter(map(number.__getitem__, words), np.int64, len(words)) for words in split]
-    del split
-    words = pair.block_words(number)
+    held = [np.fromiter(map(number.__getitem__, WORD_START.split(t) if t else ()), np.int32) for t in texts]
+    place = pair.block_words(list(number))
+    del number
+    words = pair.aligned
     per_word = np.stack([words.n_a, words.n_b, words.n_groups, words.n_links])
     first = np.cumsum(words.kinds_of) - words.kinds_of
     kinds, kind = np.unique(words.kinds, return_inverse=True)
     stats, groups, links, times = [], [], [], []
     docs = np.zeros(len(kinds), np.int64)
-    for own in held:
+    for own in (place[numbers] for numbers in held):
         if not len(own) or not words.n_a[own].all():
             stats.append([0, 0, 0, 0])
             groups.append("")
