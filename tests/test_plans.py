@@ -40,23 +40,13 @@ def test_cleaning_plan_has_no_python(spark, sf001):
         assert banned not in plan
 
 
-def test_hot_records_bypass_the_window(spark):
-    from pyspark.sql import functions as F
-
+def test_duplicates_are_ranked_in_two_windows_of_one_scan(spark, sf001):
     from tidewater.operators.quality import flag_duplicates
-    from tidewater.schemas import ROW_ID, SOURCE_FILE
-    from tidewater.sources.positions import row_identity
-
-    # Made-up input: one record repeated 300,000 times plus 100,000 distinct records.
-    raw = spark.range(400000).select(
-        F.when(F.col("id") < 300000, F.lit(0)).otherwise(F.col("id")).alias("timestamp"),
-        F.lit("v").alias("vessel_id"),
-        *[F.lit(1.0).alias(c) for c in ["lon", "lat", "heading", "speed", "course"]],
-        F.lit("f").alias(SOURCE_FILE),
-        row_identity(F.lit("t"), F.col("id")).alias(ROW_ID),
-    )
-    plan = plan_text(flag_duplicates(raw, hot_record_rows=50000))
-    assert "BroadcastHashJoin" in plan and "Window" in plan and "partial_min" in plan
+
+    plan = plan_text(flag_duplicates(catalog.kept_reports(spark, sf001)))
+    formatted = plan.split("== Initial Plan ==")[0]
+    assert "Join" not in formatted and "Union" not in formatted
+    assert "row_number()" in formatted and "_group" in formatted
 
 
 def test_vessel_lookup_pushes_the_id_to_the_scan(spark, sf001):

@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 from tidewater.operators.quality import (
     annotate_quality,
     clean_split,
-    find_hot_records,
     flag_duplicates,
     flag_duplicates_by_join,
-    flag_duplicates_by_window,
     quality_summary,
     quarantine_split,
     with_copy_count,
@@ -47,16 +45,26 @@ def _flags(df):
     return sorted((r[ROW_ID]["pos"], r[ROW_ID]["file"], r["duplicate_row"]) for r in df.select(ROW_ID, "duplicate_row").collect())
 
 
-def test_hot_record_is_found_and_all_methods_agree(spark):
+def test_flags_do_not_depend_on_how_copies_are_dealt(spark):
     raw = _hot_input(spark)
-    hot = find_hot_records(raw, hot_record_rows=1000)
-    assert hot is not None and hot.count() == 1 and hot.first()["timestamp"] is None
-    split = flag_duplicates(raw, hot_record_rows=1000)
-    assert _flags(split) == _flags(flag_duplicates_by_window(raw)) == _flags(flag_duplicates_by_join(raw))
+    expected = _flags(flag_duplicates_by_join(raw))
+    for groups in (1, 7, 10_000):
+        assert _flags(flag_duplicates(raw, groups)) == expected
+
+
+def test_flagging_duplicates_starts_no_job_before_it_is_used(spark):
+    raw = _hot_input(spark)
+    spark.sparkContext.setJobGroup("flagging", "jobs started while the plan is built")
+    try:
+        flagged = flag_duplicates(raw)
+        started = spark.sparkContext.statusTracker().getJobIdsForGroup("flagging")
+        assert not started and flagged.filter("NOT duplicate_row").count() == 3001
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 def test_one_copy_kept_per_group(spark):
-    annotated = annotate_quality(_hot_input(spark), hot_record_rows=1000)
+    annotated = annotate_quality(_hot_input(spark))
     groups = annotated.groupBy(*RAW_FIELDS).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(~F.col("duplicate_row")).alias("kept")
     )
@@ -67,7 +75,7 @@ def test_one_copy_kept_per_group(spark):
 
 
 def test_split_partitions_input(spark):
-    annotated = annotate_quality(_hot_input(spark), hot_record_rows=1000)
+    annotated = annotate_quality(_hot_input(spark))
     clean, quarantine = clean_split(annotated), quarantine_split(annotated)
     summary = quality_summary(annotated).first()
     assert clean.count() + quarantine.count() == summary["total_records"] == 23000
@@ -93,26 +101,10 @@ def test_duplicate_law(spark, sf001):
     assert copies == summary["duplicate_records"]
 
 
-def test_copy_counts_agree_on_both_paths(spark):
-    raw = _hot_input(spark)
-
-    def counts(df):
-        return sorted((r[ROW_ID]["file"], r[ROW_ID]["pos"], r["copies"]) for r in df.select(ROW_ID, "copies").collect())
-
-    split = counts(with_copy_count(raw, hot_record_rows=1000))
-    assert split == counts(with_copy_count(raw))
-    assert max(c for _, _, c in split) == 20000 and min(c for _, _, c in split) == 1
-
-
-def test_session_setting_sets_the_hot_threshold(spark):
-    raw = _hot_input(spark)
-    assert find_hot_records(raw) is None
-    spark.conf.set("tidewater.duplicates.hotRecordRows", "1000")
-    try:
-        hot = find_hot_records(raw)
-    finally:
-        spark.conf.unset("tidewater.duplicates.hotRecordRows")
-    assert hot is not None and hot.count() == 1
+def test_copy_counts_match_the_distinct_records(spark):
+    counted = with_copy_count(_hot_input(spark)).select(ROW_ID, "copies").collect()
+    assert len({r[ROW_ID] for r in counted}) == len(counted) == 23000
+    assert {(r[ROW_ID]["file"], r["copies"]) for r in counted} == {("hot", 20000), ("rest", 1)}
 
 
 def test_hot_record_with_nan_and_null_fields(spark):
@@ -127,7 +119,7 @@ def test_hot_record_with_nan_and_null_fields(spark):
         row_identity(F.lit("nan"), F.col("id")).alias(ROW_ID),
     )
     raw = hot.unionByName(_hot_input(spark, copies=10, unique=500)).repartition(8)
-    split = flag_duplicates(raw, hot_record_rows=1000)
-    assert _flags(split) == _flags(flag_duplicates_by_window(raw))
+    split = flag_duplicates(raw, groups=5)
+    assert {r["copies"] for r in with_copy_count(raw).filter(F.isnan("lon")).collect()} == {5000}
     kept = split.filter(F.isnan("lon") & ~F.col("duplicate_row")).collect()
     assert len(kept) == 1 and kept[0][SOURCE_FILE] == "f0"

@@ -86,14 +86,6 @@ def test_overwrite_replaces(spark, loads, scratch):
     assert read_summary(spark, OutputPaths(scratch).summary).count() == 1
 
 
-def test_single_read_and_rescan_agree(spark, sf0001, tmp_path):
-    raw = catalog.raw_reports(spark, sf0001)
-    once = preprocess(spark, raw, str(tmp_path / "once"))
-    twice = preprocess(spark, raw, str(tmp_path / "twice"), single_read=False)
-    assert once.counters == twice.counters
-    assert _rows(read_clean(spark, once.paths.clean)) == _rows(read_clean(spark, twice.paths.clean))
-
-
 def test_extra_rule_is_flagged_repaired_and_counted(spark, sf0001, tmp_path):
     from tidewater.functions.quality import DEFAULT_RULES, SOFT, QualityRule
 

@@ -6,26 +6,14 @@ Rows equal on the seven raw fields (NULL equal to NULL, NaN equal to NaN) are
 copies; all copies but one are flagged ``duplicate_row``.  The copy kept is the
 one with the smallest ``(_source_file, _row_id)``.
 
-Most records occur once or a few times, and for them a window partitioned by
-the seven fields is the cheapest plan (one shuffle).  But one junk record may
-repeat across a third of the input, and a window would send all its copies to
-one task.  So records are split first:
-
-* *hot* records, whose estimated number of copies exceeds ``hot_record_rows``,
-  are found from a sample of bounded size (at most ``max_hot_records`` of
-  them, collected once so that every record takes exactly one path).  Their
-  rows are tagged with a broadcast join, the copy to keep is found with a
-  grouped ``min`` that Spark pre-aggregates on the map side (a hot record
-  ships one row per map task), and the result, one row per hot record, is
-  broadcast back;
-* all other records go through the window, where no group is larger than
-  about ``hot_record_rows``.
-
-Both paths keep the same copy, so the split changes speed, never results; a
-hot record the sample misses is still flagged exactly, only more slowly.
-
-``flag_duplicates_by_join`` is a third exact method with no window at all: the
-grouped ``min`` for every record, joined back on the unique row identity.
+One junk record may repeat across a third of the input, so copies are ranked in
+two steps.  First the copies of a record are dealt out at random into up to
+``DEALT_GROUPS`` groups, and each group finds its first copy.  Then the first
+copies of a record are compared with each other.  Neither step sees more than a
+small part of the copies at once, and both are windows of one lazy plan.
+
+``flag_duplicates_by_join`` is another exact method, with no window: a grouped
+``min`` for every record, joined back on the unique row identity.
 """
 
 from __future__ import annotations
@@ -55,25 +43,8 @@ def hard_reason_names(rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> list[st
     return [r.name for r in hard_rules(rules)] + [DUPLICATE_FLAG]
 
 
-# A record with more estimated copies than this is handled as hot (about one task's worth of rows).
-HOT_RECORD_ROWS = 1_000_000
-# Rows sampled to estimate the number of copies of each record, and the largest sampled share.
-SAMPLE_ROWS = 2_000_000
-MAX_SAMPLE_FRACTION = 0.01
-# Most hot records handled by broadcast; the bound keeps the broadcast tables small.
-MAX_HOT_RECORDS = 10_000
-SAMPLE_SEED = 20180701
-# Session settings that override the three bounds above.
-HOT_RECORD_ROWS_KEY = "tidewater.duplicates.hotRecordRows"
-SAMPLE_ROWS_KEY = "tidewater.duplicates.sampleRows"
-MAX_HOT_RECORDS_KEY = "tidewater.duplicates.maxHotRecords"
-
-
-def _setting(raw: DataFrame, key: str, given: int | None, default: int) -> int:
-    """An explicit argument, else the session setting ``key``, else the default."""
-    if given is not None:
-        return int(given)
-    return int(raw.sparkSession.conf.get(key, str(default)))
+# Groups into which the copies of one record are dealt.
+DEALT_GROUPS = 10_000
 
 
 def kept_copy_ids(raw: DataFrame) -> DataFrame:
@@ -96,82 +67,15 @@ def flag_duplicates_by_join(raw: DataFrame) -> DataFrame:
     return mark_kept_copies(raw, kept_copy_ids(raw))
 
 
-def flag_duplicates_by_window(raw: DataFrame) -> DataFrame:
-    """``duplicate_row`` via a window over the seven fields (for records of bounded size)."""
-    order = Window.partitionBy(*RAW_FIELDS).orderBy(F.col(SOURCE_FILE).asc_nulls_first(), F.col(ROW_ID))
-    return raw.withColumn(DUPLICATE_FLAG, F.row_number().over(order) > 1)
-
-
-def find_hot_records(
-    raw: DataFrame,
-    hot_record_rows: int | None = None,
-    sample_rows: int | None = None,
-    max_hot_records: int | None = None,
-) -> DataFrame | None:
-    """The records estimated to have more than ``hot_record_rows`` copies, or None.
-
-    The estimate comes from a sample of about ``sample_rows`` rows, and never
-    more than 1% of the input; at most ``max_hot_records`` records, the most
-    frequent, are returned, as a small DataFrame built on the driver.  Bounds
-    not given come from the session settings ``tidewater.duplicates.*``, else
-    from the module defaults.
-    """
-    hot_record_rows = _setting(raw, HOT_RECORD_ROWS_KEY, hot_record_rows, HOT_RECORD_ROWS)
-    sample_rows = _setting(raw, SAMPLE_ROWS_KEY, sample_rows, SAMPLE_ROWS)
-    max_hot_records = _setting(raw, MAX_HOT_RECORDS_KEY, max_hot_records, MAX_HOT_RECORDS)
-    total = raw.count()
-    if total <= hot_record_rows:
-        return None
-    fraction = min(MAX_SAMPLE_FRACTION, sample_rows / total)
-    least = max(2, int(hot_record_rows * fraction / 2))
-    frequent = (
-        raw.sample(fraction=fraction, seed=SAMPLE_SEED)
-        .groupBy(*RAW_FIELDS)
-        .agg(F.count(F.lit(1)).alias("_sampled"))
-        .filter(F.col("_sampled") >= least)
-        .orderBy(F.desc("_sampled"))
-        .limit(max_hot_records)
-        .select(*RAW_FIELDS)
-        .collect()
-    )
-    if not frequent:
-        return None
-    return raw.sparkSession.createDataFrame(frequent, raw.select(*RAW_FIELDS).schema)
-
-
-def _on_record(prefix: str) -> list[Column]:
-    return [F.col(c).eqNullSafe(F.col(f"{prefix}{c}")) for c in RAW_FIELDS]
-
-
-def flag_duplicates(
-    raw: DataFrame,
-    hot_record_rows: int | None = None,
-    sample_rows: int | None = None,
-    max_hot_records: int | None = None,
-) -> DataFrame:
-    """Add ``duplicate_row``: true on every copy of a record but one.
-
-    Hot records go through a pre-aggregated minimum, all others through a
-    window; see the module documentation.
-    """
-    hot = find_hot_records(raw, hot_record_rows, sample_rows, max_hot_records)
-    if hot is None:
-        return flag_duplicates_by_window(raw)
-    hot_keys = hot.select(*[F.col(c).alias(f"_h_{c}") for c in RAW_FIELDS], F.lit(True).alias("_hot"))
-    tagged = raw.join(F.broadcast(hot_keys), _on_record("_h_"), "left").drop(
-        *[f"_h_{c}" for c in RAW_FIELDS]
-    )
-    cold = flag_duplicates_by_window(tagged.filter(F.col("_hot").isNull()).drop("_hot"))
-    warm = tagged.filter(F.col("_hot").isNotNull()).drop("_hot")
-    kept = kept_copy_ids(warm).select(
-        *[F.col(c).alias(f"_k_{c}") for c in RAW_FIELDS], F.col(f"_kept.{ROW_ID}").alias("_kept_id")
-    )
-    warm_flagged = (
-        warm.join(F.broadcast(kept), _on_record("_k_"), "inner")
-        .withColumn(DUPLICATE_FLAG, F.col(ROW_ID) != F.col("_kept_id"))
-        .drop("_kept_id", *[f"_k_{c}" for c in RAW_FIELDS])
-    )
-    return cold.unionByName(warm_flagged)
+def flag_duplicates(raw: DataFrame, groups: int = DEALT_GROUPS) -> DataFrame:
+    """Add ``duplicate_row``: true on every copy of a record but one."""
+    order = [F.col(SOURCE_FILE).asc_nulls_first(), F.col(ROW_ID)]
+    dealt = raw.withColumn("_group", F.pmod(F.xxhash64(ROW_ID), F.lit(groups)))
+    within = Window.partitionBy(*RAW_FIELDS, "_group").orderBy(*order)
+    found = dealt.withColumn("_first", F.row_number().over(within) == 1)
+    # First copies meet in the group without a number; the others stay where they were.
+    found = found.withColumn("_group", F.when(~F.col("_first"), F.col("_group")))
+    return found.withColumn(DUPLICATE_FLAG, ~F.col("_first") | (F.row_number().over(within) > 1)).drop("_group", "_first")
 
 
 def apply_rules(
@@ -199,7 +103,6 @@ def annotate_quality(
     raw: DataFrame,
     rules: tuple[QualityRule, ...] = DEFAULT_RULES,
     keep_row_id: bool = False,
-    hot_record_rows: int | None = None,
 ) -> DataFrame:
     """Flag every row with each rule, duplicates, reason codes and soft issues.
 
@@ -207,7 +110,7 @@ def annotate_quality(
     one never-NULL flag per rule, ``quarantine_reason_codes`` (failed hard rules
     in rule order, duplicate last) and ``quality_has_soft_issues``.
     """
-    return apply_rules(flag_duplicates(raw, hot_record_rows), rules, keep_row_id)
+    return apply_rules(flag_duplicates(raw), rules, keep_row_id)
 
 
 def hard_failure(rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> Column:
@@ -280,30 +183,15 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_copy_count(raw: DataFrame, hot_record_rows: int | None = None) -> DataFrame:
+def with_copy_count(raw: DataFrame) -> DataFrame:
     """Add ``copies``: how many rows hold exactly this row's seven raw fields.
 
-    A whole-partition window count serves the records of bounded size; hot
-    records (see ``find_hot_records``) get their counts from a map-side
-    pre-aggregated count, broadcast back, so no task holds all their copies.
+    Copies are counted before they are shuffled; adaptive execution splits the
+    join where one record has very many of them.
     """
-    everything = Window.partitionBy(*RAW_FIELDS)
-    hot = find_hot_records(raw, hot_record_rows)
-    if hot is None:
-        return raw.withColumn("copies", F.count(F.lit(1)).over(everything))
-    hot_keys = hot.select(*[F.col(c).alias(f"_h_{c}") for c in RAW_FIELDS], F.lit(True).alias("_hot"))
-    tagged = raw.join(F.broadcast(hot_keys), _on_record("_h_"), "left").drop(
-        *[f"_h_{c}" for c in RAW_FIELDS]
-    )
-    cold = tagged.filter(F.col("_hot").isNull()).drop("_hot").withColumn("copies", F.count(F.lit(1)).over(everything))
-    warm = tagged.filter(F.col("_hot").isNotNull()).drop("_hot")
-    counts = warm.groupBy(*RAW_FIELDS).agg(F.count(F.lit(1)).alias("copies")).select(
-        *[F.col(c).alias(f"_k_{c}") for c in RAW_FIELDS], "copies"
-    )
-    warm_counted = warm.join(F.broadcast(counts), _on_record("_k_"), "inner").drop(
-        *[f"_k_{c}" for c in RAW_FIELDS]
-    )
-    return cold.unionByName(warm_counted)
+    counts = raw.groupBy(*[F.col(c).alias(f"_of_{c}") for c in RAW_FIELDS]).agg(F.count(F.lit(1)).alias("copies"))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in RAW_FIELDS]
+    return raw.join(counts, same).drop(*[f"_of_{c}" for c in RAW_FIELDS])
 
 
 def quality_by_source_file(annotated: DataFrame, rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> DataFrame:

@@ -9,6 +9,8 @@ the directory entries on their unique path.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,20 +58,44 @@ def directory_profile(listing: DataFrame) -> DataFrame:
     )
 
 
+FILE_SYSTEM = "^[A-Za-z][A-Za-z0-9+.-]*://[^/]*"
+
+
+def lies_in(path: Column, root: str) -> Column:
+    """Whether ``path`` is ``root`` or lies below it."""
+    return (path == root) | F.startswith(path, F.lit(f"{root}/"))
+
+
 def dataset_profiles(listing: DataFrame, roots: list[str]) -> DataFrame:
-    """The profile of each named dataset folder, with ``available`` false when absent.
+    """The size profile of each named dataset, a folder or a single file.
 
-    ``roots`` are compared exactly with the listing's directory paths.
+    A path without scheme and host means that path on the listing's file
+    system.  One row per distinct path as given; ``available`` is false, and
+    the sizes are null, if the listing has nothing there.
     """
-    spark = listing.sparkSession
-    wanted = spark.createDataFrame([(r,) for r in roots], "path string")
-    profile = directory_profile(listing)
-    joined = wanted.join(profile, "path", "left")
-    return joined.select(
+    path = F.col("path")
+    local, is_local = F.regexp_replace(path, FILE_SYSTEM, ""), ~path.rlike(FILE_SYSTEM)
+    roots = list(dict.fromkeys(roots))
+    named = []
+    for root in roots:
+        bare, short = root.rstrip("/"), re.sub(FILE_SYSTEM, "", root.rstrip("/"))
+        found = lies_in(local, short) if bare == short else lies_in(path, bare) | (is_local & lies_in(path, short))
+        named.append(F.when(found, F.lit(root)))
+    totals = (
+        listing.select(F.explode(F.array_compact(F.array(*named))).alias("path"), "is_dir", "length")
+        .groupBy("path")
+        .agg(
+            F.count_if("is_dir").alias("dir_count"),
+            F.count_if(~F.col("is_dir")).alias("file_count"),
+            F.sum(F.when(F.col("is_dir"), 0).otherwise(F.col("length"))).alias("content_size_bytes"),
+        )
+    )
+    wanted = listing.sparkSession.range(1).select(F.explode(F.array(*[F.lit(r) for r in roots])).alias("path"))
+    return wanted.join(totals, "path", "left").select(
         "path",
         F.col("dir_count").isNotNull().alias("available"),
         "dir_count",
         "file_count",
         "content_size_bytes",
-        "content_size_human",
+        F.when(F.col("dir_count").isNotNull(), human_size(F.col("content_size_bytes"))).alias("content_size_human"),
     )

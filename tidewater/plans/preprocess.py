@@ -75,16 +75,10 @@ def preprocess(
     mode: str = "overwrite",
     exclude_file_regex: str | None = DEFAULT_EXCLUDE_REGEX,
     rules: tuple[QualityRule, ...] = DEFAULT_RULES,
-    single_read: bool = True,
 ) -> PreprocessResult:
     """Run the cleaning job on ``raw`` (as returned by a ``tidewater.sources`` reader).
 
-    With ``single_read`` the kept input rows are persisted while the flags are
-    computed, so the input is read (and CSV parsed) exactly once, although
-    duplicate detection passes over it more than once (counting, sampling for
-    hot records, flagging).  Without it each pass scans the input again, which
-    can be cheaper than caching when the input is columnar and local disk is
-    scarce.
+    The input is read once; its annotated rows are kept until all outputs are written.
     """
     mode = normalize_mode(mode)
     paths = OutputPaths(output_base.rstrip("/"))
@@ -98,14 +92,10 @@ def preprocess(
         if streamed:
             raise FileExistsError(f"Readers would not see rows appended to outputs of the ingest: {', '.join(streamed)}")
 
-    kept = exclude_files(raw, exclude_file_regex)
-    if single_read:
-        kept = compact_row_ids(kept).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = compact_row_ids(exclude_files(raw, exclude_file_regex))
     annotated = annotate_quality(kept, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counters = quality_summary(annotated, rules).first().asDict()
-        if single_read:
-            kept.unpersist()
         write_clean(clean_split(annotated, rules), paths.clean, mode)
         write_quarantine(quarantine_split(annotated, rules), paths.quarantine, mode)
         names = list(counters)
@@ -115,16 +105,15 @@ def preprocess(
         write_small(summary, paths.summary, mode)
     finally:
         annotated.unpersist()
-        kept.unpersist()
     return PreprocessResult(counters, paths)
 
 
 def compact_row_ids(kept: DataFrame) -> DataFrame:
-    """Replace the row identity by a unique 64-bit number before the input is cached.
+    """Replace the row identity by a unique 64-bit number before rows are shuffled.
 
-    The number (task partition and position, ``monotonically_increasing_id``)
-    is computed once into the cache; Spark's file splits are deterministic, so
-    a lost cache block is recomputed with the same numbers.  Sorting, grouping
+    The number is the task partition and position
+    (``monotonically_increasing_id``).  Spark's file splits are deterministic, so
+    a repeated task gives the same numbers.  Sorting, grouping
     and joining on one long is much cheaper than on a (path, position) struct.
     """
     return kept.withColumn(ROW_ID, F.monotonically_increasing_id())
