@@ -91,6 +91,10 @@ class Vocabulary:
             letters = text.removesuffix(WORD_END) if ends else text
             if self.merge(letters, ends) == [i]:
                 (self.final if ends else self.inner)[letters] = i
+        # Length of the longest inner token for each beginning of three letters.
+        self.reach: dict[str, int] = {}
+        for letters in self.inner:
+            self.reach[letters[:3]] = max(len(letters), self.reach.get(letters[:3], 0))
 
     def merge(self, letters: str, ends: bool = True) -> list[int]:
         """Exact encoding: merge the pair of lowest rank, leftmost first, until none is left."""
@@ -133,12 +137,12 @@ class Vocabulary:
     def propose(self, letters: str) -> list[int]:
         """Longest tokens from the left."""
         found, start, end = [], 0, len(letters)
-        inner, final, longest = self.inner, self.final, self.longest
+        inner, final, longest, reach = self.inner, self.final, self.longest, self.reach
         while start < end:
             if end - start <= longest and (token := final.get(letters[start:])) is not None:
                 found.append(token)
                 break
-            for stop in range(min(end - 1, start + longest), start, -1):
+            for stop in range(min(end - 1, start + reach.get(letters[start : start + 3], 2)), start, -1):
                 if (token := inner.get(letters[start:stop])) is not None:
                     found.append(token)
                     start = stop
@@ -196,13 +200,30 @@ class Encoder:
         self.known: dict[str, int] = {}
         self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.int32)
+        self.used = np.zeros(0, bool)
         self.add(list(self.vocabulary.special), [[i] for i in self.vocabulary.special.values()])
 
+    def forget_unused(self) -> None:
+        """Keep the pieces met since the last time, or the newest of them if they are too many."""
+        kept = np.flatnonzero(self.used)[-REMEMBERED * 2 // 3 :]
+        names, flat, sizes, starts = list(self.known), self.ids, self.sizes[kept], self.starts[kept]
+        ends = np.cumsum(sizes)
+        found = flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(int(sizes.sum()))]
+        special = self.vocabulary.special
+        stays = np.array([names[i] not in special for i in kept.tolist()], dtype=bool)
+        self.forget()
+        self.known.update(zip([names[i] for i in kept[stays].tolist()], range(len(self.known), REMEMBERED * 2)))
+        self.ids = np.append(self.ids, found[np.repeat(stays, sizes)])
+        self.sizes = np.append(self.sizes, sizes[stays])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.used = np.zeros(len(self.sizes), bool)
+
     def add(self, pieces: list[str], encoded: list[list[int]]) -> None:
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
         self.sizes = np.append(self.sizes, np.fromiter(map(len, encoded), np.int64, len(encoded)))
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(encoded), np.int32))
         self.starts = np.cumsum(self.sizes) - self.sizes
+        self.used = np.append(self.used, np.zeros(len(pieces), bool))
 
     def learn(self, pieces: list[str]) -> None:
         """Encode pieces by way of their distinct words."""
@@ -229,11 +250,12 @@ class Encoder:
         """Token ids of all texts in one array, and the number of ids of each."""
         split = [self.pieces(text) for text in texts]
         if len(self.known) > REMEMBERED:
-            self.forget()
+            self.forget_unused()
         if new := list(set(chain.from_iterable(split)).difference(self.known)):
             self.learn(new)
         counts = np.fromiter(map(len, split), np.int64, len(split))
         piece = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
+        self.used[piece] = True
         sizes = self.sizes[piece]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
@@ -270,21 +292,36 @@ def chunks(texts: pa.Array) -> Iterator[list[str]]:
         yield chunk
 
 
+def encoded(texts: pa.Array, path: str) -> pa.ListArray:
+    """The token ids of each text."""
+    parts = [encoder(path).encode(chunk) for chunk in chunks(texts)]
+    ids = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, np.int32)
+    sizes = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, np.int64)
+    offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))
+
+
+def decoded(ids: pa.ListArray, path: str) -> pa.Array:
+    """The text of each list of token ids."""
+    spelt = pa.array(vocabulary(path).texts, pa.string())
+    offsets = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)))
+    out = []
+    step = 500  # rows joined at a time
+    flat = ids.flatten()
+    for i in range(0, len(ids), step):
+        border = offsets[i : i + step + 1]
+        tokens = spelt.take(flat[border[0] : border[-1]])
+        lists = pa.ListArray.from_arrays(pa.array((border - border[0]).astype(np.int32)), tokens)
+        out.append(pc.binary_join(lists, " "))
+    return pa.chunked_array(out, pa.string()).combine_chunks() if out else pa.array([], pa.string())
+
+
 def encode(text: Column, path: str) -> Column:
     """``array<int>``: the token ids of ``text``; null and empty texts give an empty array.
 
     Special tokens that stand in a text are encoded as such, and none is added.
     """
-
-    @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        parts = [encoder(path).encode(chunk) for chunk in chunks(texts)]
-        ids = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, np.int32)
-        sizes = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, np.int64)
-        offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))
-
-    return token_ids(text)
+    return F.arrow_udf(lambda texts: encoded(texts, path), "array<int>")(text)
 
 
 def decode(token_ids: Column, path: str) -> Column:
@@ -293,19 +330,17 @@ def decode(token_ids: Column, path: str) -> Column:
     Null and empty arrays give the empty text.  An id outside the vocabulary
     ends the job with an error.
     """
+    return F.arrow_udf(lambda ids: decoded(ids, path), "string")(token_ids)
+
+
+def round_trip(text: Column, path: str) -> Column:
+    """``struct<token_ids, decoded_text>``: what ``encode`` gives, and ``decode`` of that.
+
+    One Python worker does both, so ids don't go to Spark and back between them.
+    """
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoded(texts, path)
+        return pa.StructArray.from_arrays([ids, decoded(ids, path)], ["token_ids", "decoded_text"])
 
-    @F.arrow_udf("string")
-    def text(ids: pa.Array) -> pa.Array:
-        spelt = pa.array(vocabulary(path).texts, pa.string())
-        offsets = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)))
-        out = []
-        step = 500  # rows joined at a time
-        flat = ids.flatten()
-        for i in range(0, len(ids), step):
-            border = offsets[i : i + step + 1]
-            tokens = spelt.take(flat[border[0] : border[-1]])
-            lists = pa.ListArray.from_arrays(pa.array((border - border[0]).astype(np.int32)), tokens)
-            out.append(pc.binary_join(lists, " "))
-        return pa.chunked_array(out, pa.string()).combine_chunks() if out else pa.array([], pa.string())
-
-    return text(token_ids)
+    return F.arrow_udf(both, "token_ids array<int>, decoded_text string")(text)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.bpe import decode, encode, vocabulary_path
+from tidewater.llm.bpe import round_trip, vocabulary_path
 from tidewater.llm.exact_dedup import exact_duplicates
 from tidewater.llm.license_scan import scan_licenses
 from tidewater.llm.mixing import mix_sources
@@ -35,12 +35,12 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the decoded text."""
     path = vocabulary_path("word_bpe_49k.json")
-    encoded = table(spark, tables_dir, "documents").select("doc_id", encode(F.col("text"), path).alias("token_ids"))
-    return encoded.select(
+    docs = table(spark, tables_dir, "documents").select("doc_id", round_trip(F.col("text"), path).alias("trip"))
+    return docs.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("token_ids"), path), 256).alias("decoded_sha256"),
+        F.size("trip.token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded_text", 256).alias("decoded_sha256"),
     )
 
 
