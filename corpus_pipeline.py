@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.bpe import decode, encode, vocabulary_path
+from tidewater.llm.bpe import round_trip, vocabulary_path
 from tidewater.llm.exact_dedup import drop_exact_duplicates
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.near_dedup import drop_near_duplicates
@@ -43,8 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids and the text that these decode to."""
     path = vocabulary_path("word_bpe_49k.json")
-    encoded = docs.withColumn("token_ids", encode(F.col("text"), path))
-    return encoded.withColumn("decoded_text", decode(F.col("token_ids"), path))
+    return docs.withColumn("_trip", round_trip(F.col("text"), path)).select("*", "_trip.*").drop("_trip")
 
 
 STAGES = [
