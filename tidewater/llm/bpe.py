@@ -18,7 +18,6 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,6 +28,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidewater.llm.worker_state import kept_in_worker
+
 #: Characters encoded at a time, and pieces of text remembered, per Python worker.
 CHUNK_CHARS = 1_000_000
 REMEMBERED = 250_000
@@ -269,14 +270,13 @@ def vocabulary_path(name: str | None, folder: str | None = None) -> str:
     return os.path.join(folder, name or "word_bpe_49k.json")
 
 
-@lru_cache(maxsize=2)
-def vocabulary(path: str) -> Vocabulary:
-    return Vocabulary(path if os.path.exists(path) else SparkFiles.get(os.path.basename(path)))
+def encoder(path: str) -> Encoder:
+    """The encoder of this Python worker."""
 
+    def make() -> Encoder:
+        return Encoder(Vocabulary(path if os.path.exists(path) else SparkFiles.get(os.path.basename(path))))
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    return Encoder(vocabulary(path))
+    return kept_in_worker(("bpe", path), make)
 
 
 def chunks(texts: pa.Array) -> Iterator[list[str]]:
@@ -303,7 +303,7 @@ def encoded(texts: pa.Array, path: str) -> pa.ListArray:
 
 def decoded(ids: pa.ListArray, path: str) -> pa.Array:
     """The text of each list of token ids."""
-    spelt = pa.array(vocabulary(path).texts, pa.string())
+    spelt = pa.array(encoder(path).vocabulary.texts, pa.string())
     offsets = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)))
     out = []
     step = 500  # rows joined at a time

@@ -20,7 +20,6 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,7 @@ from tokenizers import Tokenizer
 
 from tidewater.llm.bpe import byte_letters
 from tidewater.llm.rows import whole_text
+from tidewater.llm.worker_state import kept_in_worker
 from tidewater.session import new_scratch_folder
 
 #: Characters of the documents that share a block, and of words encoded in one call.
@@ -240,9 +240,9 @@ class TokenizerPair:
         return Aligned.joined(found)
 
 
-@lru_cache(maxsize=1)
 def tokenizer_pair(path_a: str, path_b: str) -> TokenizerPair:
-    return TokenizerPair(path_a, path_b)
+    """The tokenizers of this Python worker."""
+    return kept_in_worker(("alignment", path_a, path_b), lambda: TokenizerPair(path_a, path_b))
 
 
 def align_block(pair: TokenizerPair, doc_ids: list, texts: list[str], block: int) -> Iterator[pa.RecordBatch]:

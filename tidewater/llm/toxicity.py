@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.rows import whole_text
+from tidewater.llm.worker_state import kept_in_worker
 
 # Tags of words.  A clause is a run of words between punctuation marks.
 INSULT, THREAT, TARGET, DENIAL, REPORT, WORD, BREAK = "IKYNR-."
@@ -119,8 +120,12 @@ class ToxicityModel:
     words: frozenset[str] = frozenset()
 
 
-@lru_cache(maxsize=1)
 def tagger(stems: frozenset[str], words: frozenset[str]):
+    """The lexical transducer of this Python worker."""
+    return kept_in_worker(("toxicity", stems, words), lambda: new_tagger(stems, words))
+
+
+def new_tagger(stems: frozenset[str], words: frozenset[str]):
     """The lexical transducer: tags of a piece of text between white space."""
     known = {word: tag for tag, words in LEXICON.items() for word in words.split()}
     lengths = sorted({len(s) for s in stems})
