@@ -85,3 +85,18 @@ def test_run_report_command(spark, tmp_path, capsys):
     run(["run-report", "--runs-dir", str(tmp_path / "runs"), "--output-root", str(tmp_path / "reports")], spark)
     out = capsys.readouterr().out
     assert "Runs found: 1" in out and "Runs included: 1" in out and "2.5" in out
+
+
+def test_movements_audit_and_named_datasets(spark, sf0001, tmp_path, capsys):
+    base, trips = str(tmp_path / "base"), str(tmp_path / "trips")
+    run(["preprocess", "--input", f"{sf0001}/position_reports.parquet", "--input-format", "parquet",
+         "--output-base", base], spark)
+    assert run(["verify", "--output-base", base], spark) == 0
+    for command in ("trips", "encounters", "density", "moves"):
+        assert run([command, "--input", f"{base}/clean", "--output", f"{trips}/{command}"], spark) == 0
+    assert spark.read.parquet(f"{trips}/trips").count() > 0
+    capsys.readouterr()
+    listing = f"{sf0001}/storage_listing.parquet"
+    run(["size-profile", "--listing", listing, "--dataset", "/ais/raw", "--dataset", "/none"], spark)
+    printed = capsys.readouterr().out
+    assert "/none" in printed and "false" in printed

@@ -7,6 +7,10 @@
     stats        filtered grouped statistics
     run-report   benchmark run-log folders -> run table and group summary exports
     size-profile directory sizes of a storage folder, or of a listing table
+    verify       audit of a cleaning job's output base against its quality report
+    positions    each vessel's latest position, from files landed in a folder (restartable)
+    trips, encounters, density, moves
+                 vessel movements, from a clean dataset to a Parquet folder
 
 The master, shuffle partitions and other settings come from ``spark-submit``.
 """
@@ -19,10 +23,14 @@ import sys
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.operators.encounters import MAX_DISTANCE_M, MAX_TIME_MS, vessel_encounters
 from tidewater.operators.filters import PositionFilters, split_list
 from tidewater.operators.runs import run_summary
-from tidewater.operators.storage import directory_profile
+from tidewater.operators.storage import dataset_profiles, directory_profile
+from tidewater.operators.tracks import MAX_GAP_MS, MAX_SPEED_KNOTS, implausible_moves, vessel_trips
+from tidewater.operators.traffic import traffic_density
 from tidewater.plans.analytics import count_job, show_job, stats_job
+from tidewater.plans.audit import verify_outputs
 from tidewater.plans.preprocess import preprocess
 from tidewater.plans.run_report import run_report
 from tidewater.sources.positions import (
@@ -35,6 +43,7 @@ from tidewater.sources.listing import read_storage_listing
 from tidewater.sources.runlogs import read_run_iterations, read_run_metadata, read_run_summaries
 from tidewater.sources.sinks import read_clean
 from tidewater.streaming.ingest import ingest_landed_files
+from tidewater.streaming.positions import track_latest_positions
 
 
 def _add_input(parser: argparse.ArgumentParser, help_text: str) -> None:
@@ -67,6 +76,15 @@ def _filters(args: argparse.Namespace) -> PositionFilters:
     )
 
 
+#: Commands that turn a clean dataset into a new one.
+MOVEMENTS = {
+    "trips": "Tracks split at long silences",
+    "encounters": "Pairs of vessels that came close to each other",
+    "density": "Reports and vessels per month and map cell",
+    "moves": "Successive positions too far apart for the time between them",
+}
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidewater", description=__doc__.split("\n\n")[0])
     parser.add_argument("--input", default=None, help="Input path (may also follow the command)")
@@ -121,9 +139,42 @@ def build_parser() -> argparse.ArgumentParser:
     prof = sub.add_parser("size-profile", help="Directory sizes below a storage folder")
     prof.add_argument("--root", help="Folder to list")
     prof.add_argument("--listing", help="Parquet table (path, is_dir, length) instead of a folder")
+    prof.add_argument("--dataset", action="append", default=[], help="Only this dataset path; repeatable")
+
+    verify = sub.add_parser("verify", help="Audit an output base; changes nothing")
+    verify.add_argument("--output-base", required=True)
+
+    latest = sub.add_parser("positions", help="Latest position of every vessel")
+    latest.add_argument("--landing", required=True)
+    latest.add_argument("--landing-format", choices=["csv", "parquet"], default="csv")
+    latest.add_argument("--output", required=True, help="Folder that holds the fleet's positions")
+    latest.add_argument("--checkpoint", required=True, help="Durable folder for the job's state")
+    latest.add_argument("--as-of", type=int, help="Leave out later reports (epoch ms)")
+
+    for name, text in MOVEMENTS.items():
+        job = sub.add_parser(name, help=text)
+        _add_input(job, "Clean dataset folder")
+        job.add_argument("--output", required=True, help="Parquet folder to write")
+        if name == "trips":
+            job.add_argument("--max-gap-ms", type=int, default=MAX_GAP_MS, help="Longest silence within a trip")
+        elif name == "encounters":
+            job.add_argument("--max-time-ms", type=int, default=MAX_TIME_MS)
+            job.add_argument("--max-distance-m", type=float, default=MAX_DISTANCE_M)
+        elif name == "moves":
+            job.add_argument("--max-speed", type=float, default=MAX_SPEED_KNOTS, help="Fastest plausible move in knots")
     return parser
 
 
+def _movements(clean: DataFrame, args: argparse.Namespace) -> DataFrame:
+    if args.command == "trips":
+        return vessel_trips(clean, args.max_gap_ms)
+    if args.command == "encounters":
+        return vessel_encounters(clean, args.max_time_ms, args.max_distance_m)
+    if args.command == "moves":
+        return implausible_moves(clean, args.max_speed)
+    return traffic_density(clean)
+
+
 def _raw_input(spark: SparkSession, args: argparse.Namespace):
     if args.input_format == "csv":
         return read_position_csv(spark, args.input, args.exclude_file_regex)
@@ -157,7 +208,7 @@ def show_all(df: DataFrame) -> None:
 def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = build_parser()
     args = parser.parse_args(argv)
-    if args.command in ("preprocess", "count", "show", "stats") and not args.input:
+    if args.command in ("preprocess", "count", "show", "stats", *MOVEMENTS) and not args.input:
         parser.error(f"{args.command} needs --input")
     spark = spark or _session(args)
     if args.shuffle_partitions:
@@ -218,7 +269,25 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
         show_all(report.groups)
     elif args.command == "size-profile":
         listing = spark.read.parquet(args.listing) if args.listing else read_storage_listing(spark, args.root)
-        show_all(directory_profile(listing).orderBy("path"))
+        profile = dataset_profiles(listing, args.dataset) if args.dataset else directory_profile(listing)
+        show_all(profile.orderBy("path"))
+    elif args.command == "verify":
+        checks = verify_outputs(spark, args.output_base)
+        show_all(checks)
+        return int(checks.filter("NOT passed").count() > 0)
+    elif args.command == "positions":
+        fleet = track_latest_positions(
+            spark,
+            args.landing,
+            args.output,
+            args.checkpoint,
+            as_of=args.as_of,
+            source_format=args.landing_format,
+            source_column=None if args.landing_format == "csv" else "source_file",
+        )
+        print(f"Vessels: {fleet.count()}")
+    elif args.command in MOVEMENTS:
+        _movements(read_clean(spark, args.input), args).write.mode("overwrite").parquet(args.output)
     return 0
 
 
