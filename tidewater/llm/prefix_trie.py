@@ -166,7 +166,7 @@ def turn_paths(turns: DataFrame, conversations: DataFrame, segment: int) -> Data
     placed = placed.select(
         "conv_id", "depth", "turns", "n_bytes", "said", F.expr(f"depth div {segment}").alias("segment"),
         F.xxhash64("depth", "said").alias("x"), F.xxhash64("said", "depth").alias("y"),
-    )
+    )
     # Digests of a segment start from the turns of earlier segments.
     earlier = Window.partitionBy("conv_id").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("conv_id", "segment").agg(F.bit_xor("x").alias("x0"), F.bit_xor("y").alias("y0"))
@@ -231,7 +231,7 @@ def prefix_trie(
         "conv_id", F.expr(f"depth div {segment}").alias("segment"), "depth", *NODE, *PARENT,
         (F.col("n_ends") == F.col("n_convs")).cast("long").alias("leaves"),
         ((F.col("n_convs") - 1) * F.col("n_bytes")).alias("saved"),
-    )
+    )
     # What lies deeper than a segment counts for the last node of the segment.
     later = Window.partitionBy("conv_id").orderBy("segment").rowsBetween(1, Window.unboundedFollowing)
     totals = own.groupBy("conv_id", "segment").agg(F.sum("leaves").alias("leaves"), F.sum("saved").alias("saved"))

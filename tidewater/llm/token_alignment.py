@@ -193,7 +193,7 @@ class TokenizerPair:
         return Aligned(
             per_word(in_a), per_word(in_b), per_word(np.ones(len(cuts))), per_word(in_a * in_b),
             links, times_a[left] * times_b[partner], np.bincount(word[group[left]], minlength=len(words)), spelt,
-        )
+        )
 
     def block_words(self, words: list[str]) -> np.ndarray:
         """The place in ``aligned`` of each distinct word of a block; encodes those not remembered."""
