@@ -27,6 +27,9 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import NFC, Lowercase, Sequence
+from tokenizers.pre_tokenizers import Split
 
 from tidewater.llm.worker_state import kept_in_worker
 
@@ -40,10 +43,20 @@ WORD_END = "</w>"
 #: White space as Unicode defines it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
+#: The same for characters that are newer than Python's Unicode tables, by those of ``tokenizers``.
+NEWER_FORMS = Sequence([NFC(), Lowercase()])
+NEWER_WORDS = Split(Regex(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"), "removed", invert=True)
 WHITE_SPACE = regex.compile(rf"[{SPACE}]+")
 SEPARATORS = regex.compile("[\\x1c-\\x1f]")
 
 
+def words_of(piece: str) -> list[str]:
+    """The words of a piece of lower-case text without white space."""
+    if piece.isascii() or "Cn" not in map(unicodedata.category, piece):
+        return WORDS.findall(piece)
+    return [word for word, _ in NEWER_WORDS.pre_tokenize_str(NEWER_FORMS.normalize_str(piece))]
+
+
 def byte_letters() -> list[str]:
     """The visible character that stands for each byte in a byte-level vocabulary."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -228,7 +241,7 @@ class Encoder:
 
     def learn(self, pieces: list[str]) -> None:
         """Encode pieces by way of their distinct words."""
-        split = [WORDS.findall(piece) for piece in pieces]
+        split = [words_of(piece) for piece in pieces]
         words = list(set(chain.from_iterable(split)))
         encoded = dict(zip(words, self.vocabulary.encode_words(words)))
         self.add(pieces, [[i for word in own for i in encoded[word]] for own in split])
