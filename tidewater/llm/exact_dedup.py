@@ -2,7 +2,8 @@
 
 A group of equal texts may hold a large share of all rows.  Equal texts are
 therefore combined first where they lie (the map side of the first
-aggregation), then per digest and salt, and last over the salts of a digest.
+aggregation), then per digest and salt, and last over the salts of a digest.  The
+result goes back to the members of a group by digest and salt.
 Every stage groups by the digest *and* the full text, so a digest only finds
 candidates and never decides that two texts are equal.
 """
@@ -17,17 +18,16 @@ from tidewater.llm.rows import ascii_lower, whole_text
 SALTS = 64
 
 
-def distinct_texts(rows: DataFrame, salts: int = SALTS) -> DataFrame:
-    """One row per distinct ``content``: its ``digest``, ``check``, ``keep_id`` and ``group_size``.
+def distinct_texts(rows: DataFrame) -> DataFrame:
+    """One row per distinct ``content``: its ``digest``, ``check``, ``keep_id``, ``group_size`` and the ``salts`` it has.
 
-    ``rows`` holds ``doc_id``, ``content``, ``digest`` and ``check``.
+    ``rows`` holds ``doc_id``, ``content``, ``digest``, ``check`` and ``salt``.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
-    per_salt = salted.groupBy("digest", "check", "salt", "content").agg(
+    per_salt = rows.groupBy("digest", "check", "salt", "content").agg(
         F.max("doc_id").alias("winner"), F.count(F.lit(1)).alias("copies")
     )
     return per_salt.groupBy("digest", "check", "content").agg(
-        F.max("winner").alias("keep_id"), F.sum("copies").alias("group_size")
+        F.max("winner").alias("keep_id"), F.sum("copies").alias("group_size"), F.collect_set("salt").alias("salts")
     )
 
 
@@ -61,11 +61,17 @@ def exact_duplicates(
         "*",
         (sha if digest is None else digest).alias("digest"),
         F.xxhash64("content").alias("check"),
+        F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("short").alias("salt"),
     )
     groups = (
-        distinct_texts(rows, salts)
+        distinct_texts(rows)
         .groupBy("digest", "check")
-        .agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"), F.count(F.lit(1)).alias("n"))
+        .agg(
+            F.max("keep_id").alias("keep_id"),
+            F.max("group_size").alias("group_size"),
+            F.count(F.lit(1)).alias("n"),
+            F.first("salts").alias("salts"),
+        )
         .select(
             "digest",
             "check",
@@ -73,10 +79,12 @@ def exact_duplicates(
             F.when(F.col("n") == 1, F.col("group_size"))
             .otherwise(F.raise_error(F.lit("two different texts share a digest and a check value")).cast("long"))
             .alias("group_size"),
+            # One row for each salt, so that the members of a large group find it in as many tasks.
+            F.explode("salts").alias("salt"),
         )
     )
-    members = rows.select("doc_id", "digest", "check", *([] if digest is None else [sha.alias("sha")]))
-    return members.join(groups, ["digest", "check"]).select(
+    members = rows.select("doc_id", "digest", "check", "salt", *([] if digest is None else [sha.alias("sha")]))
+    return members.join(groups, ["digest", "check", "salt"]).select(
         "doc_id",
         "keep_id",
         "group_size",
