@@ -13,6 +13,9 @@ piece of the Burrows-Wheeler transform of the collection; sorting them stably
 gives the new order, and the common prefixes of neighbours follow from the old
 ones.  Neighbours that share ``width`` symbols mark a repeated window.
 
+In text that repeats within itself at short steps, such as a long row of dashes,
+every window is a run by itself.  Equal strings that overlap travel as one.
+
 Strings reach the buckets through Spark's shuffle files, which are written and
 read in sequence; a round holds one column in memory besides the strings.
 """
@@ -23,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +64,27 @@ def packed_runs(data: np.ndarray, borders: np.ndarray, width: int) -> tuple[np.n
     return window[first], np.diff(np.append(first, len(window))), place[first], hashes[place[first]]
 
 
+def chained(data: np.ndarray, borders: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which strings to send, and where the copies that overlap or touch each one end.
+
+    String i holds ``size[i]`` bytes from ``first[i]``.  Equal ones of a text that follow each other without a gap are a
+    chain, and only its first is sent.
+    """
+    stop = first + size
+    hashes = stretch_hashes(running_sums(BYTE_VALUES[data]), first, stop)
+    text = np.searchsorted(borders, first, side="right")
+    order = np.lexsort((first, hashes, size, text))
+    a, b = order[:-1], order[1:]
+    linked = (hashes[a] == hashes[b]) & (size[a] == size[b]) & (text[a] == text[b]) & (first[b] <= stop[a])
+    raw = data.tobytes()
+    for i in np.flatnonzero(linked).tolist():
+        linked[i] = raw[first[a[i]] : stop[a[i]]] == raw[first[b[i]] : stop[b[i]]]
+    heads = np.flatnonzero(np.append(True, ~linked)) if len(order) else np.zeros(0, np.int64)
+    ends = stop[order[np.append(heads[1:], len(order)) - 1]] if len(order) else stop
+    back = np.argsort(order[heads])
+    return order[heads][back], ends[back]
+
+
 def packed(docs: DataFrame, width: int, buckets: int) -> DataFrame:
     """``bucket`` and ``payload``: the strings of a batch of texts for one bucket, each string once."""
 
@@ -71,9 +96,11 @@ def packed(docs: DataFrame, width: int, buckets: int) -> DataFrame:
                 at += len(texts)
                 data, borders = text_bytes(texts)
                 first, count, place, gram = packed_runs(data, borders, width)
+                sent, end = chained(data, borders, first, count + width - 1)
+                first, count, place, gram = (x[sent] for x in (first, count, place, gram))
                 bucket = (mix(gram) % U64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                first, count, place, gram, bucket = (x[order] for x in (first, count, place, gram, bucket))
+                first, count, place, gram, bucket, end = (x[order] for x in (first, count, place, gram, bucket, end))
                 text = np.searchsorted(borders, first, side="right") - 1
                 raw = data.tobytes()
                 strings = [raw[a:b] for a, b in zip(first.tolist(), (first + count + width - 1).tolist())]
@@ -85,8 +112,9 @@ def packed(docs: DataFrame, width: int, buckets: int) -> DataFrame:
                         pa.array((first - borders[text]).astype(np.int32)),
                         pa.array((place - first).astype(np.int32)),
                         pa.array(gram.view(np.int64)),
+                        pa.array((end - borders[text]).astype(np.int32)),
                     ],
-                    names=["string", "doc_id", "text_key", "start", "anchor", "gram"],
+                    names=["string", "doc_id", "text_key", "start", "anchor", "gram", "end"],
                 )
                 cuts = np.flatnonzero(np.append(True, np.diff(bucket) != 0)) if len(bucket) else np.zeros(0, np.int64)
                 payloads = [frozen(rows.slice(a, b - a)) for a, b in zip(cuts, np.append(cuts[1:], len(bucket)))]
@@ -130,22 +158,23 @@ def repeated_windows(strings: list[bytes], anchors: np.ndarray, width: int) -> n
 def repeated_spans(payloads: list[bytes], width: int) -> pa.Table:
     """Spans of bytes, as in SPAN, covered by windows of one bucket that start more than once."""
     parts = [pa.ipc.open_stream(p).read_next_batch() for p in payloads]
-    doc, key, start, anchor, gram = (np.concatenate([p.column(c).to_numpy() for p in parts]) for c in range(1, 6))
+    doc, key, start, anchor, gram, end = (np.concatenate([p.column(c).to_numpy() for p in parts]) for c in range(1, 7))
     string = pa.chunked_array([p.column(0).cast(pa.binary()) for p in parts])
+    size = pc.binary_length(string).to_numpy()
     # Rows that agree in all name one place of one document.
     place = np.lexsort((start, key, doc))
     new = np.append(True, (np.diff(start[place]) != 0) | (np.diff(key[place]) != 0) | (np.diff(doc[place]) != 0))
     rows = np.sort(place[new])
-    # A minimiser that stands once heads no repeated window.
+    # A minimiser that stands once heads no repeated window, unless a chain of equal strings was sent as one.
     _, value, times = np.unique(gram[rows], return_inverse=True, return_counts=True)
-    rows = rows[times[value] > 1]
+    rows = rows[(times[value] > 1) | (end[rows] - start[rows] > size[rows])]
     out = {name: [] for name in ("doc_id", "text_key", "start", "stop")}
     if len(rows):
-        doc, key, start, anchor = doc[rows], key[rows], start[rows], anchor[rows]
+        doc, key, start, anchor, end, size = (x[rows] for x in (doc, key, start, anchor, end, size))
         codes = string.take(pa.array(rows)).combine_chunks().dictionary_encode()
         codes = codes.combine_chunks() if isinstance(codes, pa.ChunkedArray) else codes
         which, texts = codes.indices.to_numpy(), codes.dictionary.to_pylist()
-        copies = np.bincount(which, minlength=len(texts))
+        copies = np.bincount(which, 1 + (end - start > size), minlength=len(texts))
         anchors = np.zeros(len(texts), np.int64)
         anchors[which] = anchor
         found = repeated_windows(texts, anchors, width)
@@ -158,12 +187,12 @@ def repeated_spans(payloads: list[bytes], width: int) -> pa.Table:
                 cut = np.flatnonzero(np.diff(at) != 1)
                 spans = list(zip(at[np.append(0, cut + 1)].tolist(), (at[np.append(cut, len(at) - 1)] + width).tolist())) if len(at) else []
             texts[i] = spans
-        for d, k, s, w in zip(doc.tolist(), key.tolist(), start.tolist(), which.tolist()):
+        for d, k, s, e, w in zip(doc.tolist(), key.tolist(), start.tolist(), end.tolist(), which.tolist()):
             for a, b in texts[w]:
                 out["doc_id"].append(d)
                 out["text_key"].append(k)
                 out["start"].append(s + a)
-                out["stop"].append(s + b)
+                out["stop"].append(e if copies[w] > 1 else s + b)
     types = {"doc_id": pa.int64(), "text_key": pa.int64(), "start": pa.int32(), "stop": pa.int32()}
     return pa.table({name: pa.array(values, types[name]) for name, values in out.items()})
 
