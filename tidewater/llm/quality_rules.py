@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.rows import ascii_lower, whole_text
+from tidewater.llm.rows import LOWER, UPPER, ascii_lower, whole_text
+from tidewater.session import new_scratch_folder
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -75,14 +76,14 @@ def without_lines(text: Column, keys: Column) -> Column:
 
 
 def base_measures(docs: DataFrame) -> DataFrame:
-    """Measures of each ``text`` by itself, which stays; ``docs`` holds ``doc_id`` and ``text``."""
+    """Measures of each ``text`` by itself, which stays; ``docs`` holds ``doc_id``, ``text`` and ``host``."""
     text = F.col("text")
     blank = F.translate(text, SPACES, "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES, "") != "")
     return docs.select(
         "doc_id",
         "text",
-        F.xxhash64("text").alias("text_key"),
+        "host",
         let(words_of(text), lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_window_words(w).cast("long").alias("r"))).alias("w"),
         F.char_length(blank).cast("long").alias("word_chars"),
         (F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -90,7 +91,7 @@ def base_measures(docs: DataFrame) -> DataFrame:
     ).select(
         "doc_id",
         "text",
-        "text_key",
+        "host",
         F.col("w.n").alias("n_words"),
         "word_chars",
         "n_symbols",
@@ -99,19 +100,33 @@ def base_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def shared_lines(per_doc: DataFrame, max_docs: int | None) -> DataFrame:
-    """``h`` and ``l``: host and key of each line above ``max_docs``, or above the limit that suits the size of its host."""
-    counts = (
-        per_doc.select("host", "line_key", "text_key")
+def line_keys(text: Column) -> Column:
+    """The :func:`line_key` of each line of ``text`` that has words."""
+    # Translated as a whole: capitals have a partner, white space within lines has none and goes.
+    lines = F.split(F.translate(text, UPPER + SPACES.replace("\n", ""), LOWER), "\n")
+    return F.transform(F.array_remove(lines, ""), lambda line: F.xxhash64(F.translate(line, "0123456789", "")))
+
+
+def shared_lines(docs: DataFrame, max_docs: int | None) -> DataFrame:
+    """``h`` and ``host_keys``: keys of a host's lines above ``max_docs``, or above the limit that suits its size.
+
+    A host's documents are counted by different texts, so copies of one text do not make its lines boilerplate.
+    """
+    # Written once, since both the lines and the texts of a host are counted: one small row for each line.
+    per_text = (
+        docs.select("host", F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(line_keys(F.col("text")))).alias("line_key"))
         .distinct()
-        .groupBy(F.col("host").alias("h"), F.col("line_key").alias("l"))
+        .checkpoint()
+    )
+    counts = (
+        per_text.groupBy(F.col("host").alias("h"), F.col("line_key").alias("l"))
         .count()
         .filter(F.col("count") > (MIN_LINE_DOCS if max_docs is None else max_docs))
     )
     if max_docs is None:
         # Smaller hosts have the least limit, so only large ones are looked up.
         large = (
-            per_doc.select("host", "text_key")
+            per_text.select("host", "text_key")
             .distinct()
             .groupBy("host")
             .agg((MAX_LINE_SHARE * F.count("*")).alias("limit"))
@@ -120,32 +135,7 @@ def shared_lines(per_doc: DataFrame, max_docs: int | None) -> DataFrame:
         counts = counts.join(large, F.col("h").eqNullSafe(F.col("host")), "left").filter(
             F.col("limit").isNull() | (F.col("count") > F.col("limit"))
         )
-    return counts.select("h", "l")
-
-
-def boilerplate_words(docs: DataFrame, max_docs: int | None) -> DataFrame:
-    """``d``, ``t``, ``n_removed`` and ``line_keys``: words and keys of a document's lines above the limit of its host.
-
-    ``d`` and ``t`` are the document's id and text key.  A host's documents are counted by different texts, so copies of
-    one text do not make its lines boilerplate.
-    """
-    lines = docs.select(
-        "doc_id", "host", F.xxhash64("text").alias("text_key"), F.explode(F.split("text", "\n")).alias("line")
-    ).select(
-        "doc_id",
-        "host",
-        "text_key",
-        line_key(F.col("line")).alias("line_key"),
-        F.size(words_of(F.col("line"))).alias("n"),
-    ).filter("n > 0")
-    # Written once, since both the limits and the removal need it: one small row for each line.
-    per_doc = lines.groupBy("host", "line_key", "text_key", "doc_id").agg(F.sum("n").alias("n")).checkpoint()
-    above = shared_lines(per_doc, max_docs)
-    return (
-        per_doc.join(above, F.col("host").eqNullSafe(F.col("h")) & (F.col("line_key") == F.col("l")))
-        .groupBy(F.col("doc_id").alias("d"), F.col("text_key").alias("t"))
-        .agg(F.sum("n").alias("n_removed"), F.collect_set("line_key").alias("line_keys"))
-    )
+    return counts.groupBy("h").agg(F.collect_set("l").alias("host_keys"))
 
 
 def quality_rules(
@@ -174,14 +164,23 @@ def quality_rules(
         whole_text(text_column).alias("text"),
         F.col(host_column).cast("string").alias("host"),
     )
-    base = base_measures(rows)
-    removed = boilerplate_words(rows, max_docs_per_line)
+    # Read back from files, so that Spark knows the size and broadcasts the table only if it is small.
+    folder = new_scratch_folder(docs.sparkSession, "shared_lines")
+    shared_lines(rows, max_docs_per_line).write.parquet(folder)
+    shared = docs.sparkSession.read.parquet(folder)
+    own = F.array_intersect(line_keys(F.col("text")), F.col("host_keys"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (
-        base.join(removed, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("t")), "left")
+        base_measures(rows)
+        .join(shared, F.col("host").eqNullSafe(F.col("h")), "left")
+        .withColumn("line_keys", F.when(F.col("host_keys").isNotNull(), own))
+        .withColumn("line_keys", F.when(F.size("line_keys") > 0, F.col("line_keys")))
         .withColumn("kept_text", without_lines(F.col("text"), F.col("line_keys")))
-        .drop("d", "t", "text", "text_key", "line_keys")
-        .withColumn("n_removed", F.coalesce("n_removed", F.lit(0)))
+        .withColumn(
+            "n_removed",
+            F.when(F.col("line_keys").isNull(), 0).otherwise(F.col("n_words") - F.size(words_of(F.col("kept_text")))).cast("long"),
+        )
+        .drop("h", "host", "host_keys", "text", "line_keys")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("n_removed") <= max_removed_share * F.col("n_words")))
     )
