@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -16,7 +17,7 @@ from tidewater.llm.license_scan import scan_licenses
 from tidewater.llm.mixing import mix_sources, poisson_count
 from tidewater.llm.near_dedup import near_duplicates, rare_pairs
 from tidewater.llm.quality_rules import quality_rules
-from tidewater.llm.suffix_dedup import remove_repeated_strings
+from tidewater.llm.suffix_dedup import packed, remove_repeated_strings
 from tidewater.llm.toxicity import ToxicityModel, fit_toxicity, match_counts, toxicity_score
 from tidewater.llm.window_dedup import remove_repeated_windows
 
@@ -134,6 +135,28 @@ def test_repeated_strings(docs, empty):
     assert remove_repeated_strings(empty).count() == 0
 
 
+def test_text_that_repeats_at_short_steps_is_packed_once(spark):
+    texts = ["-" * 1_000_000, "ab" * 100_000 + "end", "-" * 400, "xyz" * 133 + "x", "xyz" * 140 + "?" + "xyz" * 140]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sizes = packed(rows.withColumn("text_key", F.xxhash64("text")), 400, 8).agg(F.sum(F.length("payload"))).first()
+    assert sizes[0] < 20_000
+    found = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_strings(rows).collect()}
+    assert found == {0: (1_000_000, 1, b""), 1: (200_000, 1, b"end"), 2: (400, 1, b""), 3: (400, 1, b""), 4: (840, 2, b"?")}
+
+
+def test_base_measures_match_a_plain_count(docs):
+    for row in quality_rules(docs).collect():
+        text = TEXTS[row.doc_id] or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = Counter(zip(words, words[1:], words[2:]))
+        again = {j for k in range(len(words) - 2) if windows[tuple(words[k : k + 3])] > 1 for j in range(k, k + 3)}
+        symbols = sum(text.count(c) for c in "#*$%&|<>")
+        wanted = len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(again)
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == wanted
+        assert row.base_failed == (len(words) < 50 or 2 * len(again) > len(words))
+
+
 def test_quality_measures(docs, empty):
     rows = {r.doc_id: r for r in quality_rules(docs).collect()}
     assert len(rows) == len(TEXTS)
@@ -201,6 +224,8 @@ def test_bpe_matches_the_library(docs, empty):
     path = vocabulary_path("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
     odd = [(100, "Don't <|endoftext|> ΑΣ x²½ ①\x1c\x85 é 漢字 😀!!! _a_ " + "ab!" * 300, "s", "", "", 0)]
+    # Unassigned characters, and some that only newer Unicode tables hold.
+    odd.append((101, " ".join(f"a{chr(c)}b!{chr(c)}" for c in (0x558, 0x58B, 0x208F, 0x1C89, 0xA7CB, 0xA7CE, 0x10D50, 0x16EA0)), "s", "", "", 0))
     rows = docs.union(docs.sparkSession.createDataFrame(odd, SCHEMA)).withColumn("ids", encode(F.col("text"), path))
     for row in rows.withColumn("back", decode(F.col("ids"), path)).collect():
         ids = library.encode(row.text or "", add_special_tokens=False).ids
@@ -214,6 +239,19 @@ def test_clause_grammar():
     assert match_counts("She said he is an idiot") == [0, 0, 0, 0, 1]
     assert match_counts("I will kill you") == [0, 0, 1, 0, 0]
     assert match_counts("A quiet day.") == [0] * 5
+    assert match_counts("You idiot, idiot, idiot moron clown.") == [2, 1, 0, 0, 0]
+
+
+def test_the_clause_decides_and_not_the_word(spark):
+    """Made-up texts that all hold the same insult: aimed at someone in toxic ones, denied or reported in clean ones."""
+    toxic, clean = ["you are an idiot", "they are idiots here"], ["you are not an idiot", "she said he is an idiot", "a fine day"]
+    texts = [(i, f"text {i}. {(toxic if i % 2 else clean)[i // 2 % (3 - i % 2)]}.", i % 2) for i in range(300)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = fit_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    insult, aimed, threat, denied, reported = model.weights
+    assert 0 <= denied <= insult <= aimed <= threat and 0 <= reported <= insult
+    held = spark.createDataFrame([("So he is an idiot.",), ("He is never an idiot.",), ("They wrote that he is an idiot.",)], "text string")
+    assert [r[0] >= 0.5 for r in held.select(toxicity_score(F.col("text"), model)).collect()] == [True, False, False]
 
 
 def test_toxicity_learns_from_labels(spark, empty):

@@ -4,8 +4,13 @@ A lexical transducer turns words into tags: insult, threat, target, negation,
 reported speech.  Four small transducers then rewrite the tag sequence of each
 clause.  They find threats against someone and insults aimed at someone, and
 set apart what is denied and what is only reported.  They are composed into
-one machine, which reads each text once.  Labelled texts supply the weight of
-each kind of match, and further insults in any language: whole words and stems.
+one machine, which reads each text once and gives each clause its gravest match.
+Clauses are scored, not words: more insults in one clause change nothing.
+
+Labelled texts supply the weight of each kind of clause, and further insults in
+any language: whole words and stems.  Whatever the labels say, a denied or
+reported insult never weighs more than an asserted one, and that never more than
+one aimed at someone or a threat.
 """
 
 from __future__ import annotations
@@ -29,6 +34,10 @@ INSULT, THREAT, TARGET, DENIAL, REPORT, WORD, BREAK = "IKYNR-."
 # Tags of matches, besides a plain INSULT.
 THREATENED, AIMED, DENIED, REPORTED = "TDnr"
 MATCHES = INSULT + AIMED + THREATENED + DENIED + REPORTED
+#: The match that a clause is counted for, if it has several, is the first of these.
+GRAVEST = THREATENED + AIMED + INSULT + DENIED + REPORTED
+#: Weights are sums of steps that are never negative; each row names the kinds of match that take part in a step.
+STEPS = (MATCHES, INSULT + AIMED + THREATENED, AIMED + THREATENED, THREATENED)
 
 #: Words of each tag.
 LEXICON: Mapping[str, str] = {
@@ -46,10 +55,8 @@ STEM_LETTERS = (4, 7)
 #: and so many times the share of them that it has of the words of clean texts.
 STEM_WORDS = 10
 STEM_LIFT = 20.0
-MAX_STEMS = 1000
 #: A learnt word stands in so many times the share of toxic texts that it has of clean ones.
 WORD_LIFT = 35.0
-MAX_WORDS = 20_000
 #: Weights are fitted on texts whose own words were left out; texts are dealt to so many parts for that.
 FIT_PARTS = 4
 #: Labelled texts used to fit a grammar.
@@ -112,7 +119,7 @@ def clause_grammar() -> Transducer:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learnt insult stems, the weight of each kind of match in MATCHES, the bias, and learnt insults."""
+    """Learnt insult stems, the weight of each kind of clause in MATCHES, the bias, and learnt insults."""
 
     stems: frozenset[str] = frozenset()
     weights: tuple[float, ...] = (2.0, 3.0, 3.0, 0.5, 0.5)
@@ -143,7 +150,7 @@ def new_tagger(stems: frozenset[str], words: frozenset[str]):
 
 
 def match_counts(text: str, stems: frozenset[str] = frozenset(), words: frozenset[str] = frozenset()) -> list[int]:
-    """Number of matches of each kind in MATCHES."""
+    """Number of clauses of each kind in MATCHES, by their gravest match."""
     tags = "".join(map(tagger(stems, words), text.split()))
     if INSULT not in tags and THREAT not in tags:
         return [0] * len(MATCHES)
@@ -151,11 +158,12 @@ def match_counts(text: str, stems: frozenset[str] = frozenset(), words: frozense
     for tag in tags:
         state, out = arcs[state, tag]
         found.append(out)
-    return [found.count(match) for match in MATCHES]
+    clauses = [next((match for match in GRAVEST if match in clause), "") for clause in "".join(found).split(BREAK)]
+    return [clauses.count(match) for match in MATCHES]
 
 
 def clause_features(text: Column, stems: frozenset[str], words: frozenset[str]) -> Column:
-    """``array<double>``: log(1 + matches) of each kind in MATCHES."""
+    """``array<double>``: log(1 + clauses) of each kind in MATCHES."""
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
@@ -207,8 +215,6 @@ def learn_stems(sample: DataFrame) -> frozenset[str]:
         .groupBy(F.expr("left(word, n)").alias("stem"))
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
         .filter((F.col("toxic") >= STEM_WORDS) & (F.col("toxic") >= ratio * F.col("clean")))
-        .orderBy(F.desc("toxic"), "stem")
-        .limit(MAX_STEMS)
         .collect()
     )
     stems = {row["stem"] for row in found}
@@ -236,10 +242,8 @@ def learn_words(sample: DataFrame) -> list[frozenset[str]]:
     found = (
         texts.select(F.explode(F.array_distinct(words)).alias("word"), "toxic", "part")
         .groupBy("word")
-        .agg(F.array(*map(learnt, range(-1, FIT_PARTS))).alias("learnt"), F.sum("toxic").alias("n"))
+        .agg(F.array(*map(learnt, range(-1, FIT_PARTS))).alias("learnt"))
         .filter(F.array_contains("learnt", True))
-        .orderBy(F.desc("n"), "word")
-        .limit(MAX_WORDS)
         .collect()
     )
     return [frozenset(r["word"] for r in found if r["learnt"][k]) for k in range(FIT_PARTS + 1)]
@@ -256,6 +260,16 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int =
     return w
 
 
+def ordered_fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights of the kinds in MATCHES, and the bias last, in the order that STEPS lays down."""
+    steps = np.array([[match in step for match in MATCHES] for step in STEPS], dtype=float)
+    while True:
+        w = logistic_fit(x @ steps.T, y)
+        if not len(steps) or w[:-1].min() >= 0:
+            return np.append(w[:-1] @ steps, w[-1])
+        steps = np.delete(steps, int(w[:-1].argmin()), axis=0)
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_toxic: int = FIT_TOXIC, max_clean: int = FIT_CLEAN
 ) -> ToxicityModel:
@@ -279,7 +293,7 @@ def fit_toxicity(
         for k, others in enumerate(without)
         for row in sample.filter(F.col("part") == k).select(clause_features(F.col("text"), stems, others).alias("x"), "toxic").collect()
     ]
-    w = logistic_fit(np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows], dtype=float))
+    w = ordered_fit(np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows], dtype=float))
     # The sample holds toxic texts more often than the labels do.
     bias = w[-1] + math.log(totals[1] / taken[1]) - math.log(totals[0] / taken[0])
     return ToxicityModel(stems, tuple(float(v) for v in w[:-1]), float(bias), words)
