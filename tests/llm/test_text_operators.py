@@ -225,7 +225,7 @@ def test_bpe_matches_the_library(docs, empty):
     library = Tokenizer.from_file(path)
     odd = [(100, "Don't <|endoftext|> ΑΣ x²½ ①\x1c\x85 é 漢字 😀!!! _a_ " + "ab!" * 300, "s", "", "", 0)]
     # Unassigned characters, and some that only newer Unicode tables hold.
-    odd.append((101, " ".join(f"a{chr(c)}b!{chr(c)}" for c in (0x558, 0x58B, 0x208F, 0x1C89, 0xA7CB, 0xA7CE, 0x10D50, 0x16EA0)), "s", "", "", 0))
+    odd.append((101, "H\u0331\u208f " + " ".join(f"a{chr(c)}b!{chr(c)}" for c in (0x558, 0x58B, 0x208F, 0x1C89, 0xA7CB, 0xA7CE, 0x10D50, 0x16EA0)), "s", "", "", 0))
     rows = docs.union(docs.sparkSession.createDataFrame(odd, SCHEMA)).withColumn("ids", encode(F.col("text"), path))
     for row in rows.withColumn("back", decode(F.col("ids"), path)).collect():
         ids = library.encode(row.text or "", add_special_tokens=False).ids

@@ -28,7 +28,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Regex
-from tokenizers.normalizers import NFC, Lowercase, Sequence
+from tokenizers.normalizers import Lowercase
 from tokenizers.pre_tokenizers import Split
 
 from tidewater.llm.worker_state import kept_in_worker
@@ -44,7 +44,7 @@ WORD_END = "</w>"
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
 #: The same for characters that are newer than Python's Unicode tables, by those of ``tokenizers``.
-NEWER_FORMS = Sequence([NFC(), Lowercase()])
+NEWER_CASES = Lowercase()
 NEWER_WORDS = Split(Regex(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"), "removed", invert=True)
 WHITE_SPACE = regex.compile(rf"[{SPACE}]+")
 SEPARATORS = regex.compile("[\\x1c-\\x1f]")
@@ -54,7 +54,7 @@ def words_of(piece: str) -> list[str]:
     """The words of a piece of lower-case text without white space."""
     if piece.isascii() or "Cn" not in map(unicodedata.category, piece):
         return WORDS.findall(piece)
-    return [word for word, _ in NEWER_WORDS.pre_tokenize_str(NEWER_FORMS.normalize_str(piece))]
+    return [word for word, _ in NEWER_WORDS.pre_tokenize_str(NEWER_CASES.normalize_str(piece))]
 
 
 def byte_letters() -> list[str]:
