@@ -11,6 +11,7 @@ from tidewater.operators.quality import (
     flag_duplicates_by_join,
     quality_summary,
     quarantine_split,
+    split_repeated,
     with_copy_count,
 )
 from tidewater.plans import catalog
@@ -123,3 +124,12 @@ def test_hot_record_with_nan_and_null_fields(spark):
     assert {r["copies"] for r in with_copy_count(raw).filter(F.isnan("lon")).collect()} == {5000}
     kept = split.filter(F.isnan("lon") & ~F.col("duplicate_row")).collect()
     assert len(kept) == 1 and kept[0][SOURCE_FILE] == "f0"
+
+
+def test_single_records_are_not_shuffled(spark):
+    raw = _hot_input(spark)
+    single, repeated = split_repeated(raw)
+    assert single.unionAll(repeated).count() == raw.count()
+    assert single.count() > 2900 and single.groupBy(*RAW_FIELDS).count().filter("count > 1").isEmpty()
+    annotated = annotate_quality(raw, keep_row_id=True)
+    assert _flags(annotated) == _flags(flag_duplicates_by_join(raw))

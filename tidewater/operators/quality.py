@@ -6,6 +6,11 @@ Rows equal on the seven raw fields (NULL equal to NULL, NaN equal to NaN) are
 copies; all copies but one are flagged ``duplicate_row``.  The copy kept is the
 one with the smallest ``(_source_file, _row_id)``.
 
+Most records arrive once, and their rows need no comparison.  Only the hash of
+every record is grouped; hashes found twice or more are noted in a bitmap of
+fixed size, and rows that it rules out are never shuffled.  The others, copies
+and a few single ones, are compared in full.
+
 One junk record may repeat across a third of the input, so copies are ranked in
 two steps.  First the copies of a record are dealt out at random into up to
 ``DEALT_GROUPS`` groups, and each group finds its first copy.  Then the first
@@ -45,6 +50,31 @@ def hard_reason_names(rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> list[st
 
 # Groups into which the copies of one record are dealt.
 DEALT_GROUPS = 10_000
+# Bits of the bitmap of repeated records, 64 to a row.
+RECORD_SLOTS = 1 << 24
+
+
+def split_repeated(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose seven raw fields stand in no other row, and the rest.
+
+    The rest holds all copies, and single rows that share a slot of the bitmap
+    with them.  What is broadcast does not grow with the input.
+    """
+    record = F.xxhash64(*RAW_FIELDS)
+    repeated = rows.groupBy(record.alias("_record")).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+
+    def place(record: Column) -> dict[str, Column]:
+        slot = F.pmod(record, F.lit(RECORD_SLOTS))
+        return {"_slots": F.shiftright(slot, 6), "_bit": F.pmod(slot, F.lit(64)).cast("int")}
+
+    bitmap = (
+        repeated.withColumns(place(F.col("_record")))
+        .groupBy("_slots")
+        .agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    )
+    placed = rows.withColumns(place(record)).join(F.broadcast(bitmap), "_slots", "left")
+    found = F.coalesce(F.getbit("_bits", F.col("_bit")) == 1, F.lit(False))
+    return placed.filter(~found).select(*rows.columns), placed.filter(found).select(*rows.columns)
 
 
 def kept_copy_ids(raw: DataFrame) -> DataFrame:
@@ -110,7 +140,9 @@ def annotate_quality(
     one never-NULL flag per rule, ``quarantine_reason_codes`` (failed hard rules
     in rule order, duplicate last) and ``quality_has_soft_issues``.
     """
-    return apply_rules(flag_duplicates(raw), rules, keep_row_id)
+    single, repeated = split_repeated(raw)
+    flagged = single.withColumn(DUPLICATE_FLAG, F.lit(False)).union(flag_duplicates(repeated))
+    return apply_rules(flagged, rules, keep_row_id)
 
 
 def hard_failure(rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> Column:
@@ -186,12 +218,14 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
 def with_copy_count(raw: DataFrame) -> DataFrame:
     """Add ``copies``: how many rows hold exactly this row's seven raw fields.
 
-    Copies are counted before they are shuffled; adaptive execution splits the
-    join where one record has very many of them.
+    Only records that may have copies are shuffled.  Copies are counted before
+    that; adaptive execution splits the join where one record has very many.
     """
-    counts = raw.groupBy(*[F.col(c).alias(f"_of_{c}") for c in RAW_FIELDS]).agg(F.count(F.lit(1)).alias("copies"))
+    single, repeated = split_repeated(raw)
+    counts = repeated.groupBy(*[F.col(c).alias(f"_of_{c}") for c in RAW_FIELDS]).agg(F.count(F.lit(1)).alias("copies"))
     same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in RAW_FIELDS]
-    return raw.join(counts, same).drop(*[f"_of_{c}" for c in RAW_FIELDS])
+    counted = repeated.join(counts, same).drop(*[f"_of_{c}" for c in RAW_FIELDS])
+    return single.withColumn("copies", F.lit(1).cast("bigint")).union(counted)
 
 
 def quality_by_source_file(annotated: DataFrame, rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> DataFrame:

@@ -40,6 +40,7 @@ from tidewater.sources.sinks import (
     is_stream_output,
     literal_rows,
     normalize_mode,
+    summary_schema_for,
     write_clean,
     write_quarantine,
     write_small,
@@ -78,7 +79,8 @@ def preprocess(
 ) -> PreprocessResult:
     """Run the cleaning job on ``raw`` (as returned by a ``tidewater.sources`` reader).
 
-    The input is read once; its annotated rows are kept until all outputs are written.
+    Repeated records are looked up first; then one pass flags all rows, and the
+    annotated rows are kept until all outputs are written.
     """
     mode = normalize_mode(mode)
     paths = OutputPaths(output_base.rstrip("/"))
@@ -96,8 +98,8 @@ def preprocess(
     annotated = annotate_quality(kept, rules).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counters = quality_summary(annotated, rules).first().asDict()
-        write_clean(clean_split(annotated, rules), paths.clean, mode)
         write_quarantine(quarantine_split(annotated, rules), paths.quarantine, mode)
+        write_clean(clean_split(annotated, rules), paths.clean, mode)
         names = list(counters)
         schema = SUMMARY_SCHEMA if names == SUMMARY_SCHEMA.names else summary_schema_for(names)
         summary = literal_rows(spark, [tuple(counters[n] for n in names)], schema)
@@ -119,10 +121,6 @@ def compact_row_ids(kept: DataFrame) -> DataFrame:
     return kept.withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
-def summary_schema_for(names: list[str]) -> StructType:
-    return StructType([StructField(n, LongType(), False) for n in names])
-
-
 def result_frame(spark: SparkSession, result: PreprocessResult) -> DataFrame:
     """One row: total, clean and quarantined counts."""
     return literal_rows(spark, [(result.total, result.clean, result.quarantine)], RESULT_SCHEMA)
