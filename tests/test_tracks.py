@@ -140,3 +140,13 @@ def test_no_reports_give_no_rows(spark):
     for operator in (vessel_trips, implausible_moves, vessel_encounters, traffic_density):
         assert operator(empty).count() == 0
     assert regular_tracks(empty, HOUR, HOUR).count() == 0
+
+
+def test_encounters_shuffle_numbers_instead_of_long_vessel_ids(spark):
+    # Made-up vessels with long ids; the smaller id comes first whatever the order of reports.
+    ids = ["b" * 64, "a" * 64, "B" * 64]
+    rows = [(v, 1530403200000 + i, 23.6, 37.9, 1.0, 2018, 7, "") for i, v in enumerate(ids)]
+    found = vessel_encounters(spark.createDataFrame(rows, SCHEMA))
+    assert {(r["vessel_a"][0], r["vessel_b"][0]) for r in found.collect()} == {("a", "b"), ("B", "a"), ("B", "b")}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "vessel_id" in line]
