@@ -88,3 +88,15 @@ def test_latest_positions_do_not_depend_on_the_order_of_files(spark, scratch, or
         "A": "(5, 2.0, 2.0, None, None, None)",
         "b": "(9, 1.0, 1.0, None, nan, 7.0)",
     }
+
+
+def test_latest_positions_need_no_state_beside_the_stored_fleet(spark, tmp_path):
+    # Made-up reports of two vessels; the second file has an older one and a new vessel.
+    fields = ["v1", 23.6, 37.9, 90.0, 10.0, 90.0]
+    landing = str(tmp_path / "landing")
+    for rows in ([(1000, *fields, "a.csv")], [(500, *fields, "b.csv"), (700, "v2", *fields[1:], "b.csv")]):
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMA.fields) + ", source_file string"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        fleet_now = track_latest_positions(spark, landing, str(tmp_path / "fleet"), str(tmp_path / "checkpoint"))
+    assert {(r["vessel_id"], r["timestamp"]) for r in fleet_now.collect()} == {("v1", 1000), ("v2", 700)}
+    assert not (tmp_path / "checkpoint" / "state").exists()

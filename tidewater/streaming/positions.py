@@ -1,9 +1,9 @@
 """The fleet's latest positions, kept current while position files land.
 
-A Structured Streaming aggregation holds one row per vessel in its state: the
-greatest clean report so far, compared by time first.  The greatest of a set
-doesn't depend on the order of files, on late or repeated ones, nor on restarts,
-which resume from the checkpoint.
+Every micro-batch takes the greatest clean report of each vessel, compared by
+time first, from its files and from the fleet as the batch before left it.  The
+greatest of a set doesn't depend on the order of files, on late or repeated
+ones, nor on restarts: a batch that runs again starts from the same fleet.
 
 After every micro-batch the whole fleet is written to one of two folders in
 turn, so that one complete result stays readable while the next is written.
@@ -86,14 +86,17 @@ def track_latest_positions(
     if as_of is not None:
         reports = reports.filter(F.col("timestamp") <= as_of)
 
-    def store(fleet: DataFrame, batch_id: int) -> None:
-        folder = _folders(output)[batch_id % 2]
-        fleet.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(folder)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        before, folder = _folders(output)[(batch_id - 1) % 2], _folders(output)[batch_id % 2]
+        known = latest_by_vessel(batch)
+        if batch_id:
+            fleet = spark.read.schema(STORED_SCHEMA).parquet(before).filter(F.col(BATCH) == batch_id - 1)
+            known = latest_by_vessel(known.union(fleet.select(*known.columns)))
+        known.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(folder)
 
     (
-        latest_by_vessel(valid_reports(reports, rules))
-        .writeStream.outputMode("complete")
-        .foreachBatch(store)
+        valid_reports(reports, rules)
+        .writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
