@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from tidewater.operators.quality import REASON_CODES, hard_reason_names
+from tidewater.operators.quality import REASON_CODES, hard_reason_names, split_repeated
 from tidewater.schemas import RAW_FIELDS
 from tidewater.session import hadoop_path_exists
 from tidewater.sources.sinks import (
@@ -39,8 +39,11 @@ def _numbers(spark: SparkSession, path: str, read: Callable[[SparkSession, str],
 
 
 def _read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Distinct records of the clean folder and how often each is stored."""
-    return read_clean(spark, path).groupBy(*RAW_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+    """Records of the clean folder and how often each is stored; records stored once may share a row."""
+    single, repeated = split_repeated(read_clean(spark, path).select(*RAW_FIELDS))
+    copies = F.count(F.lit(1)).alias("copies")
+    once = single.agg(copies).select("copies", F.lit(0).cast("bigint").alias("repeats"))
+    return once.union(repeated.groupBy(*RAW_FIELDS).agg(copies).select("copies", F.col("copies") - 1))
 
 
 def verify_outputs(spark: SparkSession, output_base: str) -> DataFrame:
@@ -64,7 +67,7 @@ def verify_outputs(spark: SparkSession, output_base: str) -> DataFrame:
     listed = {r: F.count_if(F.array_contains(REASON_CODES, r)) for r in reasons}
     stored = _numbers(spark, paths.quarantine, read_quarantine, quarantine_records=rows, **listed)
     stored |= _numbers(
-        spark, paths.clean, _read_records, clean_records=F.sum("copies"), repeated_clean_rows=F.sum(F.col("copies") - 1)
+        spark, paths.clean, _read_records, clean_records=F.sum("copies"), repeated_clean_rows=F.sum("repeats")
     )
     stored["total_records"] = stored["clean_records"] + stored["quarantine_records"]
     checks = [(name, reported[name], stored[name], reported[name] == stored[name]) for name in reported]
