@@ -30,7 +30,8 @@ def _distance(start: str, end: str = "") -> Column:
 
 
 def _stretches(clean: DataFrame, part_ms: int) -> DataFrame:
-    return clean.withColumn("_part", F.expr(f"timestamp div {int(part_ms)}"))
+    """Add ``_part``; reports that have it stay as they are, and need no second shuffle."""
+    return clean if "_part" in clean.columns else clean.withColumn("_part", F.expr(f"timestamp div {int(part_ms)}"))
 
 
 def with_previous(clean: DataFrame, part_ms: int = PART_MS) -> DataFrame:
@@ -134,8 +135,9 @@ def regular_tracks(clean: DataFrame, step_ms: int, max_gap_ms: int, part_ms: int
     shorter way round the globe and stay within -180 (included) and 180.
     """
     # The last of equal timestamps is the greatest, as reports are ordered.
-    later = Window.partitionBy("vessel_id", "timestamp").orderBy(F.desc("lon"), F.desc("lat"))
-    fixes = clean.select("vessel_id", *PLACE).withColumn("_rank", F.row_number().over(later)).filter("_rank = 1").drop("_rank")
+    stretch = Window.partitionBy("vessel_id", "_part").orderBy(*PLACE)
+    last = ~F.lead("timestamp").over(stretch).eqNullSafe(F.col("timestamp"))
+    fixes = _stretches(clean.select("vessel_id", *PLACE), part_ms).withColumn("_fix", last).filter("_fix").drop("_fix")
     steps = with_previous(fixes, part_ms)
     up = F.expr(f"timestamp - pmod(timestamp, {int(step_ms)})")
     first = F.expr(f"previous_timestamp - pmod(previous_timestamp, {int(step_ms)}) + {int(step_ms)}")
