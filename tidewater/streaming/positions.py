@@ -73,7 +73,7 @@ def track_latest_positions(
     source_column: str | None = "source_file",
     exclude_file_regex: str | None = DEFAULT_EXCLUDE_REGEX,
     rules: tuple[QualityRule, ...] = DEFAULT_RULES,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Take in the files landed since the last run; returns each vessel's latest position.
 
