@@ -133,3 +133,20 @@ def test_single_records_are_not_shuffled(spark):
     assert single.count() > 2900 and single.groupBy(*RAW_FIELDS).count().filter("count > 1").isEmpty()
     annotated = annotate_quality(raw, keep_row_id=True)
     assert _flags(annotated) == _flags(flag_duplicates_by_join(raw))
+
+
+def test_records_sent_again_are_shuffled_once(spark):
+    # Made-up input: every record stands in three files.
+    raw = _hot_input(spark, copies=1, unique=500)
+    files = F.explode(F.array(*[F.lit(f) for f in "abc"]))
+    again = raw.withColumn(SOURCE_FILE, files).withColumn(
+        ROW_ID, row_identity(F.concat(f"{ROW_ID}.file", SOURCE_FILE), F.col(f"{ROW_ID}.pos"))
+    )
+    annotated = annotate_quality(again, keep_row_id=True)
+    assert _flags(annotated) == _flags(flag_duplicates_by_join(again))
+    for result in (annotated, with_copy_count(again)):
+        result.collect()
+        final = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        rows_shuffled = [line for line in final.splitlines() if "Exchange hashpartitioning(timestamp" in line]
+        assert len(rows_shuffled) == 1
+    assert {row["copies"] for row in with_copy_count(again).collect()} == {3}

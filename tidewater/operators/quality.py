@@ -11,11 +11,14 @@ every record is grouped; hashes found twice or more are noted in a bitmap of
 fixed size, and rows that it rules out are never shuffled.  The others, copies
 and a few single ones, are compared in full.
 
-One junk record may repeat across a third of the input, so copies are ranked in
-two steps.  First the copies of a record are dealt out at random into up to
-``DEALT_GROUPS`` groups, and each group finds its first copy.  Then the first
-copies of a record are compared with each other.  Neither step sees more than a
-small part of the copies at once, and both are windows of one lazy plan.
+Whole files may be sent again, so most rows may be copies.  They are shuffled
+once, and one window finds the first copy of each record.
+
+One junk record may repeat across a third of the input, so copies of a record
+with more than ``MANY_COPIES`` are ranked in two steps.  First they are dealt out
+at random into up to ``DEALT_GROUPS`` groups, and each group finds its first copy.
+Then the first copies of a record are compared with each other.  Neither step
+sees more than a small part of the copies at once, and all is one lazy plan.
 
 ``flag_duplicates_by_join`` is another exact method, with no window: a grouped
 ``min`` for every record, joined back on the unique row identity.
@@ -50,15 +53,18 @@ def hard_reason_names(rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> list[st
 
 # Groups into which the copies of one record are dealt.
 DEALT_GROUPS = 10_000
+# Copies of a record that one task may hold.
+MANY_COPIES = 10_000
 # Bits of the bitmap of repeated records, 64 to a row.
 RECORD_SLOTS = 1 << 24
 
 
-def split_repeated(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rows whose seven raw fields stand in no other row, and the rest.
+def split_by_copies(rows: DataFrame, many: int = MANY_COPIES) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows without copies, rows that may have up to ``many`` copies, and rows that may have more.
 
-    The rest holds all copies, and single rows that share a slot of the bitmap
-    with them.  What is broadcast does not grow with the input.
+    Copies agree in the seven raw fields, and all copies of a record are in the
+    same part.  Single rows that share a slot of the bitmap with a repeated
+    record are in its part.  What is broadcast does not grow with the input.
     """
     record = F.xxhash64(*RAW_FIELDS)
     repeated = rows.groupBy(record.alias("_record")).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
@@ -67,14 +73,31 @@ def split_repeated(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         slot = F.pmod(record, F.lit(RECORD_SLOTS))
         return {"_slots": F.shiftright(slot, 6), "_bit": F.pmod(slot, F.lit(64)).cast("int")}
 
+    def found(bits: str) -> Column:
+        return F.coalesce(F.getbit(bits, F.col("_bit")) == 1, F.lit(False))
+
     bitmap = (
         repeated.withColumns(place(F.col("_record")))
         .groupBy("_slots")
-        .agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+        .agg(
+            F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"),
+            F.bit_or(F.when(F.col("_n") > many, F.expr("shiftleft(1L, _bit)")).otherwise(F.lit(0))).alias("_many"),
+        )
     )
-    placed = rows.withColumns(place(record)).join(F.broadcast(bitmap), "_slots", "left")
-    found = F.coalesce(F.getbit("_bits", F.col("_bit")) == 1, F.lit(False))
-    return placed.filter(~found).select(*rows.columns), placed.filter(found).select(*rows.columns)
+    placed = rows.withColumns(place(record))
+    # Without records of many copies nothing is broadcast for them, and adaptive execution skips their scan.
+    parts = (
+        placed.join(F.broadcast(bitmap), "_slots", "left").filter(~found("_bits")),
+        placed.join(F.broadcast(bitmap), "_slots").filter(found("_bits") & ~found("_many")),
+        placed.join(F.broadcast(bitmap.filter("_many != 0")), "_slots").filter(found("_many")),
+    )
+    return tuple(part.select(*rows.columns) for part in parts)
+
+
+def split_repeated(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose seven raw fields stand in no other row, and the rest."""
+    single, few, many = split_by_copies(rows)
+    return single, few.union(many)
 
 
 def kept_copy_ids(raw: DataFrame, *earliest_by: str) -> DataFrame:
@@ -100,11 +123,19 @@ def flag_duplicates_by_join(raw: DataFrame) -> DataFrame:
     return mark_kept_copies(raw, kept_copy_ids(raw))
 
 
+def copy_order() -> list[Column]:
+    return [F.col(SOURCE_FILE).asc_nulls_first(), F.col(ROW_ID)]
+
+
+def flag_few_copies(raw: DataFrame) -> DataFrame:
+    """``duplicate_row`` with one shuffle; one task sees all copies of a record."""
+    return raw.withColumn(DUPLICATE_FLAG, F.row_number().over(Window.partitionBy(*RAW_FIELDS).orderBy(*copy_order())) > 1)
+
+
 def flag_duplicates(raw: DataFrame, groups: int = DEALT_GROUPS) -> DataFrame:
-    """Add ``duplicate_row``: true on every copy of a record but one."""
-    order = [F.col(SOURCE_FILE).asc_nulls_first(), F.col(ROW_ID)]
+    """Add ``duplicate_row``: true on every copy of a record but one, however many there are."""
     dealt = raw.withColumn("_group", F.pmod(F.xxhash64(ROW_ID), F.lit(groups)))
-    within = Window.partitionBy(*RAW_FIELDS, "_group").orderBy(*order)
+    within = Window.partitionBy(*RAW_FIELDS, "_group").orderBy(*copy_order())
     found = dealt.withColumn("_first", F.row_number().over(within) == 1)
     # First copies meet in the group without a number; the others stay where they were.
     found = found.withColumn("_group", F.when(~F.col("_first"), F.col("_group")))
@@ -143,8 +174,8 @@ def annotate_quality(
     one never-NULL flag per rule, ``quarantine_reason_codes`` (failed hard rules
     in rule order, duplicate last) and ``quality_has_soft_issues``.
     """
-    single, repeated = split_repeated(raw)
-    flagged = single.withColumn(DUPLICATE_FLAG, F.lit(False)).union(flag_duplicates(repeated))
+    single, few, many = split_by_copies(raw)
+    flagged = single.withColumn(DUPLICATE_FLAG, F.lit(False)).union(flag_few_copies(few)).union(flag_duplicates(many))
     return apply_rules(flagged, rules, keep_row_id)
 
 
@@ -221,14 +252,17 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
 def with_copy_count(raw: DataFrame) -> DataFrame:
     """Add ``copies``: how many rows hold exactly this row's seven raw fields.
 
-    Only records that may have copies are shuffled.  Copies are counted before
-    that; adaptive execution splits the join where one record has very many.
+    Only records that may have copies are shuffled, once.  Copies of a record
+    that has very many are counted before that, and adaptive execution splits
+    their join.
     """
-    single, repeated = split_repeated(raw)
-    counts = repeated.groupBy(*[F.col(c).alias(f"_of_{c}") for c in RAW_FIELDS]).agg(F.count(F.lit(1)).alias("copies"))
+    single, few, many = split_by_copies(raw)
+    copies = F.count(F.lit(1))
+    counts = many.groupBy(*[F.col(c).alias(f"_of_{c}") for c in RAW_FIELDS]).agg(copies.alias("copies"))
     same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in RAW_FIELDS]
-    counted = repeated.join(counts, same).drop(*[f"_of_{c}" for c in RAW_FIELDS])
-    return single.withColumn("copies", F.lit(1).cast("bigint")).union(counted)
+    counted = many.join(counts, same).drop(*[f"_of_{c}" for c in RAW_FIELDS])
+    windowed = few.withColumn("copies", copies.over(Window.partitionBy(*RAW_FIELDS)))
+    return single.withColumn("copies", F.lit(1).cast("bigint")).union(windowed).union(counted)
 
 
 def quality_by_source_file(annotated: DataFrame, rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> DataFrame:
