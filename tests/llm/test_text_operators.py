@@ -15,7 +15,7 @@ from tidewater.llm.chat_format import format_chats, parse_transcript
 from tidewater.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tidewater.llm.license_scan import scan_licenses
 from tidewater.llm.mixing import mix_sources, poisson_count
-from tidewater.llm.near_dedup import near_duplicates, rare_pairs
+from tidewater.llm.near_dedup import HUBS, near_duplicates, rare_pairs, star_pairs
 from tidewater.llm.quality_rules import quality_rules
 from tidewater.llm.suffix_dedup import packed, remove_repeated_strings
 from tidewater.llm.toxicity import ToxicityModel, fit_toxicity, match_counts, toxicity_score
@@ -280,3 +280,12 @@ def test_chat_turns(spark):
     assert [(t["role"], t["text"]) for t in turns] == [("user", "How are you?"), ("assistant", "Fine.\nReally."), ("user", "And now?")]
     rows = spark.createDataFrame([("[user] hi",), (None,), (" ",)], "transcript string")
     assert [r.chat for r in format_chats(rows).collect()] == ["<|user|>\nhi\n<|end|>", "", ""]
+
+
+def test_buckets_propose_pairs_with_several_hubs(spark):
+    # Made-up members: two buckets hold the same 50 documents.
+    members = spark.range(100).selectExpr("id % 50 as doc_id", "100L as n_shingles", "id div 50 as bucket")
+    pairs = [(row.a, row.b) for row in star_pairs(members, 80).collect()]
+    number = {i: sum(i in pair for pair in pairs) for i in range(50)}
+    assert sorted(number.values())[-HUBS:] == [49] * HUBS and HUBS > 1
+    assert all(a > b for a, b in pairs) and len(pairs) == len(set(pairs)) <= HUBS * 49
