@@ -11,6 +11,7 @@ from tidewater.operators.quality import (
     flag_duplicates_by_join,
     quality_summary,
     quarantine_split,
+    repeated_records,
     split_repeated,
     with_copy_count,
 )
@@ -150,3 +151,12 @@ def test_records_sent_again_are_shuffled_once(spark):
         rows_shuffled = [line for line in final.splitlines() if "Exchange hashpartitioning(timestamp" in line]
         assert len(rows_shuffled) == 1
     assert {row["copies"] for row in with_copy_count(again).collect()} == {3}
+
+
+def test_lookup_of_repeated_records_needs_no_hash_table(spark):
+    raw = _hot_input(spark)
+    repeated = repeated_records(raw, many=10)
+    # One slot for the junk record, and it has many copies.
+    assert repeated.selectExpr("sum(aggregate(_bits, 0L, (n, word) -> n + bit_count(word)))").first()[0] == 1
+    assert repeated.filter("_bits = _many").count() == 1
+    assert "HashAggregate" not in repeated._jdf.queryExecution().executedPlan().toString()

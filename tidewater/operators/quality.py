@@ -7,9 +7,9 @@ copies; all copies but one are flagged ``duplicate_row``.  The copy kept is the
 one with the smallest ``(_source_file, _row_id)``.
 
 Most records arrive once, and their rows need no comparison.  Only the hash of
-every record is grouped; hashes found twice or more are noted in a bitmap of
-fixed size, and rows that it rules out are never shuffled.  The others, copies
-and a few single ones, are compared in full.
+every record is shuffled and sorted; hashes found twice or more are noted in a
+bitmap of fixed size, and rows that it rules out are never shuffled.  The others,
+copies and a few single ones, are compared in full.
 
 Whole files may be sent again, so most rows may be copies.  They are shuffled
 once, and one window finds the first copy of each record.
@@ -26,6 +26,10 @@ sees more than a small part of the copies at once, and all is one lazy plan.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,41 +59,99 @@ def hard_reason_names(rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> list[st
 DEALT_GROUPS = 10_000
 # Copies of a record that one task may hold.
 MANY_COPIES = 10_000
-# Bits of the bitmap of repeated records, 64 to a row.
-RECORD_SLOTS = 1 << 24
+# Bits of the bitmap of repeated records, and how many of them stand in one row.
+RECORD_SLOTS = 1 << 27
+BLOCK_SLOTS = 1 << 14
+# Hashes that a task counts at a time before they are shuffled.
+COUNTED_AT_ONCE = 1 << 20
+
+
+def add_up(records: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different hash, in order, with the sum of its counts."""
+    order = np.argsort(records)
+    records, counts = records[order], counts[order]
+    first = np.flatnonzero(np.append(True, records[1:] != records[:-1])[: len(records)])
+    return records[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def counted(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes and their counts, added up whenever ``at_once`` more have come."""
+    held, size = [], 0
+    for batch in batches:
+        records = batch.column("_record").to_numpy()
+        counts = batch.column("_n").to_numpy() if "_n" in batch.schema.names else np.ones(len(records), np.int64)
+        held.append((records, counts))
+        size += len(records)
+        if size >= at_once:
+            yield add_up(*map(np.concatenate, zip(*held)))
+            held, size = [], 0
+    if held:
+        yield add_up(*map(np.concatenate, zip(*held)))
+
+
+def count_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer rows for records with many copies, before the hashes are shuffled."""
+    for records, counts in counted(batches, COUNTED_AT_ONCE):
+        yield pa.RecordBatch.from_arrays([pa.array(records), pa.array(counts)], ["_record", "_n"])
+
+
+def slot_of(record: Column) -> tuple[Column, Column]:
+    """The block of a record's hash in the bitmap, and its place in there."""
+    slot = F.pmod(record, F.lit(RECORD_SLOTS))
+    return F.floor(slot / BLOCK_SLOTS).cast("int"), F.pmod(slot, F.lit(BLOCK_SLOTS)).cast("int")
+
+
+def bits_of(slots: np.ndarray, blocks: np.ndarray) -> pa.ListArray:
+    """For each block, its bits as an array of longs; those of ``slots`` are set."""
+    words = BLOCK_SLOTS // 64
+    bits = np.zeros(len(blocks) * words, np.uint64)
+    word = np.searchsorted(blocks, slots // BLOCK_SLOTS) * words + slots % BLOCK_SLOTS // 64
+    np.bitwise_or.at(bits, word, np.uint64(1) << (slots % 64).astype(np.uint64))
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(blocks) + 1, dtype=np.int32) * words), pa.array(bits.view(np.int64)))
+
+
+def repeated_records(rows: DataFrame, many: int = MANY_COPIES) -> DataFrame:
+    """A bitmap of the records that stand in two or more rows, and of those in more than ``many``.
+
+    Each row holds the bits of one block that has any.  A task sorts plain arrays
+    of hashes, which take a tenth of the memory of a hash table.  The bitmap does
+    not grow with the input.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records, counts in counted(batches, np.iinfo(np.int64).max):
+            slots = records[counts > 1] % RECORD_SLOTS
+            blocks = np.unique(slots // BLOCK_SLOTS)
+            columns = [pa.array(blocks.astype(np.int32)), bits_of(slots, blocks)]
+            columns.append(bits_of(records[counts > many] % RECORD_SLOTS, blocks))
+            yield pa.RecordBatch.from_arrays(columns, ["_block", "_bits", "_many"])
 
+    hashes = rows.select(F.xxhash64(*RAW_FIELDS).alias("_record"))
+    dealt = hashes.mapInArrow(count_records, "_record bigint, _n bigint").repartition(slot_of(F.col("_record"))[0])
+    return dealt.mapInArrow(find, "_block int, _bits array<bigint>, _many array<bigint>")
 
-def split_by_copies(rows: DataFrame, many: int = MANY_COPIES) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Rows without copies, rows that may have up to ``many`` copies, and rows that may have more.
+
+def split_by_copies(rows: DataFrame, repeated: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows without copies, rows that may have up to ``MANY_COPIES`` copies, and rows that may have more.
 
     Copies agree in the seven raw fields, and all copies of a record are in the
     same part.  Single rows that share a slot of the bitmap with a repeated
-    record are in its part.  What is broadcast does not grow with the input.
+    record are in its part.  ``repeated`` is the bitmap, if it was made before.
     """
-    record = F.xxhash64(*RAW_FIELDS)
-    repeated = rows.groupBy(record.alias("_record")).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1")
-
-    def place(record: Column) -> dict[str, Column]:
-        slot = F.pmod(record, F.lit(RECORD_SLOTS))
-        return {"_slots": F.shiftright(slot, 6), "_bit": F.pmod(slot, F.lit(64)).cast("int")}
+    repeated = repeated_records(rows) if repeated is None else repeated
+    block, slot = slot_of(F.xxhash64(*RAW_FIELDS))
 
     def found(bits: str) -> Column:
-        return F.coalesce(F.getbit(bits, F.col("_bit")) == 1, F.lit(False))
-
-    bitmap = (
-        repeated.withColumns(place(F.col("_record")))
-        .groupBy("_slots")
-        .agg(
-            F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"),
-            F.bit_or(F.when(F.col("_n") > many, F.expr("shiftleft(1L, _bit)")).otherwise(F.lit(0))).alias("_many"),
-        )
-    )
-    placed = rows.withColumns(place(record))
+        word = F.get(F.col(bits), F.floor(F.col("_slot") / 64).cast("int"))
+        return F.coalesce(F.getbit(word, F.pmod(F.col("_slot"), F.lit(64)).cast("int")) == 1, F.lit(False))
+
+    placed = rows.withColumns({"_block": block, "_slot": slot})
     # Without records of many copies nothing is broadcast for them, and adaptive execution skips their scan.
+    hot = repeated.filter(F.exists("_many", lambda word: word != 0))
     parts = (
-        placed.join(F.broadcast(bitmap), "_slots", "left").filter(~found("_bits")),
-        placed.join(F.broadcast(bitmap), "_slots").filter(found("_bits") & ~found("_many")),
-        placed.join(F.broadcast(bitmap.filter("_many != 0")), "_slots").filter(found("_many")),
+        placed.join(F.broadcast(repeated), "_block", "left").filter(~found("_bits")),
+        placed.join(F.broadcast(repeated), "_block").filter(found("_bits") & ~found("_many")),
+        placed.join(F.broadcast(hot), "_block").filter(found("_many")),
     )
     return tuple(part.select(*rows.columns) for part in parts)
 
@@ -142,6 +204,12 @@ def flag_duplicates(raw: DataFrame, groups: int = DEALT_GROUPS) -> DataFrame:
     return found.withColumn(DUPLICATE_FLAG, ~F.col("_first") | (F.row_number().over(within) > 1)).drop("_group", "_first")
 
 
+def compare_copies(raw: DataFrame, repeated: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The parts of ``split_by_copies`` with ``duplicate_row``; rows of the first need no comparison."""
+    single, few, many = split_by_copies(raw, repeated)
+    return single.withColumn(DUPLICATE_FLAG, F.lit(False)), flag_few_copies(few), flag_duplicates(many)
+
+
 def apply_rules(
     flagged: DataFrame,
     rules: tuple[QualityRule, ...] = DEFAULT_RULES,
@@ -174,9 +242,8 @@ def annotate_quality(
     one never-NULL flag per rule, ``quarantine_reason_codes`` (failed hard rules
     in rule order, duplicate last) and ``quality_has_soft_issues``.
     """
-    single, few, many = split_by_copies(raw)
-    flagged = single.withColumn(DUPLICATE_FLAG, F.lit(False)).union(flag_few_copies(few)).union(flag_duplicates(many))
-    return apply_rules(flagged, rules, keep_row_id)
+    single, few, many = compare_copies(raw)
+    return apply_rules(single.union(few).union(many), rules, keep_row_id)
 
 
 def hard_failure(rules: tuple[QualityRule, ...] = DEFAULT_RULES) -> Column:
