@@ -16,6 +16,7 @@ from tidewater.operators.quality import (
     with_copy_count,
 )
 from tidewater.plans import catalog
+from tidewater.plans import preprocess as preprocess_plan
 from tidewater.schemas import FLAG_COLUMNS, RAW_FIELDS, ROW_ID, SOURCE_FILE
 from tidewater.sources.positions import row_identity
 
@@ -160,3 +161,25 @@ def test_lookup_of_repeated_records_needs_no_hash_table(spark):
     assert repeated.selectExpr("sum(aggregate(_bits, 0L, (n, word) -> n + bit_count(word)))").first()[0] == 1
     assert repeated.filter("_bits = _many").count() == 1
     assert "HashAggregate" not in repeated._jdf.queryExecution().executedPlan().toString()
+
+
+def test_cleaning_keeps_only_rows_that_may_be_copies(spark, scratch, monkeypatch):
+    frames = type(spark.range(1))
+    kept, persist = [], frames.persist
+
+    def noted(frame, *level):
+        kept.append(persist(frame, *level))
+        return kept[-1]
+
+    counts = []
+    write = preprocess_plan.write_clean
+
+    def counted(*args):
+        counts.extend(frame.count() for frame in kept)
+        write(*args)
+
+    monkeypatch.setattr(frames, "persist", noted)
+    monkeypatch.setattr(preprocess_plan, "write_clean", counted)
+    result = preprocess_plan.preprocess(spark, _hot_input(spark, copies=100), scratch)
+    assert (result.total, result.clean) == (3100, 3000)
+    assert 100 <= sum(counts) < 200

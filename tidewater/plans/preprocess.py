@@ -1,9 +1,11 @@
 """The cleaning job: raw reports to clean, quarantine and quality-report outputs.
 
-Flags, duplicate detection and the split are computed once: the annotated
-rows are persisted (memory, spilling to disk; recomputed from the
-deterministic lineage if an executor is lost), and the four outputs and the
-counters all derive from them.  The counters come from a single aggregation.
+Duplicate detection runs once: the bitmap of repeated records and the rows that
+had to be compared are persisted (memory, spilling to disk; recomputed from the
+deterministic lineage if an executor is lost).  All other rows are read and
+flagged again for the counters and for each output, so that no copy of the whole
+input takes memory from the sorts of the writers.  The counters come from a
+single aggregation.
 One save mode applies to all four outputs:
 
 * ``overwrite`` replaces each output, so a rerun after a stopped run leaves
@@ -26,11 +28,13 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewater.functions.quality import DEFAULT_RULES, QualityRule
 from tidewater.operators.quality import (
-    annotate_quality,
+    apply_rules,
     clean_split,
+    compare_copies,
     quality_summary,
     quarantine_split,
     reason_counts,
+    repeated_records,
 )
 from tidewater.schemas import ROW_ID, SUMMARY_SCHEMA
 from tidewater.sources.positions import DEFAULT_EXCLUDE_REGEX, exclude_files
@@ -79,8 +83,8 @@ def preprocess(
 ) -> PreprocessResult:
     """Run the cleaning job on ``raw`` (as returned by a ``tidewater.sources`` reader).
 
-    Repeated records are looked up first; then one pass flags all rows, and the
-    annotated rows are kept until all outputs are written.
+    Repeated records are looked up first.  Only rows that may be copies are kept
+    until all outputs are written.
     """
     mode = normalize_mode(mode)
     paths = OutputPaths(output_base.rstrip("/"))
@@ -95,7 +99,10 @@ def preprocess(
             raise FileExistsError(f"Readers would not see rows appended to outputs of the ingest: {', '.join(streamed)}")
 
     kept = compact_row_ids(exclude_files(raw, exclude_file_regex))
-    annotated = annotate_quality(kept, rules).persist(StorageLevel.MEMORY_AND_DISK)
+    repeated = repeated_records(kept)
+    single, few, many = compare_copies(kept, repeated)
+    held = [part.persist(StorageLevel.MEMORY_AND_DISK) for part in (repeated, few, many)]
+    annotated = apply_rules(single.union(few).union(many), rules)
     try:
         counters = quality_summary(annotated, rules).first().asDict()
         write_quarantine(quarantine_split(annotated, rules), paths.quarantine, mode)
@@ -106,7 +113,8 @@ def preprocess(
         write_small(reason_counts(summary, rules), paths.reason_counts, mode)
         write_small(summary, paths.summary, mode)
     finally:
-        annotated.unpersist()
+        for part in held:
+            part.unpersist()
     return PreprocessResult(counters, paths)
 
 
