@@ -7,6 +7,7 @@ import os
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from tidewater.llm.near_dedup import HUBS, near_duplicates, rare_pairs, star_pai
 from tidewater.llm.quality_rules import quality_rules
 from tidewater.llm.suffix_dedup import packed, remove_repeated_strings
 from tidewater.llm.toxicity import ToxicityModel, fit_toxicity, match_counts, toxicity_score
-from tidewater.llm.window_dedup import remove_repeated_windows
+from tidewater.llm.window_dedup import frozen, remove_repeated_windows, thawed
 
 PROSE = " ".join(f"word{i % 97}x{i}" for i in range(120))
 TEXTS = [
@@ -144,6 +145,16 @@ def test_text_that_repeats_at_short_steps_is_packed_once(spark):
     assert found == {0: (1_000_000, 1, b""), 1: (200_000, 1, b"end"), 2: (400, 1, b""), 3: (400, 1, b""), 4: (840, 2, b"?")}
 
 
+def test_payload_of_one_string_takes_little_more_than_the_string():
+    string = hashlib.shake_128(b"x").digest(400)
+    columns = [pa.array([string], pa.binary()), *[pa.array([i]) for i in range(6)]]
+    rows = pa.record_batch(columns, names=["string", "doc_id", "text_key", "start", "anchor", "gram", "end"])
+    payload = frozen(rows)
+    assert len(payload) < 1000
+    back = thawed(payload)
+    assert back.column(0).to_pylist() == [string] and back.columns[1:] == rows.columns[1:]
+
+
 def test_base_measures_match_a_plain_count(docs):
     for row in quality_rules(docs).collect():
         text = TEXTS[row.doc_id] or ""
